@@ -90,6 +90,49 @@ def redelivery_report(spark: SparkSession, base: str) -> DataFrame:
         F.max("kafka_offset").alias("max_offset"))
 
 
+def type_score_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per element type: element count and statistics of the non-null scores."""
+    flat = clean_enrich_batch(spark, base)
+    return flat.groupBy("type").agg(
+        F.count("*").alias("elements"), F.count("score").alias("scored"),
+        F.min("score").alias("min_score"), F.max("score").alias("max_score"),
+        F.avg("score").alias("avg_score"))
+
+
+def area_level_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily (UTC, by arrival) element counts per area and level."""
+    flat = clean_enrich_with_arrival(spark, base)
+    return flat.groupBy(F.to_date("broker_ts").alias("day"), "area", "level").agg(
+        F.count("*").alias("elements"))
+
+
+def area_score_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Per area, type and one-hour window of arrival: elements, scored elements, mean score."""
+    flat = clean_enrich_with_arrival(spark, base)
+    agg = flat.groupBy("area", "type", F.window("broker_ts", "1 hour").alias("w")).agg(
+        F.count("*").alias("elements"), F.count("score").alias("scored"),
+        F.avg("score").alias("avg_score"))
+    return agg.select("area", "type", F.col("w.start").alias("window_start"),
+                      F.col("w.end").alias("window_end"), "elements", "scored", "avg_score")
+
+
+# Relative rank accuracy of the approximate quantiles (1 / accuracy of the sketch).
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_score_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Per area: number of scores and approximate median and 90th percentile.
+
+    ``percentile_approx`` merges fixed-size summaries map-side, so a hot area
+    costs no more memory than a small one.
+    """
+    flat = clean_enrich_batch(spark, base).where(F.col("score").isNotNull())
+    agg = flat.groupBy("area").agg(
+        F.count("*").alias("n"),
+        F.percentile_approx("score", [0.5, 0.9], QUANTILE_ACCURACY).alias("q"))
+    return agg.select("area", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names) stating
 # what the lookup and clean jobs return; the test suite compares the jobs against it.
 _LOOKUP_CTES = """
@@ -168,3 +211,42 @@ SELECT kafka_partition, sum(c)::BIGINT AS delivered, count(*) AS "distinct",
 FROM (SELECT kafka_partition, kafka_offset, count(*) AS c FROM envelope_msgs GROUP BY ALL)
 GROUP BY kafka_partition
 """
+
+TYPE_SCORE_STATS_SQL = "WITH clean AS (" + CLEAN_ENRICH_BATCH_SQL + """)
+SELECT type, count(*) AS elements, count(score) AS scored, min(score) AS min_score,
+       max(score) AS max_score, avg(score) AS avg_score
+FROM clean GROUP BY type
+"""
+
+AREA_LEVEL_DAILY_SQL = "WITH clean AS (" + CLEAN_ENRICH_BATCH_SQL + """),
+arrivals AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, broker_ts
+             FROM envelope_msgs)
+SELECT CAST(broker_ts AS DATE) AS day, area, level, count(*) AS elements
+FROM clean JOIN arrivals USING (kafka_partition, kafka_offset) GROUP BY ALL
+"""
+
+AREA_SCORE_WINDOWS_SQL = "WITH clean AS (" + CLEAN_ENRICH_BATCH_SQL + """),
+arrivals AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, broker_ts
+             FROM envelope_msgs)
+SELECT area, type, date_trunc('hour', broker_ts) AS window_start,
+       date_trunc('hour', broker_ts) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS elements, count(score) AS scored, avg(score) AS avg_score
+FROM clean JOIN arrivals USING (kafka_partition, kafka_offset) GROUP BY ALL
+"""
+
+LOOKUP_MISSES_SQL = "WITH" + _LOOKUP_CTES + """
+SELECT CAST(broker_ts AS DATE) AS day, country_code, count(*) FILTER (WHERE area IS NULL) AS misses,
+       count(*) AS records
+FROM enriched GROUP BY ALL HAVING count(*) FILTER (WHERE area IS NULL) > 0
+"""
+
+LOOKUP_CHANGE_LOG_SQL = "WITH" + _LOOKUP_CTES + """,
+pairs AS (SELECT snapshot_id, lag(snapshot_id) OVER (ORDER BY valid_from, snapshot_id) AS prev_id
+          FROM versions),
+new_side AS (SELECT p.snapshot_id, i.country_code, i.area FROM pairs p JOIN inv i USING (snapshot_id)),
+old_side AS (SELECT p.snapshot_id, i.country_code, i.area FROM pairs p JOIN inv i ON i.snapshot_id = p.prev_id)
+SELECT coalesce(n.snapshot_id, o.snapshot_id) AS snapshot_id,
+       coalesce(n.country_code, o.country_code) AS country_code, o.area AS old_area, n.area AS new_area
+FROM new_side n FULL JOIN old_side o ON n.snapshot_id = o.snapshot_id AND n.country_code = o.country_code
+WHERE o.area IS DISTINCT FROM n.area
+"""
