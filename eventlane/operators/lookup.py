@@ -25,6 +25,13 @@ def good_reads(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.coalesce(F.size("entries") > 0, F.lit(False)))
 
 
+def _invert(reads: DataFrame, id_col: str) -> DataFrame:
+    entries = reads.select(id_col, F.inline("entries"))
+    codes = entries.select(id_col, F.col("field").alias("area"),
+                           F.explode(comma_fields("value")).alias("country_code"))
+    return codes.groupBy(id_col, "country_code").agg(F.max("area").alias("area"))
+
+
 def invert_mapping(snapshots: DataFrame) -> DataFrame:
     """Rows (snapshot_id, country_code, area) of every good read.
 
@@ -32,24 +39,41 @@ def invert_mapping(snapshots: DataFrame) -> DataFrame:
     others kept, nothing trimmed). A code listed under several areas takes the
     greatest area name, so the mapping is deterministic and one-to-one.
     """
-    entries = good_reads(snapshots).select("snapshot_id", F.inline("entries"))
-    codes = entries.select("snapshot_id", F.col("field").alias("area"),
-                           F.explode(comma_fields("value")).alias("country_code"))
-    return codes.groupBy("snapshot_id", "country_code").agg(F.max("area").alias("area"))
+    return _invert(good_reads(snapshots), "snapshot_id")
+
+
+def invert_contents(snapshots: DataFrame, version_table: DataFrame | None = None) -> DataFrame:
+    """Rows (content_id, country_code, area), one mapping per distinct run of reads.
+
+    Consecutive good reads usually return the same hash, so matching against
+    the content version instead of every read shrinks the replicated lookup to
+    one mapping per change.
+    """
+    vt = versions(snapshots) if version_table is None else version_table
+    changed = vt.where(F.col("snapshot_id") == F.col("content_id"))
+    reads = good_reads(snapshots).join(changed.select("snapshot_id"), "snapshot_id")
+    return _invert(reads.withColumnRenamed("snapshot_id", "content_id"), "content_id")
 
 
 def versions(snapshots: DataFrame) -> DataFrame:
     """Good reads with the span each one is in force: [valid_from, valid_to).
 
-    ``valid_to`` is the next good read's time, null for the last. The table has
+    ``valid_to`` is the next good read's time, null for the last. ``content_id``
+    is the first read of the run of consecutive reads with identical entries. The table has
     one row per poll of the hash (about 1,440 a day), independent of the event
     volume, so ordering it in one partition is cheap.
     """
     w = Window.orderBy("read_at", "snapshot_id")
-    return (good_reads(snapshots)
-            .select("snapshot_id", F.col("read_at").alias("valid_from"),
-                    F.lead("read_at").over(w).alias("valid_to"),
-                    F.size("entries").alias("n_entries")))
+    changed = F.coalesce(F.lag("entries").over(w) != F.col("entries"), F.lit(True))
+    spans = (good_reads(snapshots)
+             .select("snapshot_id", F.col("read_at").alias("valid_from"),
+                     F.lead("read_at").over(w).alias("valid_to"),
+                     F.size("entries").alias("n_entries"),
+                     F.when(changed, F.col("snapshot_id")).alias("_changed_at"), "read_at"))
+    content = F.max("_changed_at").over(w.rowsBetween(Window.unboundedPreceding,
+                                                      Window.currentRow))
+    return spans.select("snapshot_id", "valid_from", "valid_to", "n_entries",
+                        content.alias("content_id"))
 
 
 def _bucket(ts: Column, seconds: int) -> Column:
@@ -58,19 +82,21 @@ def _bucket(ts: Column, seconds: int) -> Column:
 
 def version_at(facts: DataFrame, version_table: DataFrame, time_col: str,
                bucket_seconds: int = VERSION_BUCKET_SECONDS) -> DataFrame:
-    """Add ``snapshot_id``: the version with valid_from <= time < valid_to.
+    """Add ``snapshot_id`` and ``content_id`` of the version with valid_from <= time < valid_to.
 
     Versions are expanded to the time buckets they overlap and joined to the facts
     on the bucket, so each fact is compared with a handful of versions instead of
     all of them. Facts after the start of the open last version, in buckets past
     its first, take that version; facts before the first version get null.
     """
-    vt = version_table.select("snapshot_id", "valid_from", "valid_to")
+    vt = version_table.select("snapshot_id", "valid_from", "valid_to", "content_id")
     last = vt.orderBy(F.col("valid_from").desc(), F.col("snapshot_id").desc()).first()
     if last is None:
-        return facts.withColumn("snapshot_id", F.lit(None).cast("long"))
+        return (facts.withColumn("snapshot_id", F.lit(None).cast("long"))
+                .withColumn("content_id", F.lit(None).cast("long")))
     expanded = vt.select(
-        F.col("snapshot_id").alias("_vid"), F.col("valid_from").alias("_vfrom"),
+        F.col("snapshot_id").alias("_vid"), F.col("content_id").alias("_cid"),
+        F.col("valid_from").alias("_vfrom"),
         F.col("valid_to").alias("_vto"),
         F.explode(F.sequence(_bucket(F.col("valid_from"), bucket_seconds),
                              _bucket(F.coalesce("valid_to", "valid_from"), bucket_seconds)))
@@ -80,25 +106,35 @@ def version_at(facts: DataFrame, version_table: DataFrame, time_col: str,
     cond = [keyed["_vbucket"] == expanded["_vbucket"], t >= expanded["_vfrom"],
             expanded["_vto"].isNull() | (t < expanded["_vto"])]
     matched = join_small(keyed, expanded, cond, "left")
-    fallback = F.when(t >= F.lit(last["valid_from"]), F.lit(last["snapshot_id"]))
-    return (matched.withColumn("snapshot_id", F.coalesce(F.col("_vid"), fallback).cast("long"))
-            .drop("_vid", "_vfrom", "_vto", "_vbucket"))
+    after_last = t >= F.lit(last["valid_from"])
+    return (matched
+            .withColumn("snapshot_id", F.coalesce(
+                F.col("_vid"), F.when(after_last, F.lit(last["snapshot_id"]))).cast("long"))
+            .withColumn("content_id", F.coalesce(
+                F.col("_cid"), F.when(after_last, F.lit(last["content_id"]))).cast("long"))
+            .drop("_vid", "_cid", "_vfrom", "_vto", "_vbucket"))
 
 
 def lookup_area(facts: DataFrame, mapping: DataFrame, code_col: str = "country_code"
                 ) -> DataFrame:
-    """Add ``area``: the mapping of (snapshot_id, exact code); null when absent."""
-    m = mapping.select(F.col("snapshot_id").alias("_sid"), F.col("country_code").alias("_code"),
+    """Add ``area``: the mapping of (content_id, exact code); null when absent."""
+    m = mapping.select(F.col("content_id").alias("_cid"), F.col("country_code").alias("_code"),
                        F.col("area").alias("area"))
-    cond = [F.col("snapshot_id") == F.col("_sid"), F.col(code_col) == F.col("_code")]
-    return join_small(facts, m, cond, "left").drop("_sid", "_code")
+    cond = [F.col("content_id") == F.col("_cid"), F.col(code_col) == F.col("_code")]
+    return join_small(facts, m, cond, "left").drop("_cid", "_code")
 
 
 def lookup_as_of(facts: DataFrame, snapshots: DataFrame, time_col: str,
                  code_col: str = "country_code") -> DataFrame:
-    """Add ``snapshot_id`` and ``area`` from the lookup version in force at ``time_col``."""
-    with_version = version_at(facts, versions(snapshots), time_col)
-    return lookup_area(with_version, invert_mapping(snapshots), code_col)
+    """Add ``snapshot_id`` and ``area`` from the lookup version in force at ``time_col``.
+
+    The version table (one row per poll) is checkpointed to the shared checkpoint
+    folder once, so the size checks and both joins reuse it instead of
+    re-deriving it from the snapshots.
+    """
+    vt = versions(snapshots).checkpoint()
+    with_version = version_at(facts, vt, time_col)
+    return lookup_area(with_version, invert_contents(snapshots, vt), code_col).drop("content_id")
 
 
 def change_log(snapshots: DataFrame) -> DataFrame:
@@ -107,7 +143,7 @@ def change_log(snapshots: DataFrame) -> DataFrame:
     Each good read is compared with the previous good read (the first with an
     empty mapping); null means unmapped.
     """
-    vt = versions(snapshots)
+    vt = versions(snapshots).drop("content_id")
     w = Window.orderBy("valid_from", "snapshot_id")
     pairs = vt.select("snapshot_id", F.lag("snapshot_id").over(w).alias("prev_id"))
     inv = invert_mapping(snapshots)

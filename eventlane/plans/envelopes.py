@@ -50,7 +50,7 @@ def invert_area_mapping(spark: SparkSession, base: str) -> DataFrame:
 
 def lookup_versions(spark: SparkSession, base: str) -> DataFrame:
     """Lookup snapshots that take effect, with the span each is in force."""
-    return lookup.versions(_snapshots(spark, base))
+    return lookup.versions(_snapshots(spark, base)).drop("content_id")
 
 
 def lookup_change_log(spark: SparkSession, base: str) -> DataFrame:
