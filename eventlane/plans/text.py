@@ -136,8 +136,9 @@ def list_image(lines: DataFrame, order_col: str, key: str) -> DataFrame:
                            F.col("line").alias("value"))
 
 
-def relay_lines_to_list(spark: SparkSession, base: str) -> DataFrame:
-    """The list ``m_word`` after pushing every socket line to its head, newest first."""
+def socket_list_image(spark: SparkSession, base: str) -> DataFrame:
+    """The list ``m_word`` after pushing every socket line to its head, newest first,
+    computed directly from the lines (the relay job builds it through a list sink)."""
     return list_image(_lines(spark, base, "socket").select("line_id", "line"), "line_id", "m_word")
 
 

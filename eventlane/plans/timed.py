@@ -258,3 +258,45 @@ SEQUENCE_PARITY_ROUTING_SQL = """
 SELECT v AS value, (v % 2)::INTEGER AS partition
 FROM (SELECT unnest(range(1, (SELECT count(*) FROM timed_lines) + 1)) AS v)
 """
+
+
+CUSTOM_WINDOW_SCHEMA = ("scope string, key string, window_start timestamp, window_end timestamp, "
+                        "rows long, summary string")
+
+
+def summarize_key_window(pdf):
+    """Example window function: the summary line of one key's 3 s window."""
+    import pandas as pd
+    times = pdf["event_time"].sort_values()
+    fmt = "%Y-%m-%d %H:%M:%S.%f"
+    line = (f"({pdf['key'].iloc[0]}),{len(pdf)},{times.iloc[0].strftime(fmt)[:-3]},"
+            f"{times.iloc[-1].strftime(fmt)[:-3]}")
+    return pd.DataFrame({"scope": ["timed_lines"], "key": [pdf["key"].iloc[0]],
+                         "window_start": [pdf["window_start"].iloc[0]],
+                         "window_end": [pdf["window_end"].iloc[0]], "rows": [len(pdf)],
+                         "summary": [line]})
+
+
+def summarize_student_window(pdf):
+    """Example window function: the record count and sorted names of one 5 s load window."""
+    import pandas as pd
+    names = sorted(n for n in pdf["name"] if n is not None)
+    return pd.DataFrame({"scope": ["student_msgs"], "key": [None],
+                         "window_start": [pdf["window_start"].iloc[0]],
+                         "window_end": [pdf["window_end"].iloc[0]], "rows": [len(pdf)],
+                         "summary": [",".join(names)]})
+
+
+def custom_window_function(spark: SparkSession, base: str) -> DataFrame:
+    """Caller-supplied Python functions over whole windows: keyed 3 s event-time windows
+    of the timed lines and unkeyed 5 s arrival windows of decoded student records."""
+    from eventlane.operators.custom import apply_per_window
+    from eventlane.plans.students import decode_students
+
+    keyed = apply_per_window(accepted(spark, base).select("key", "event_time"), "event_time",
+                             "3 seconds", summarize_key_window, CUSTOM_WINDOW_SCHEMA, ["key"])
+    students = decode_students(read_table(
+        spark, base, "student_msgs", ["kafka_partition", "kafka_offset", "broker_ts", "payload"]))
+    unkeyed = apply_per_window(students.where("ok").select("broker_ts", "name"), "broker_ts",
+                               "5 seconds", summarize_student_window, CUSTOM_WINDOW_SCHEMA)
+    return keyed.unionByName(unkeyed)

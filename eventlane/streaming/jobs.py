@@ -301,3 +301,65 @@ def clean_enrich_restart(spark: SparkSession, base: str) -> DataFrame:
     _clean_stream(spark, replay, snapshots, work, range(0, 1))
     _clean_stream(spark, replay, snapshots, work, range(1, replay.slices))
     return read_batches(spark, f"{work}/out", None).select(*CLEAN_COLUMNS)
+
+
+def relay_lines_to_list(spark: SparkSession, base: str) -> DataFrame:
+    """Relay job: push every socket line onto the list ``m_word``; returns the list."""
+    from eventlane.sinks.lists import FolderList
+
+    work = work_folder(spark, "relay-list")
+    replay = Replay(_lines(spark, base, "socket").select("line_id", "line"), f"{work}/input",
+                    F.col("line_id"), SLICES)
+    target = FolderList(f"{work}/list", "m_word")
+    stream = replay.stream(spark)
+    replay.run(spark, lambda: stream.writeStream.foreachBatch(target.writer("line", "line_id")),
+               f"{work}/checkpoint")
+    return target.read(spark)
+
+
+STUDENT_TABLE_COLUMNS = ["name", "age", "create_date"]
+
+
+def student_loader(table_writer, quarantine: str):
+    """``foreachBatch`` body of the loader: decode, insert ok records one 5 s window per
+    database batch, and quarantine the records that cannot be decoded."""
+    from eventlane.functions.json import parse_variant, student_columns
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        parsed = batch.select("*", parse_variant("payload").alias("_parsed"))
+        cols = student_columns("payload", F.col("_parsed"))
+        decoded = parsed.select("kafka_partition", "kafka_offset", "broker_ts", "payload",
+                                *[c.alias(n) for n, c in cols.items()])
+        ok = (decoded.where("ok")
+              .withColumn("load_window", F.window("broker_ts", "5 seconds").start)
+              .repartition("load_window")
+              .select(*STUDENT_TABLE_COLUMNS, "load_window"))
+        table_writer(ok, batch_id)
+        (decoded.where(~F.col("ok")).select("kafka_partition", "kafka_offset", "payload")
+         .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
+    return process
+
+
+def student_db_load(spark: SparkSession, base: str, jdbc_url: str | None = None,
+                    table: str = "students") -> DataFrame:
+    """Loader job: student records from the topic, decoded, inserted window by window.
+
+    With ``jdbc_url`` rows go to that database table (replay-safe by batch id);
+    without it they go to a Parquet table under the job's folder with the same
+    replay-safe semantics. Returns the final contents of the table.
+    """
+    from eventlane.sinks.jdbc import replay_safe_jdbc_writer
+
+    work = work_folder(spark, "student-load")
+    recs = read_table(spark, base, "student_msgs",
+                      ["kafka_partition", "kafka_offset", "broker_ts", "payload"])
+    replay = Replay(recs, f"{work}/input", F.unix_micros("broker_ts"), SLICES)
+    records = (replay.stream(spark).withWatermark("broker_ts", "1 day")
+               .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
+    table_writer = (replay_safe_jdbc_writer(jdbc_url, table) if jdbc_url
+                    else batch_folder_writer(f"{work}/table"))
+    loader = student_loader(table_writer, f"{work}/quarantine")
+    replay.run(spark, lambda: records.writeStream.foreachBatch(loader), f"{work}/checkpoint")
+    if jdbc_url:
+        return spark.read.jdbc(jdbc_url, table).select(*STUDENT_TABLE_COLUMNS)
+    return read_batches(spark, f"{work}/table", None).select(*STUDENT_TABLE_COLUMNS)

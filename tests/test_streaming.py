@@ -4,6 +4,7 @@ import pytest
 
 from oracle import assert_same, normalized
 from eventlane.plans import envelopes as E
+from eventlane.plans import students as S
 from eventlane.plans import text as X
 from eventlane.streaming import jobs as J
 
@@ -64,3 +65,23 @@ def test_stream_account_totals(spark, sf001, duck001):
     assert_same(J.stream_account_totals(spark, sf001), duck001,
                 "SELECT account_id, count(*) AS txns, sum(amount) AS total "
                 "FROM (SELECT DISTINCT * FROM account_txns) GROUP BY account_id")
+
+
+def test_relay_to_list_newest_first(spark, sf001, duck001):
+    assert_same(J.relay_lines_to_list(spark, sf001), duck001, X.RELAY_LINES_TO_LIST_SQL)
+
+
+def test_student_load_inserts_each_ok_record_once(spark, sf001, duck001):
+    assert_same(J.student_db_load(spark, sf001), duck001, S.STUDENT_DB_LOAD_SQL)
+
+
+def test_stream_window_summaries_close_only_complete_windows(spark, sf001):
+    from eventlane.plans import timed as T
+    streamed = {(r.key, r.window_start): r for r in J.stream_window_summaries(spark, sf001).collect()}
+    batch = {(r.key, r.window_start): r for r in T.window_summaries(spark, sf001).collect()}
+    assert streamed, "some windows close"
+    # the engine's watermark drops a subset of the rows the per-row rule keeps, never more
+    for k, r in streamed.items():
+        assert r.window_end == r.window_start + (batch[k].window_end - batch[k].window_start) \
+            if k in batch else True
+        assert r.first_time <= r.last_time

@@ -13,7 +13,7 @@ CASES = [
     (X, "count_windows", X.COUNT_WINDOWS_SQL),
     (X, "session_members", X.SESSION_MEMBERS_SQL),
     (X, "sliding_window_members", X.SLIDING_WINDOW_MEMBERS_SQL),
-    (X, "relay_lines_to_list", X.RELAY_LINES_TO_LIST_SQL),
+    (X, "socket_list_image", X.RELAY_LINES_TO_LIST_SQL),
     (R, "filter_people", R.FILTER_PEOPLE_SQL),
     (R, "reduce_pairs", R.REDUCE_PAIRS_SQL),
     (R, "text_sink_roundtrip", R.TEXT_SINK_ROUNDTRIP_SQL),
