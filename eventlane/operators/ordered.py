@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlane.operators.joins import join_keys_null_safe
+
 # Rows of an arrival sequence per bucket: bounds the rows any one task windows.
 SEQUENCE_BUCKET = 1 << 20
 # Time range per bucket for time-ordered scans.
@@ -83,7 +85,7 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str], bucket: C
           for name, (kind, _) in cols.items() if name in measures],
         *[_MERGE[kind](f"_t_{name}").over(w_all).alias(name)
           for name, (kind, _) in cols.items() if name in key_totals])
-    joined = local.join(prefix, [*keys, "_bucket"])
+    joined = join_keys_null_safe(local, prefix, [*keys, "_bucket"])
     out = joined.select(
         *df.columns,
         *[_combine(kind, F.col(f"_p_{name}"), F.col(f"_l_{name}")).alias(name)

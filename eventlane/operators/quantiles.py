@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlane.operators.joins import join_small
+from eventlane.operators.joins import join_small_on_keys
 
 COARSE_WIDTH = 1024
 
@@ -31,7 +31,7 @@ def lower_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
                     & (F.col("_target") < F.col("_upto")))
     hit = hit.select(*keys, "_c", (F.col("_target") - (F.col("_upto") - F.col("_cnt")))
                      .alias("_rank"))
-    inside = join_small(vals, hit, [*keys, "_c"], "inner")
+    inside = join_small_on_keys(vals, hit, [*keys, "_c"], "inner")
     fine = inside.groupBy(*keys, "_v", "_rank").agg(F.count("*").alias("_cnt"))
     wv = Window.partitionBy(*keys).orderBy("_v")
     fine = fine.withColumn("_upto", F.sum("_cnt").over(

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlane.operators.joins import join_keys_null_safe
+
 BUCKET_MS = 3_600_000
 
 
@@ -40,7 +42,7 @@ def _session_of_partials(partials: DataFrame, keys: list[str], gap_ms: int) -> D
     merged = chained.withColumn("_ms_start", F.max(F.when(F.col("_new"), F.col("_ls"))).over(
         wk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     mapping = merged.select(*keys, "_sb", "_ls", "_ms_start")
-    return (partials.join(mapping, [*keys, "_sb", "_ls"], "left")
+    return (join_keys_null_safe(partials, mapping, [*keys, "_sb", "_ls"], "left")
             .withColumn("_ss", F.coalesce("_ms_start", "_ls")).drop("_ms_start"))
 
 
@@ -63,7 +65,8 @@ def session_members(df: DataFrame, keys: list[str], time_col: str, gap_ms: int,
     partials = local.groupBy(*keys, "_sb", "_ls").agg(F.max("_ms").alias("_last"))
     mapped = _session_of_partials(partials, keys, gap_ms)
     ends = mapped.groupBy(*keys, "_ss").agg(F.max("_last").alias("_end"))
-    spans = mapped.join(ends, [*keys, "_ss"]).select(*keys, "_sb", "_ls", "_ss", "_end")
-    out = local.join(spans, [*keys, "_sb", "_ls"])
+    spans = join_keys_null_safe(mapped, ends, [*keys, "_ss"]).select(
+        *keys, "_sb", "_ls", "_ss", "_end")
+    out = join_keys_null_safe(local, spans, [*keys, "_sb", "_ls"])
     return out.select(*df.columns, F.timestamp_millis("_ss").alias("session_start"),
                       F.timestamp_millis(F.col("_end") + gap_ms).alias("session_end"))
