@@ -1,41 +1,71 @@
-"""Exact order statistics per key without gathering a key's values in one task."""
+"""Exact order statistics per key without gathering a key's values in one task.
+
+Radix selection: a 64-bit value is split into three order-preserving digits
+(its top 22 bits, then two 21-bit digits). Each pass counts rows per (key,
+digit) among the rows that match the digits chosen so far, finds the digit
+holding the target position with a running count over that small histogram,
+and narrows the target rank. Every pass aggregates before shuffling, and no
+histogram has more than 2^22 entries per key, however many rows or distinct
+values a key has.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlane.operators.joins import join_small_on_keys
-
-COARSE_WIDTH = 1024
-
-
-def lower_median(df: DataFrame, keys: list[str], value: str, out: str = "median",
-                 coarse_width: int = COARSE_WIDTH) -> DataFrame:
-    """Per key, the value at 0-based position floor((n-1)/2) in ascending order.
-
-    Two histogram passes: counts per (key, value // coarse_width) locate the
-    coarse bucket holding the target position; exact counts per value inside
-    that one bucket then give the value. Each pass aggregates before shuffling and
-    no step holds more than the distinct buckets or values of a key.
-    """
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    vals = vals.withColumn("_c", F.floor(F.col("_v") / coarse_width).cast("long"))
-    coarse = vals.groupBy(*keys, "_c").agg(F.count("*").alias("_cnt"))
-    wk = Window.partitionBy(*keys).orderBy("_c")
-    cum = (coarse.withColumn("_upto", F.sum("_cnt").over(
-        wk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("_n", F.sum("_cnt").over(Window.partitionBy(*keys))))
-    cum = cum.withColumn("_target", F.floor((F.col("_n") - 1) / 2).cast("long"))
-    hit = cum.where((F.col("_upto") - F.col("_cnt") <= F.col("_target"))
-                    & (F.col("_target") < F.col("_upto")))
-    hit = hit.select(*keys, "_c", (F.col("_target") - (F.col("_upto") - F.col("_cnt")))
-                     .alias("_rank"))
-    inside = join_small_on_keys(vals, hit, [*keys, "_c"], "inner")
-    fine = inside.groupBy(*keys, "_v", "_rank").agg(F.count("*").alias("_cnt"))
-    wv = Window.partitionBy(*keys).orderBy("_v")
-    fine = fine.withColumn("_upto", F.sum("_cnt").over(
-        wv.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    picked = fine.where((F.col("_upto") - F.col("_cnt") <= F.col("_rank"))
-                        & (F.col("_rank") < F.col("_upto")))
-    return picked.select(*keys, F.col("_v").alias(out))
+from eventlane.operators.joins import join_keys_null_safe
+
+_LOW = 1 << 21
+_MID = 1 << 42
+
+
+def _digits(v: Column) -> list[Column]:
+    high = F.floor(v / F.lit(_MID)).cast("long")          # signed, monotone in v
+    rest = v - high * F.lit(_MID)                          # 0 .. 2^42 - 1
+    return [high, F.floor(rest / F.lit(_LOW)).cast("long"), F.pmod(rest, F.lit(_LOW))]
+
+
+def _pick(hist: DataFrame, keys: list[str], digit: str) -> DataFrame:
+    """From (keys, digit, _cnt, _rank): the digit holding position _rank and the rank
+    left within it."""
+    w = Window.partitionBy(*keys).orderBy(digit)
+    upto = F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    h = hist.withColumn("_upto", upto)
+    hit = h.where((F.col("_upto") - F.col("_cnt") <= F.col("_rank"))
+                  & (F.col("_rank") < F.col("_upto")))
+    return hit.select(*keys, digit, (F.col("_rank") - (F.col("_upto") - F.col("_cnt")))
+                      .alias("_rank"))
+
+
+def order_statistic(df: DataFrame, keys: list[str], value: str, rank: Column,
+                    out: str) -> DataFrame:
+    """Per key, the value at 0-based position ``rank`` (an expression of ``_n``, the
+    key's count of non-null values) in ascending order."""
+    vals = df.where(F.col(value).isNotNull()).select(
+        *keys, *[d.alias(f"_d{i}") for i, d in enumerate(_digits(F.col(value)))])
+    chosen = None
+    for i in range(3):
+        digit = f"_d{i}"
+        rows = vals if chosen is None else join_keys_null_safe(
+            vals, chosen.select(*keys, *[f"_d{j}" for j in range(i)]), [*keys] +
+            [f"_d{j}" for j in range(i)])
+        hist = rows.groupBy(*keys, *[f"_d{j}" for j in range(i + 1)]).agg(
+            F.count("*").alias("_cnt"))
+        if chosen is None:
+            hist = hist.withColumn("_n", F.sum("_cnt").over(Window.partitionBy(*keys)))
+            hist = hist.withColumn("_rank", rank.cast("long")).drop("_n")
+        else:
+            hist = join_keys_null_safe(hist, chosen, [*keys] + [f"_d{j}" for j in range(i)])
+        picked = _pick(hist, keys, digit)
+        if chosen is not None:
+            picked = join_keys_null_safe(
+                picked, chosen.drop("_rank"), keys)
+        chosen = picked
+    result = (F.col("_d0") * F.lit(_MID) + F.col("_d1") * F.lit(_LOW) + F.col("_d2"))
+    return chosen.select(*keys, result.alias(out))
+
+
+def lower_median(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:
+    """Per key, the value at 0-based position floor((n-1)/2) in ascending order."""
+    return order_statistic(df, keys, value, F.floor((F.col("_n") - 1) / 2), out)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlane.functions.lines import timed_line_columns
+from eventlane.functions.text import comma_fields
 from eventlane.functions.timefmt import format_instant
 from eventlane.operators import lateness, quantiles, routing, sessions
 from eventlane.operators.ordered import running, sequence_bucket
@@ -22,8 +23,10 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    cols = timed_line_columns("line")
-    return lines.select("arrival_seq", "arrived_at", *[c.alias(n) for n, c in cols.items()])
+    """Parsed lines; the line is split once and every column reads the split fields."""
+    split = lines.select("arrival_seq", "arrived_at", comma_fields("line").alias("_fields"))
+    cols = timed_line_columns(F.lit(None), F.col("_fields"))
+    return split.select("arrival_seq", "arrived_at", *[c.alias(n) for n, c in cols.items()])
 
 
 def accepted(spark: SparkSession, base: str) -> DataFrame:
@@ -114,8 +117,11 @@ def device_count_windows(spark: SparkSession, base: str) -> DataFrame:
 
 def device_lateness_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per key: rows, out-of-order arrivals, worst and lower-median delivery delay."""
-    rows = accepted(spark, base).withColumn(
-        "delay_ms", F.unix_millis("arrived_at") - F.col("event_ms"))
+    # Parse once into the shared checkpoint folder: the running scan and the three
+    # selection passes of the median all read these narrow rows.
+    rows = accepted(spark, base).select(
+        "key", "arrival_seq", "event_ms",
+        (F.unix_millis("arrived_at") - F.col("event_ms")).alias("delay_ms")).checkpoint()
     scanned = running(rows, ["key"], ["arrival_seq"], sequence_bucket("arrival_seq"),
                       {"_seen_max": ("max", "event_ms")}, inclusive=False)
     per_key = scanned.groupBy("key").agg(

@@ -141,11 +141,13 @@ def test_lateness_shared_watermark_edge(spark):
 
 def test_lower_median_matches_sorted_position(spark):
     rnd = random.Random(3)
-    rows = [(rnd.choice(["hot", "hot", "x", "y"]), rnd.choice([rnd.randint(-5000, 5000), 7, 7]))
+    big = [-(1 << 62), (1 << 62) + 12345, 1_772_409_876_428_000, -1]
+    rows = [(rnd.choice(["hot", "hot", "x", "y"]),
+             rnd.choice([rnd.randint(-5000, 5000), 7, 7, rnd.choice(big), rnd.randint(0, 1 << 44)]))
             for _ in range(500)] + [("single", 42), ("nulls", None), ("nulls", 5), (None, 9),
                                     (None, 1), (None, 4)]
     df = spark.createDataFrame(rows, "k string, v long")
-    got = {r.k: r.median for r in quantiles.lower_median(df, ["k"], "v", coarse_width=64).collect()}
+    got = {r.k: r.median for r in quantiles.lower_median(df, ["k"], "v").collect()}
     want = {}
     for k in {r[0] for r in rows}:
         vals = sorted(v for kk, v in rows if kk == k and v is not None)
