@@ -11,12 +11,14 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
-               row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+               row_limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when its row count is bounded.
 
-    The count is an action over the small side only; the big side is not touched.
+    ``rows`` is the small side's known row count; otherwise it is counted, an
+    action over the small side only (the big side is not touched).
     """
-    side = F.broadcast(small) if small.count() <= row_limit else small
+    rows = small.count() if rows is None else rows
+    side = F.broadcast(small) if rows <= row_limit else small
     return big.join(side, on, how)
 
 

@@ -80,8 +80,19 @@ def _bucket(ts: Column, seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
 
 
+def version_stats(version_table: DataFrame, bucket_seconds: int = VERSION_BUCKET_SECONDS):
+    """One small job over the version table: its last version and the number of
+    (version, bucket) rows the bucketed match expands it to."""
+    span = (_bucket(F.coalesce("valid_to", "valid_from"), bucket_seconds)
+            - _bucket(F.col("valid_from"), bucket_seconds) + 1)
+    return version_table.agg(
+        F.max_by(F.struct("snapshot_id", "content_id", "valid_from"),
+                 F.struct("valid_from", "snapshot_id")).alias("last"),
+        F.sum(span).alias("expanded_rows")).first()
+
+
 def version_at(facts: DataFrame, version_table: DataFrame, time_col: str,
-               bucket_seconds: int = VERSION_BUCKET_SECONDS) -> DataFrame:
+               bucket_seconds: int = VERSION_BUCKET_SECONDS, stats=None) -> DataFrame:
     """Add ``snapshot_id`` and ``content_id`` of the version with valid_from <= time < valid_to.
 
     Versions are expanded to the time buckets they overlap and joined to the facts
@@ -90,7 +101,8 @@ def version_at(facts: DataFrame, version_table: DataFrame, time_col: str,
     its first, take that version; facts before the first version get null.
     """
     vt = version_table.select("snapshot_id", "valid_from", "valid_to", "content_id")
-    last = vt.orderBy(F.col("valid_from").desc(), F.col("snapshot_id").desc()).first()
+    stats = version_stats(vt, bucket_seconds) if stats is None else stats
+    last = stats["last"]
     if last is None:
         return (facts.withColumn("snapshot_id", F.lit(None).cast("long"))
                 .withColumn("content_id", F.lit(None).cast("long")))
@@ -105,7 +117,7 @@ def version_at(facts: DataFrame, version_table: DataFrame, time_col: str,
     keyed = facts.withColumn("_vbucket", _bucket(t, bucket_seconds))
     cond = [keyed["_vbucket"] == expanded["_vbucket"], t >= expanded["_vfrom"],
             expanded["_vto"].isNull() | (t < expanded["_vto"])]
-    matched = join_small(keyed, expanded, cond, "left")
+    matched = join_small(keyed, expanded, cond, "left", rows=stats["expanded_rows"])
     after_last = t >= F.lit(last["valid_from"])
     return (matched
             .withColumn("snapshot_id", F.coalesce(
@@ -128,13 +140,14 @@ def lookup_as_of(facts: DataFrame, snapshots: DataFrame, time_col: str,
                  code_col: str = "country_code") -> DataFrame:
     """Add ``snapshot_id`` and ``area`` from the lookup version in force at ``time_col``.
 
-    The version table (one row per poll) is checkpointed to the shared checkpoint
-    folder once, so the size checks and both joins reuse it instead of
-    re-deriving it from the snapshots.
+    The version table (one row per poll) and the content mappings are
+    checkpointed to the shared checkpoint folder once, so the size checks and the
+    joins reuse them instead of re-deriving them from the snapshots.
     """
     vt = versions(snapshots).checkpoint()
     with_version = version_at(facts, vt, time_col)
-    return lookup_area(with_version, invert_contents(snapshots, vt), code_col).drop("content_id")
+    mapping = invert_contents(snapshots, vt).checkpoint()
+    return lookup_area(with_version, mapping, code_col).drop("content_id")
 
 
 def change_log(snapshots: DataFrame) -> DataFrame:

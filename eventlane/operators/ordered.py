@@ -20,8 +20,9 @@ from eventlane.operators.joins import join_keys_null_safe
 
 # Rows of an arrival sequence per bucket: bounds the rows any one task windows.
 SEQUENCE_BUCKET = 1 << 20
-# Time range per bucket for time-ordered scans.
-TIME_BUCKET_SECONDS = 3600
+# Time range per bucket for time-ordered scans: small enough that a hot key's rows
+# in one bucket fit one task, large enough that a key spans few buckets.
+TIME_BUCKET_SECONDS = 300
 
 _PARTIAL = {"count": F.count, "sum": F.sum, "max": F.max, "min": F.min}
 _MERGE = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventlane.operators.joins import join_keys_null_safe
 
-BUCKET_MS = 3_600_000
+BUCKET_MS = 300_000
 
 
 def _local(df: DataFrame, keys: list[str], ms: Column, gap_ms: int, bucket_ms: int) -> DataFrame:

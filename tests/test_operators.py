@@ -171,5 +171,5 @@ def test_render_person(spark):
 
 
 def test_time_bucket_is_monotone(spark):
-    df = spark.createDataFrame([(_ts(0),), (_ts(3_599_999),), (_ts(3_600_000),)], "t timestamp")
-    assert [r[0] for r in df.select(time_bucket("t")).collect()] == [0, 0, 1]
+    df = spark.createDataFrame([(_ts(0),), (_ts(299_999),), (_ts(300_000),)], "t timestamp")
+    assert [r[0] for r in df.select(time_bucket("t", 300)).collect()] == [0, 0, 1]
