@@ -2,23 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _per_group(fn: Callable[[pd.DataFrame], pd.DataFrame], group_cols: list[str]):
+    """Run ``fn`` on each group of a partition sorted by ``group_cols``.
+
+    Arrow batches may cut a group in two; the last (possibly incomplete) group of
+    a batch is carried into the next one, so each group reaches ``fn`` whole while
+    memory holds one batch and one group.
+    """
+    def emit(results: list) -> Iterator[pd.DataFrame]:
+        frames = [r for r in results if isinstance(r, pd.DataFrame)]
+        rows = [row for r in results if not isinstance(r, pd.DataFrame)
+                for row in ([r] if isinstance(r, dict) else r)]
+        if rows:
+            frames.append(pd.DataFrame(rows))
+        if frames:
+            yield pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            ids = pdf.groupby(group_cols, sort=False, dropna=False).ngroup()
+            last = ids.iloc[-1]
+            complete, carry = pdf[ids != last], pdf[ids == last]
+            yield from emit([fn(group.reset_index(drop=True)) for _, group in
+                             complete.groupby(group_cols, sort=False, dropna=False)])
+        if carry is not None and not carry.empty:
+            yield from emit([fn(carry.reset_index(drop=True))])
+    return run
+
+
 def apply_per_window(df: DataFrame, time_col: str, size: str,
                      fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
                      keys: Sequence[str] = ()) -> DataFrame:
     """Group rows by ``keys`` and the tumbling window of ``time_col`` and call ``fn`` once
     per group with all its rows (plus ``window_start``/``window_end``) as a pandas
-    DataFrame; whatever it returns is emitted.
+    DataFrame; whatever it returns (a DataFrame, one row as a dict, or a list of
+    dicts) is emitted.
 
-    One group is one window of one key, so its size is bounded by the arrival
-    rate over ``size``; the work runs in parallel across groups via Arrow batches.
+    Rows are hash-partitioned by group and sorted within partitions, then many
+    small windows travel to Python in each Arrow batch. One group is one window of
+    one key, so its size is bounded by the arrival rate over ``size``.
     """
     w = F.window(time_col, size)
+    group_cols = [*keys, "window_start", "window_end"]
     framed = df.withColumn("window_start", w.start).withColumn("window_end", w.end)
-    return framed.groupBy(*keys, "window_start", "window_end").applyInPandas(fn, schema)
+    ordered = framed.repartition(*keys, "window_start").sortWithinPartitions(*group_cols)
+    return ordered.mapInPandas(_per_group(fn, group_cols), schema)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,30 +44,14 @@ def account_window_totals(spark: SparkSession, base: str) -> DataFrame:
                       "txns", "total", "max_amount")
 
 
-# Example fraud rule: a small amount (a card test) followed within a minute by a large one.
+# Example fraud rule: a small amount (a card test) followed, as the account's very next
+# transaction and within ten minutes, by a large one.
 SMALL_AMOUNT = 1.00
 LARGE_AMOUNT = 500.00
-RULE_WINDOW_SECONDS = 60
-
-ALERT_SCHEMA = ("account_id long, txn_id long, txn_ts timestamp, amount double, "
-                "probe_txn_id long, probe_amount double")
-
-
-def small_then_large(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Alerts of one account's transactions, given in time order (one pandas group)."""
-    pdf = pdf.sort_values(["txn_ts", "txn_id"])
-    prev = pdf.shift(1)
-    gap = (pdf["txn_ts"] - prev["txn_ts"]).dt.total_seconds()
-    fire = ((prev["amount"] < SMALL_AMOUNT) & (pdf["amount"] > LARGE_AMOUNT)
-            & (gap <= RULE_WINDOW_SECONDS))
-    out = pdf[fire.fillna(False)].copy()
-    out["probe_txn_id"] = prev.loc[out.index, "txn_id"].astype("int64")
-    out["probe_amount"] = prev.loc[out.index, "amount"]
-    return out[["account_id", "txn_id", "txn_ts", "amount", "probe_txn_id", "probe_amount"]]
-
+RULE_WINDOW_SECONDS = 600
 
 def account_fraud_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Alerts where an account's small transaction is followed within a minute by a large one.
+    """Alerts where an account's small transaction is followed within ten minutes by a large one.
 
     The rule only relates consecutive transactions of an account, so each
     transaction is numbered within its account and joined to its predecessor;

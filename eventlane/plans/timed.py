@@ -272,25 +272,20 @@ CUSTOM_WINDOW_SCHEMA = ("scope string, key string, window_start timestamp, windo
 
 def summarize_key_window(pdf):
     """Example window function: the summary line of one key's 3 s window."""
-    import pandas as pd
-    times = pdf["event_time"].sort_values()
+    times = pdf["event_time"]
     fmt = "%Y-%m-%d %H:%M:%S.%f"
-    line = (f"({pdf['key'].iloc[0]}),{len(pdf)},{times.iloc[0].strftime(fmt)[:-3]},"
-            f"{times.iloc[-1].strftime(fmt)[:-3]}")
-    return pd.DataFrame({"scope": ["timed_lines"], "key": [pdf["key"].iloc[0]],
-                         "window_start": [pdf["window_start"].iloc[0]],
-                         "window_end": [pdf["window_end"].iloc[0]], "rows": [len(pdf)],
-                         "summary": [line]})
+    line = (f"({pdf['key'].iat[0]}),{len(pdf)},{times.min().strftime(fmt)[:-3]},"
+            f"{times.max().strftime(fmt)[:-3]}")
+    return {"scope": "timed_lines", "key": pdf["key"].iat[0],
+            "window_start": pdf["window_start"].iat[0], "window_end": pdf["window_end"].iat[0],
+            "rows": len(pdf), "summary": line}
 
 
 def summarize_student_window(pdf):
     """Example window function: the record count and sorted names of one 5 s load window."""
-    import pandas as pd
     names = sorted(n for n in pdf["name"] if n is not None)
-    return pd.DataFrame({"scope": ["student_msgs"], "key": [None],
-                         "window_start": [pdf["window_start"].iloc[0]],
-                         "window_end": [pdf["window_end"].iloc[0]], "rows": [len(pdf)],
-                         "summary": [",".join(names)]})
+    return {"scope": "student_msgs", "key": None, "window_start": pdf["window_start"].iat[0],
+            "window_end": pdf["window_end"].iat[0], "rows": len(pdf), "summary": ",".join(names)}
 
 
 def custom_window_function(spark: SparkSession, base: str) -> DataFrame:

@@ -173,3 +173,25 @@ def test_render_person(spark):
 def test_time_bucket_is_monotone(spark):
     df = spark.createDataFrame([(_ts(0),), (_ts(299_999),), (_ts(300_000),)], "t timestamp")
     assert [r[0] for r in df.select(time_bucket("t", 300)).collect()] == [0, 0, 1]
+
+
+def test_apply_per_window_sees_each_window_whole(spark):
+    from eventlane.operators.custom import apply_per_window
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = [("k" if i % 3 else None, _ts(i * 400)) for i in range(200)]
+        df = spark.createDataFrame(rows, "key string, t timestamp")
+
+        def summary(pdf):
+            import pandas as pd
+            return pd.DataFrame({"key": [pdf["key"].iloc[0]], "start": [pdf["window_start"].iloc[0]],
+                                 "n": [len(pdf)]})
+
+        got = apply_per_window(df, "t", "2 seconds", summary,
+                               "key string, start timestamp, n long", ["key"]).collect()
+        want = df.groupBy("key", F.window("t", "2 seconds").start.alias("start")).count().collect()
+        assert sorted((r.key or "", r.start, r.n) for r in got) == sorted(
+            (r.key or "", r.start, r["count"]) for r in want)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

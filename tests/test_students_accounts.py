@@ -27,7 +27,7 @@ def test_matches_reference_odd(spark, odd, duck_odd, mod, name, sql):
 def test_fraud_rule_fires_on_small_then_large(spark):
     # made-up transactions for the test
     rows = [(1, 7, "2026-03-02 10:00:00", 0.5), (2, 7, "2026-03-02 10:00:30", 900.0),
-            (3, 7, "2026-03-02 10:05:00", 0.5), (4, 7, "2026-03-02 10:07:00", 900.0),
+            (3, 7, "2026-03-02 10:05:00", 0.5), (4, 7, "2026-03-02 10:17:00", 900.0),
             (5, 8, "2026-03-02 10:00:00", 900.0), (2, 7, "2026-03-02 10:00:30", 900.0)]
     df = spark.createDataFrame(rows, "txn_id long, account_id long, ts string, amount double")
     df = df.selectExpr("txn_id", "account_id", "cast(ts as timestamp) as txn_ts", "amount")
