@@ -363,3 +363,48 @@ def student_db_load(spark: SparkSession, base: str, jdbc_url: str | None = None,
     if jdbc_url:
         return spark.read.jdbc(jdbc_url, table).select(*STUDENT_TABLE_COLUMNS)
     return read_batches(spark, f"{work}/table", None).select(*STUDENT_TABLE_COLUMNS)
+
+
+def small_then_large_rule(small: float, large: float, window_s: float):
+    """Fraud rule over an account's transactions in order: alert when a transaction
+    above ``large`` directly follows one below ``small`` within ``window_s`` seconds.
+    State: the previous transaction (txn_id, txn_ts seconds, amount)."""
+    def rule(state, row):
+        ts = row["txn_ts"].timestamp()
+        alerts = []
+        if state is not None:
+            prev_id, prev_ts, prev_amount = state
+            amount = row["amount"]
+            if (prev_amount is not None and amount is not None and prev_amount < small
+                    and amount > large and ts - prev_ts <= window_s):
+                alerts.append({"account_id": row["account_id"], "txn_id": row["txn_id"],
+                               "txn_ts": row["txn_ts"], "amount": amount,
+                               "probe_txn_id": prev_id, "probe_amount": prev_amount})
+        amount = row["amount"]
+        return (int(row["txn_id"]), ts, None if amount != amount else amount), alerts
+    return rule
+
+
+ALERT_SCHEMA = ("account_id long, txn_id long, txn_ts timestamp, amount double, "
+                "probe_txn_id long, probe_amount double")
+
+
+def stream_fraud_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Keyed stateful fraud job over transactions arriving as a stream (arrival order);
+    each account keeps its previous transaction in checkpointed state."""
+    from eventlane.plans.accounts import LARGE_AMOUNT, RULE_WINDOW_SECONDS, SMALL_AMOUNT
+
+    work = work_folder(spark, "fraud-alerts")
+    txns = read_table(spark, base, "account_txns", ["txn_id", "account_id", "txn_ts", "amount"])
+    replay = Replay(txns, f"{work}/input", F.col("txn_id"), SLICES)
+    fn = keyed_state.keyed_process(small_then_large_rule(SMALL_AMOUNT, LARGE_AMOUNT,
+                                                         RULE_WINDOW_SECONDS),
+                                   ["txn_ts", "txn_id"], ALERT_SCHEMA,
+                                   "txn_id long, ts double, amount double")
+    alerts = (replay.stream(spark).withWatermark("txn_ts", "1 day")
+              .dropDuplicates(["txn_id", "txn_ts"])
+              .groupBy("account_id").applyInPandasWithState(
+                  fn, ALERT_SCHEMA, "txn_id long, ts double, amount double", "append",
+                  "NoTimeout"))
+    replay.run(spark, _append_writer(alerts, f"{work}/out"), f"{work}/checkpoint")
+    return read_batches(spark, f"{work}/out", None).drop("batch_id")

@@ -85,3 +85,29 @@ def test_stream_window_summaries_close_only_complete_windows(spark, sf001):
         assert r.window_end == r.window_start + (batch[k].window_end - batch[k].window_start) \
             if k in batch else True
         assert r.first_time <= r.last_time
+
+
+def test_stream_fraud_rule_over_made_up_transactions(spark):
+    from eventlane.streaming import state as keyed_state
+    from datetime import datetime
+    import pandas as pd
+
+    rule = J.small_then_large_rule(1.0, 500.0, 600)
+    step = keyed_state.keyed_process(rule, ["txn_ts", "txn_id"], J.ALERT_SCHEMA,
+                                     "txn_id long, ts double, amount double")
+
+    class State:
+        exists, get = False, None
+
+        def update(self, v):
+            self.exists, self.get = True, v
+
+    st = State()
+    # made-up transactions for the test, split over two micro-batches
+    b1 = pd.DataFrame({"txn_id": [1], "account_id": [7], "txn_ts": [datetime(2026, 3, 2, 10)],
+                       "amount": [0.5]})
+    b2 = pd.DataFrame({"txn_id": [2], "account_id": [7],
+                       "txn_ts": [datetime(2026, 3, 2, 10, 5)], "amount": [900.0]})
+    assert list(step((7,), iter([b1]), st)) == []
+    out = list(step((7,), iter([b2]), st))
+    assert len(out) == 1 and out[0]["probe_txn_id"].tolist() == [1]
