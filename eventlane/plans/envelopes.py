@@ -116,6 +116,32 @@ def area_score_windows(spark: SparkSession, base: str) -> DataFrame:
                       F.col("w.end").alias("window_end"), "elements", "scored", "avg_score")
 
 
+# Envelope date-time texts: the producer's plain form and the ISO form with a ``T``.
+DT_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss"]
+
+
+def envelope_arrival_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per topic partition and hour of arrival: how far the envelope's own ``dt`` trails
+    the broker's append time, to watch producer clock drift and backlog.
+
+    Over distinct records whose payload is a JSON object: ``records`` counts them,
+    ``dated`` those whose ``dt`` parses (plain or ISO form, UTC), ``iso_dated`` those
+    in ISO form; lag statistics are in seconds over the dated records.
+    """
+    decoded = env.decode_envelopes(env.distinct_records(_records(spark, base)))
+    objects = decoded.where(F.col("doc").isNotNull())
+    produced = F.coalesce(*[F.try_to_timestamp("dt", F.lit(f)) for f in DT_FORMATS])
+    lag = F.unix_micros("broker_ts") / 1_000_000 - F.unix_micros(produced) / 1_000_000
+    rows = objects.select("kafka_partition", F.date_trunc("hour", "broker_ts").alias("hour"),
+                          produced.alias("produced_at"), lag.alias("lag_s"),
+                          F.coalesce(F.col("dt").contains("T"), F.lit(False)).alias("iso"))
+    return rows.groupBy("kafka_partition", "hour").agg(
+        F.count("*").alias("records"), F.count("produced_at").alias("dated"),
+        F.count_if(F.col("iso") & F.col("produced_at").isNotNull()).alias("iso_dated"),
+        F.min("lag_s").alias("min_lag_s"), F.max("lag_s").alias("max_lag_s"),
+        F.avg("lag_s").alias("avg_lag_s"))
+
+
 # Relative rank accuracy of the approximate quantiles (1 / accuracy of the sketch).
 QUANTILE_ACCURACY = 10_000
 
@@ -250,3 +276,18 @@ SELECT coalesce(n.snapshot_id, o.snapshot_id) AS snapshot_id,
 FROM new_side n FULL JOIN old_side o ON n.snapshot_id = o.snapshot_id AND n.country_code = o.country_code
 WHERE o.area IS DISTINCT FROM n.area
 """
+
+ENVELOPE_ARRIVAL_LAG_SQL = "WITH" + _LOOKUP_CTES + """,
+dated AS (
+  SELECT kafka_partition, broker_ts, j->>'dt' AS dt,
+         coalesce(try_strptime(j->>'dt', '%Y-%m-%d %H:%M:%S'),
+                  try_strptime(j->>'dt', '%Y-%m-%dT%H:%M:%S')) AS produced_at
+  FROM obj)
+SELECT kafka_partition, date_trunc('hour', broker_ts) AS hour, count(*) AS records,
+       count(produced_at) AS dated,
+       count(*) FILTER (WHERE produced_at IS NOT NULL AND coalesce(contains(dt, 'T'), false)) AS iso_dated,
+       min(epoch_us(broker_ts) / 1e6 - epoch_us(produced_at) / 1e6) AS min_lag_s,
+       max(epoch_us(broker_ts) / 1e6 - epoch_us(produced_at) / 1e6) AS max_lag_s,
+       avg(epoch_us(broker_ts) / 1e6 - epoch_us(produced_at) / 1e6) AS avg_lag_s
+FROM dated GROUP BY ALL
+"""

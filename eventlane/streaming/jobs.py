@@ -180,6 +180,19 @@ def stream_count_windows(spark: SparkSession, base: str) -> DataFrame:
     return read_batches(spark, f"{work}/out", None).drop("batch_id")
 
 
+# Far-future instant (epoch milliseconds) carried by the end-of-input marker line.
+FAR_FUTURE_MS = 253_402_214_400_000
+
+
+def _timed_marker(spark: SparkSession) -> dict:
+    return {"arrival_seq": -1, "arrived_at": _far_future(spark),
+            "line": f"{END_MARKER},{FAR_FUTURE_MS}"}
+
+
+def _drop_marker_writer(out: str, key_col: str):
+    return batch_folder_writer(out, lambda df, _: df.where(F.col(key_col) != END_MARKER))
+
+
 def _timed_replay(spark: SparkSession, base: str, work: str) -> tuple[Replay, DataFrame]:
     lines = read_table(spark, base, "timed_lines", ["arrival_seq", "arrived_at", "line"])
     replay = Replay(lines, f"{work}/input", F.col("arrival_seq"), SLICES)
@@ -189,8 +202,9 @@ def _timed_replay(spark: SparkSession, base: str, work: str) -> tuple[Replay, Da
 
 
 def stream_window_extents(spark: SparkSession, base: str) -> DataFrame:
-    """2 s event-time windows under a 2 s watermark; closed windows with bounds and
-    first/last event (rows behind the engine's watermark are dropped)."""
+    """2 s event-time windows under a 2 s watermark: each window's bounds and first/last
+    event, rows behind the engine's watermark dropped; windows still open when the
+    input ends are closed by the end-of-input marker."""
     work = work_folder(spark, "stream-extents")
     replay, parsed = _timed_replay(spark, base, work)
     agg = (parsed.withWatermark("event_time", "2 seconds")
@@ -198,12 +212,15 @@ def stream_window_extents(spark: SparkSession, base: str) -> DataFrame:
            .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")))
     out = agg.select("key", F.col("w.start").alias("window_start"),
                      F.col("w.end").alias("window_end"), "first_time", "last_time")
-    replay.run(spark, _append_writer(out, f"{work}/out"), f"{work}/checkpoint")
+    sink = _drop_marker_writer(f"{work}/out", "key")
+    replay.run(spark, lambda: out.writeStream.outputMode("append").foreachBatch(sink),
+               f"{work}/checkpoint", end_marker=_timed_marker(spark))
     return read_batches(spark, f"{work}/out", None).drop("batch_id")
 
 
 def stream_window_summaries(spark: SparkSession, base: str) -> DataFrame:
-    """Per key, 3 s event-time windows under a 10 s watermark: count and first/last event."""
+    """Per key, 3 s event-time windows under a 10 s watermark: count and first/last event;
+    windows still open when the input ends are closed by the end-of-input marker."""
     work = work_folder(spark, "stream-summaries")
     replay, parsed = _timed_replay(spark, base, work)
     agg = (parsed.withWatermark("event_time", "10 seconds")
@@ -212,7 +229,9 @@ def stream_window_summaries(spark: SparkSession, base: str) -> DataFrame:
                 F.max("event_time").alias("last_time")))
     out = agg.select("key", F.col("w.start").alias("window_start"),
                      F.col("w.end").alias("window_end"), "n", "first_time", "last_time")
-    replay.run(spark, _append_writer(out, f"{work}/out"), f"{work}/checkpoint")
+    sink = _drop_marker_writer(f"{work}/out", "key")
+    replay.run(spark, lambda: out.writeStream.outputMode("append").foreachBatch(sink),
+               f"{work}/checkpoint", end_marker=_timed_marker(spark))
     return read_batches(spark, f"{work}/out", None).drop("batch_id")
 
 

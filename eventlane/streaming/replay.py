@@ -76,13 +76,6 @@ class Replay:
                 run_available(start_writer(), checkpoint)
 
 
-def replay_stream(spark: SparkSession, glob: str, schema, files_per_trigger: int = 1
-                  ) -> DataFrame:
-    """A streaming DataFrame over staged slices, one file per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(glob))
-
-
 def batch_folder_writer(folder: str, transform: Callable[[DataFrame, int], DataFrame] | None = None
                         ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to ``folder/batch_id=N``.

@@ -15,6 +15,7 @@ CASES = [
     ("area_score_windows", E.AREA_SCORE_WINDOWS_SQL),
     ("lookup_misses", E.LOOKUP_MISSES_SQL),
     ("lookup_change_log", E.LOOKUP_CHANGE_LOG_SQL),
+    ("envelope_arrival_lag", E.ENVELOPE_ARRIVAL_LAG_SQL),
 ]
 
 

@@ -80,6 +80,8 @@ def test_stream_window_summaries_close_only_complete_windows(spark, sf001):
     streamed = {(r.key, r.window_start): r for r in J.stream_window_summaries(spark, sf001).collect()}
     batch = {(r.key, r.window_start): r for r in T.window_summaries(spark, sf001).collect()}
     assert streamed, "some windows close"
+    last_batch_window = max(batch, key=lambda k: k[1])
+    assert last_batch_window in streamed, "windows open at the end of input are emitted"
     # the engine's watermark drops a subset of the rows the per-row rule keeps, never more
     for k, r in streamed.items():
         assert r.window_end == r.window_start + (batch[k].window_end - batch[k].window_start) \
