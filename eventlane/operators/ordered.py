@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlane.operators.joins import join_keys_null_safe
-
 # Rows of an arrival sequence per bucket: bounds the rows any one task windows.
 SEQUENCE_BUCKET = 1 << 20
 # Time range per bucket for time-ordered scans: small enough that a hot key's rows
@@ -65,9 +63,15 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str], bucket: C
     key_totals = key_totals or {}
     cols = {name: (kind, F.col(c) if isinstance(c, str) else c)
             for name, (kind, c) in {**measures, **key_totals}.items()}
+    # The key travels as one struct column: struct equality treats null fields as
+    # equal, so a null key is a group of its own, and the window, the bucket totals
+    # and the join back all use the same partitioning (one shuffle of the rows).
+    kc = ["_key"] if keys else []
     b = df.withColumn("_bucket", bucket)
+    if keys:
+        b = b.withColumn("_key", F.struct(*keys))
     frame_end = Window.currentRow if inclusive else -1
-    w_local = (Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    w_local = (Window.partitionBy(*kc, "_bucket").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, frame_end))
 
     def value(kind, c):
@@ -75,18 +79,18 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str], bucket: C
 
     local = b.select("*", *[_PARTIAL[kind](value(kind, c)).over(w_local).alias(f"_l_{name}")
                             for name, (kind, c) in cols.items() if name in measures])
-    totals = b.groupBy(*keys, "_bucket").agg(
+    totals = b.groupBy(*kc, "_bucket").agg(
         *[_PARTIAL[kind](value(kind, c)).alias(f"_t_{name}") for name, (kind, c) in cols.items()])
-    w_before = (Window.partitionBy(*keys).orderBy("_bucket")
+    w_before = (Window.partitionBy(*kc).orderBy("_bucket")
                 .rowsBetween(Window.unboundedPreceding, -1))
-    w_all = Window.partitionBy(*keys)
+    w_all = Window.partitionBy(*kc)
     prefix = totals.select(
-        *keys, "_bucket",
+        *kc, "_bucket",
         *[_MERGE[kind](f"_t_{name}").over(w_before).alias(f"_p_{name}")
           for name, (kind, _) in cols.items() if name in measures],
         *[_MERGE[kind](f"_t_{name}").over(w_all).alias(name)
           for name, (kind, _) in cols.items() if name in key_totals])
-    joined = join_keys_null_safe(local, prefix, [*keys, "_bucket"])
+    joined = local.join(prefix, [*kc, "_bucket"])
     out = joined.select(
         *df.columns,
         *[_combine(kind, F.col(f"_p_{name}"), F.col(f"_l_{name}")).alias(name)

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlane.operators.joins import join_keys_null_safe
 
 _LOW = 1 << 21
 _MID = 1 << 42
@@ -42,28 +41,30 @@ def order_statistic(df: DataFrame, keys: list[str], value: str, rank: Column,
                     out: str) -> DataFrame:
     """Per key, the value at 0-based position ``rank`` (an expression of ``_n``, the
     key's count of non-null values) in ascending order."""
+    # The key travels as one struct column (null fields compare equal).
+    user_keys, keys = keys, ["_key"]
     vals = df.where(F.col(value).isNotNull()).select(
-        *keys, *[d.alias(f"_d{i}") for i, d in enumerate(_digits(F.col(value)))])
+        F.struct(*user_keys).alias("_key"),
+        *[d.alias(f"_d{i}") for i, d in enumerate(_digits(F.col(value)))])
     chosen = None
     for i in range(3):
         digit = f"_d{i}"
-        rows = vals if chosen is None else join_keys_null_safe(
-            vals, chosen.select(*keys, *[f"_d{j}" for j in range(i)]), [*keys] +
-            [f"_d{j}" for j in range(i)])
+        rows = vals if chosen is None else vals.join(
+            chosen.select(*keys, *[f"_d{j}" for j in range(i)]),
+            [*keys] + [f"_d{j}" for j in range(i)])
         hist = rows.groupBy(*keys, *[f"_d{j}" for j in range(i + 1)]).agg(
             F.count("*").alias("_cnt"))
         if chosen is None:
             hist = hist.withColumn("_n", F.sum("_cnt").over(Window.partitionBy(*keys)))
             hist = hist.withColumn("_rank", rank.cast("long")).drop("_n")
         else:
-            hist = join_keys_null_safe(hist, chosen, [*keys] + [f"_d{j}" for j in range(i)])
+            hist = hist.join(chosen, [*keys] + [f"_d{j}" for j in range(i)])
         picked = _pick(hist, keys, digit)
         if chosen is not None:
-            picked = join_keys_null_safe(
-                picked, chosen.drop("_rank"), keys)
+            picked = picked.join(chosen.drop("_rank"), keys)
         chosen = picked
     result = (F.col("_d0") * F.lit(_MID) + F.col("_d1") * F.lit(_LOW) + F.col("_d2"))
-    return chosen.select(*keys, result.alias(out))
+    return chosen.select(*[F.col("_key")[k].alias(k) for k in user_keys], result.alias(out))
 
 
 def lower_median(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:

@@ -28,14 +28,14 @@ def account_running_total(spark: SparkSession, base: str) -> DataFrame:
 def account_window_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per account and one-minute window of transaction time: count, sum and largest amount.
 
-    A batch result: every transaction counts however late it is. Rows are
-    partitioned once by (account, window), which both removes repeat deliveries
-    and aggregates, so a hot account is spread over its windows.
+    A batch result: every transaction counts however late it is. Repeat
+    deliveries are removed on (account, window, txn_id), which spreads even one
+    busy account-minute over many tasks; the sums are then combined map-side
+    before the rows meet per (account, window).
     """
     rows = read_table(spark, base, "account_txns", TXN_COLUMNS).withColumn(
         "window_start", F.window("txn_ts", "1 minute").start)
-    distinct = rows.repartition("account_id", "window_start").dropDuplicates(
-        ["account_id", "window_start", "txn_id"])
+    distinct = rows.dropDuplicates(["account_id", "window_start", "txn_id"])
     agg = distinct.groupBy("account_id", "window_start").agg(
         F.count("*").alias("txns"), F.sum("amount").alias("total"),
         F.max("amount").alias("max_amount"))
