@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlane.functions.text import comma_fields
 from eventlane.operators.joins import join_small
+from eventlane.session import materialize
 
 # Width of the time buckets used to match facts to versions. Reads happen about
 # once a minute, so a bucket overlaps one or two versions.
@@ -140,13 +141,13 @@ def lookup_as_of(facts: DataFrame, snapshots: DataFrame, time_col: str,
                  code_col: str = "country_code") -> DataFrame:
     """Add ``snapshot_id`` and ``area`` from the lookup version in force at ``time_col``.
 
-    The version table (one row per poll) and the content mappings are
-    checkpointed to the shared checkpoint folder once, so the size checks and the
-    joins reuse them instead of re-deriving them from the snapshots.
+    The version table (one row per poll) and the content mappings are written
+    once to the shared checkpoint folder, so the size checks and the joins reuse
+    them instead of re-deriving them from the snapshots.
     """
-    vt = versions(snapshots).checkpoint()
+    vt = materialize(versions(snapshots), "lookup-versions")
     with_version = version_at(facts, vt, time_col)
-    mapping = invert_contents(snapshots, vt).checkpoint()
+    mapping = materialize(invert_contents(snapshots, vt), "lookup-mappings")
     return lookup_area(with_version, mapping, code_col).drop("content_id")
 
 

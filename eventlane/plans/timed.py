@@ -11,6 +11,7 @@ from eventlane.functions.timefmt import format_instant
 from eventlane.operators import lateness, quantiles, routing, sessions
 from eventlane.operators.ordered import running, sequence_bucket
 from eventlane.operators.windows import count_window_members
+from eventlane.session import materialize
 from eventlane.sources.tables import read_table
 
 EXTENT_WINDOW_MS, EXTENT_DELAY_MS = 2_000, 2_000
@@ -119,9 +120,9 @@ def device_lateness_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per key: rows, out-of-order arrivals, worst and lower-median delivery delay."""
     # Parse once into the shared checkpoint folder: the running scan and the three
     # selection passes of the median all read these narrow rows.
-    rows = accepted(spark, base).select(
+    rows = materialize(accepted(spark, base).select(
         "key", "arrival_seq", "event_ms",
-        (F.unix_millis("arrived_at") - F.col("event_ms")).alias("delay_ms")).checkpoint()
+        (F.unix_millis("arrived_at") - F.col("event_ms")).alias("delay_ms")), "lateness-rows")
     scanned = running(rows, ["key"], ["arrival_seq"], sequence_bucket("arrival_seq"),
                       {"_seen_max": ("max", "event_ms")}, inclusive=False)
     per_key = scanned.groupBy("key").agg(

@@ -17,6 +17,7 @@ from eventlane.functions.text import space_tokens, whitespace_tokens
 from eventlane.operators import envelopes as env
 from eventlane.operators import lookup
 from eventlane.sinks.topic import FolderTopic, header_value, to_records
+from eventlane.session import materialize
 from eventlane.sources.tables import read_table
 from eventlane.streaming import state as keyed_state
 from eventlane.streaming.replay import (Replay, batch_folder_writer, latest_per_key,
@@ -250,7 +251,7 @@ class RefreshingLookup:
     def get(self) -> DataFrame:
         if self.snapshots is None or time.monotonic() - self.loaded_at >= self.refresh_s:
             try:
-                self.snapshots = self.load().checkpoint()
+                self.snapshots = materialize(self.load(), "lookup-snapshots")
                 self.loaded_at = time.monotonic()
             except Exception:
                 if self.snapshots is None:
