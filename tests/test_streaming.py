@@ -33,6 +33,11 @@ def test_stream_equals_batch(spark, sf001, name, batch):
     same_frames(getattr(J, name)(spark, sf001), batch(spark, sf001))
 
 
+@pytest.mark.parametrize("name,batch", PAIRS, ids=[p[0] for p in PAIRS])
+def test_stream_equals_batch_on_odd_rows(spark, odd, name, batch):
+    same_frames(getattr(J, name)(spark, odd), batch(spark, odd))
+
+
 SPACE_WORDS = """
 SELECT word, count(*) AS count FROM (
   SELECT unnest(CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, ' +$', '') = '' THEN []::VARCHAR[]
