@@ -159,7 +159,7 @@ def approx_score_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return agg.select("area", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names) stating
+# Expected-result SQL (DuckDB dialect, tables registered as views under their names) stating
 # what the lookup and clean jobs return; the test suite compares the jobs against it.
 _LOOKUP_CTES = """
 versions AS (

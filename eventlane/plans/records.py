@@ -47,7 +47,7 @@ def text_sink_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-# Reference SQL (DuckDB dialect) used by the test suite.
+# Expected-result SQL (DuckDB dialect) used by the test suite.
 FILTER_PEOPLE_SQL = """
 SELECT name, age,
        'People{name=' || CASE WHEN name IS NULL THEN 'null' ELSE '''' || name || '''' END

@@ -71,7 +71,7 @@ decoded AS (
   FROM checked)
 """
 
-# Reference SQL (DuckDB dialect) used by the test suite.
+# Expected-result SQL (DuckDB dialect) used by the test suite.
 DECODE_STUDENT_RECORDS_SQL = "WITH" + STUDENT_CTE + """
 SELECT kafka_partition, kafka_offset, id, name, age, create_date, ok FROM decoded
 """

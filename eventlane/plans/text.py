@@ -142,7 +142,7 @@ def socket_list_image(spark: SparkSession, base: str) -> DataFrame:
     return list_image(_lines(spark, base, "socket").select("line_id", "line"), "line_id", "m_word")
 
 
-# Reference SQL (DuckDB dialect) for the exact jobs above, used by the test suite.
+# Expected-result SQL (DuckDB dialect) for the exact jobs above, used by the test suite.
 _SPACE_SPLIT = r"""CASE WHEN line = '' THEN ['']
        WHEN regexp_replace(line, ' +$', '') = '' THEN []::VARCHAR[]
        ELSE string_split(regexp_replace(line, ' +$', ''), ' ') END"""

@@ -152,7 +152,7 @@ def sequence_parity_routing(spark: SparkSession, base: str) -> DataFrame:
     return routing.route_by_parity(seq, "value")
 
 
-# Reference SQL (DuckDB dialect) for the jobs above, used by the test suite. The
+# Expected-result SQL (DuckDB dialect) for the jobs above, used by the test suite. The
 # watermark is computed with a whole-table window here, which is fine for a check.
 _PARSED_CTE = """
 parsed_fields AS (

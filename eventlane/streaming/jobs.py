@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from eventlane.functions.lines import timed_line_columns
 from eventlane.functions.text import space_tokens, whitespace_tokens
 from eventlane.operators import envelopes as env
-from eventlane.operators import lookup
 from eventlane.sinks.topic import FolderTopic, header_value, to_records
 from eventlane.session import materialize
 from eventlane.sources.tables import read_table

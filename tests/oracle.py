@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference SQL run by DuckDB over the same Parquet tables."""
+"""Comparison of Spark results with expected-result SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -48,4 +48,4 @@ def assert_same(spark_df, con, sql: str, columns: list[str] | None = None):
     want = normalized(rel.fetchall())
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference: spark {g} vs reference {w}"
+        assert g == w, f"first difference: spark {g} vs expected {w}"

@@ -20,12 +20,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sf001(spark, sf001, duck001, name, sql):
+def test_matches_expected_sql_sf001(spark, sf001, duck001, name, sql):
     assert_same(getattr(E, name)(spark, sf001), duck001, sql)
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_odd(spark, odd, duck_odd, name, sql):
+def test_matches_expected_sql_odd(spark, odd, duck_odd, name, sql):
     assert_same(getattr(E, name)(spark, odd), duck_odd, sql)
 
 

@@ -15,12 +15,12 @@ IDS = [c[1] for c in CASES]
 
 
 @pytest.mark.parametrize("mod,name,sql", CASES, ids=IDS)
-def test_matches_reference_sf001(spark, sf001, duck001, mod, name, sql):
+def test_matches_expected_sql_sf001(spark, sf001, duck001, mod, name, sql):
     assert_same(getattr(mod, name)(spark, sf001), duck001, sql)
 
 
 @pytest.mark.parametrize("mod,name,sql", CASES, ids=IDS)
-def test_matches_reference_odd(spark, odd, duck_odd, mod, name, sql):
+def test_matches_expected_sql_odd(spark, odd, duck_odd, mod, name, sql):
     assert_same(getattr(mod, name)(spark, odd), duck_odd, sql)
 
 
