@@ -282,11 +282,45 @@ def clean_enrich_writer(lookup_source: RefreshingLookup, out: str, quarantine: s
     return process
 
 
+def kafka_envelopes(kafka: DataFrame) -> DataFrame:
+    """Kafka source rows as envelope records (kafka_partition, kafka_offset, broker_ts, payload)."""
+    return kafka.select(F.col("partition").alias("kafka_partition"),
+                        F.col("offset").alias("kafka_offset"),
+                        F.col("timestamp").alias("broker_ts"),
+                        F.col("value").cast("string").alias("payload"))
+
+
+def deduplicated_records(records: DataFrame, redelivery_window: str = "1 hour") -> DataFrame:
+    """Stream records with redelivered (partition, offset) copies dropped; seen ids are
+    kept in checkpointed state for ``redelivery_window`` of arrival time."""
+    return (records.withWatermark("broker_ts", redelivery_window)
+            .dropDuplicatesWithinWatermark(env.RECORD_KEY))
+
+
+def start_clean_enrich(records: DataFrame, load_snapshots, out: str, quarantine: str,
+                       checkpoint: str, refresh_s: float = 60.0,
+                       trigger: dict | None = None):
+    """Start the clean-and-enrich job on a streaming source of envelope records.
+
+    ``load_snapshots()`` returns the lookup snapshot history (for example the
+    table the ``hash_snapshots`` source appends to); it is reloaded when older
+    than ``refresh_s``. Rows go to ``out`` and bad records to ``quarantine``, one
+    replay-safe folder per micro-batch; offsets and dedupe state live in
+    ``checkpoint``. Returns the running query.
+    """
+    lookup_source = RefreshingLookup(load_snapshots, refresh_s)
+    writer = clean_enrich_writer(lookup_source, out, quarantine)
+    query = (deduplicated_records(records).writeStream.foreachBatch(writer)
+             .option("checkpointLocation", checkpoint))
+    if trigger:
+        query = query.trigger(**trigger)
+    return query.start()
+
+
 def _clean_stream(spark: SparkSession, replay: Replay, snapshots_path: str, work: str,
                   slices: range) -> None:
     source = RefreshingLookup(lambda: spark.read.parquet(snapshots_path))
-    records = (replay.stream(spark).withWatermark("broker_ts", "1 hour")
-               .dropDuplicatesWithinWatermark(env.RECORD_KEY))
+    records = deduplicated_records(replay.stream(spark))
     writer = clean_enrich_writer(source, f"{work}/out", f"{work}/quarantine")
     replay.run(spark, lambda: records.writeStream.foreachBatch(writer), f"{work}/checkpoint",
                slices=slices)

@@ -118,3 +118,20 @@ def test_stream_fraud_rule_over_made_up_transactions(spark):
     assert list(step((7,), iter([b1]), st)) == []
     out = list(step((7,), iter([b2]), st))
     assert len(out) == 1 and out[0]["probe_txn_id"].tolist() == [1]
+
+
+def test_start_clean_enrich_on_a_file_stream(spark, sf001):
+    import os
+    from eventlane.session import scratch_path
+
+    work = scratch_path(spark, "clean-start-check")
+    recs = spark.read.parquet(os.path.join(sf001, "envelope_msgs.parquet")).select(
+        "kafka_partition", "kafka_offset", "broker_ts", "payload")
+    recs.write.parquet(f"{work}/in/part-0")
+    stream = spark.readStream.schema(recs.schema).parquet(f"{work}/in/*")
+    q = J.start_clean_enrich(stream, lambda: spark.read.parquet(
+        os.path.join(sf001, "area_snapshots.parquet")), f"{work}/out", f"{work}/bad",
+        f"{work}/ck", trigger={"availableNow": True})
+    q.awaitTermination()
+    got = spark.read.parquet(f"{work}/out").select(*J.CLEAN_COLUMNS)
+    same_frames(got, E.clean_enrich_batch(spark, sf001))
