@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlane.operators.ordered import running
+from eventlane.operators.ordered import running, sequence_bucket
 
 
 class FolderList:
@@ -33,7 +33,10 @@ class FolderList:
     def read(self, spark: SparkSession) -> DataFrame:
         """(list_key, position, value): later pushes first."""
         pushes = spark.read.parquet(f"{self.folder}/batch-*")
-        numbered = running(pushes, [], ["push_batch", "push_order"], F.col("push_batch"),
+        # Buckets follow the push order (batch, then order within it) and hold at most
+        # a bounded range of orders, so one large batch is numbered by many tasks.
+        bucket = F.struct("push_batch", sequence_bucket(F.col("push_order")).alias("range"))
+        numbered = running(pushes, [], ["push_batch", "push_order"], bucket,
                            {"_k": ("count", F.lit(1))}, key_totals={"_n": ("count", F.lit(1))})
         return numbered.select(F.lit(self.key).alias("list_key"),
                                (F.col("_n") - F.col("_k")).alias("position"), "value")
