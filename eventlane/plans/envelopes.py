@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlane.operators import envelopes as env
 from eventlane.operators import lookup
+from eventlane.session import scratch_path
 from eventlane.sources.tables import read_table
 
 ENVELOPE_COLUMNS = ["kafka_partition", "kafka_offset", "broker_ts", "payload"]
@@ -39,8 +40,11 @@ def clean_enrich_passthrough(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_bad_envelopes(spark: SparkSession, base: str) -> DataFrame:
-    """Records that cannot be flattened, with the reason."""
-    return env.quarantine(_records(spark, base))
+    """Records that cannot be flattened, with the reason, written to a quarantine folder
+    (under the shared checkpoint root) and returned as read back from it."""
+    path = scratch_path(spark, "envelope-quarantine")
+    env.quarantine(_records(spark, base)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def invert_area_mapping(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from eventlane.functions.text import space_tokens, whitespace_tokens
 from eventlane.operators import sessions
 from eventlane.operators.ordered import running, sequence_bucket
 from eventlane.operators.windows import count_window_members
+from eventlane.session import scratch_path
 from eventlane.sinks.text import write_text
 from eventlane.sources.tables import read_table
 
@@ -29,11 +32,31 @@ def count_words(lines: DataFrame, tokens) -> DataFrame:
     return words.groupBy("word").agg(F.count("*").alias("count"))
 
 
-def word_count_batch(spark: SparkSession, base: str) -> DataFrame:
+def word_counts(spark: SparkSession, base: str) -> DataFrame:
     """Word counts of the file lines, split on single spaces."""
     return count_words(_lines(spark, base, "file"), space_tokens)
 
 
+def word_count_batch(spark: SparkSession, base: str, sep: str = "\t") -> DataFrame:
+    """The whole batch word count: count the file lines' space-split words, write one text
+    output of ``word<sep>count`` lines, and return the counts read back from it.
+
+    The count is the digits after the last separator, so words may hold the
+    separator themselves; with an empty separator the lines cannot be split back
+    and the counts are returned as computed.
+    """
+    counts = word_counts(spark, base)
+    path = scratch_path(spark, "word-count")
+    write_text(counts, path, ["word", "count"], sep, single_file=True)
+    if not sep:
+        return counts
+    written = spark.read.option("lineSep", "\n").text(path)
+    # DOTALL and \z: words may hold carriage returns and other line terminators.
+    pattern = f"(?s)^(.*){re.escape(sep)}(-?[0-9]+)\\z"
+    return written.select(F.regexp_extract("value", pattern, 1).alias("word"),
+                          F.regexp_extract("value", pattern, 2).cast("long").alias("count"))
+
+
 def word_count_job(spark: SparkSession, lines_path: str, output_path: str, sep: str = "\t"
                    ) -> None:
     """The whole batch job: read text files, count space-split words, write ``word<sep>count``
@@ -48,8 +71,9 @@ def word_count_whitespace(spark: SparkSession, base: str) -> DataFrame:
     return count_words(_lines(spark, base), whitespace_tokens)
 
 
-def running_word_count_file(spark: SparkSession, base: str) -> DataFrame:
-    """One row per token occurrence of the file lines with the word's count so far."""
+def running_word_count(spark: SparkSession, base: str) -> DataFrame:
+    """One row per token occurrence of the file lines with the word's count so far,
+    computed in batch (the streaming job keeps the counts in keyed state)."""
     toks = _lines(spark, base, "file").select(
         "line_id", F.posexplode(space_tokens("line")).alias("pos", "word"))
     out = running(toks, ["word"], ["line_id", "pos"], sequence_bucket("line_id"),

@@ -461,3 +461,18 @@ def stream_fraud_alerts(spark: SparkSession, base: str) -> DataFrame:
                   "NoTimeout"))
     replay.run(spark, _append_writer(alerts, f"{work}/out"), f"{work}/checkpoint")
     return read_batches(spark, f"{work}/out", None).drop("batch_id")
+
+
+def running_word_count_file(spark: SparkSession, base: str) -> DataFrame:
+    """The file lines read once as a finite stream: one row per token occurrence with the
+    word's count so far, kept per word in checkpointed state."""
+    work = work_folder(spark, "running-file-words")
+    replay = Replay(_lines(spark, base, "file").select("line_id", "line"), f"{work}/input",
+                    F.col("line_id"), SLICES)
+    tokens = replay.stream(spark).select(
+        "line_id", F.posexplode(space_tokens("line")).alias("pos", "word"))
+    counted = tokens.withColumn("pos", F.col("pos").cast("int")).groupBy("word") \
+        .applyInPandasWithState(keyed_state.running_count_state, keyed_state.RUNNING_COUNT_OUTPUT,
+                                keyed_state.RUNNING_COUNT_STATE, "append", "NoTimeout")
+    replay.run(spark, _append_writer(counted, f"{work}/out"), f"{work}/checkpoint")
+    return read_batches(spark, f"{work}/out", None).drop("batch_id")

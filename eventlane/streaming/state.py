@@ -61,3 +61,20 @@ def keyed_process(rule, order_cols: list[str], output_schema: str, state_schema:
         if outputs:
             yield pd.DataFrame(outputs, columns=out_names)
     return step
+
+
+RUNNING_COUNT_OUTPUT = "line_id long, pos int, word string, running_count long"
+RUNNING_COUNT_STATE = "seen long"
+
+
+def running_count_state(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per word: number each occurrence with the word's count so far.
+
+    State holds the count of earlier occurrences; a micro-batch's occurrences are
+    numbered in (line_id, pos) order, so counts run 1, 2, 3, … without gaps.
+    """
+    pdf = pd.concat(list(frames)).sort_values(["line_id", "pos"])
+    seen = state.get[0] if state.exists else 0
+    counts = range(seen + 1, seen + len(pdf) + 1)
+    state.update((seen + len(pdf),))
+    yield pdf.assign(running_count=list(counts))[["line_id", "pos", "word", "running_count"]]

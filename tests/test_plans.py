@@ -37,6 +37,6 @@ def test_fact_windows_are_partitioned(spark, sf001):
 
 
 def test_scans_prune_columns_and_push_filters(spark, sf001):
-    p = plan(X.word_count_batch(spark, sf001))
+    p = plan(X.word_counts(spark, sf001))
     assert "PushedFilters: [IsNotNull(feed), EqualTo(feed,file)]" in p
     assert re.search(r"ReadSchema: struct<feed:string,line:string>", p)

@@ -19,7 +19,8 @@ def same_frames(got, want):
 
 
 PAIRS = [
-    ("stream_file_word_totals", lambda s, b: X.word_count_batch(s, b)),
+    ("stream_file_word_totals", lambda s, b: X.word_counts(s, b)),
+    ("running_word_count_file", lambda s, b: X.running_word_count(s, b)),
     ("stream_sliding_word_count", lambda s, b: X.sliding_word_count(s, b)),
     ("stream_session_members", lambda s, b: X.session_members(s, b)),
     ("stream_count_windows", lambda s, b: X.count_windows(s, b)),

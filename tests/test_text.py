@@ -7,7 +7,7 @@ from eventlane.plans import text as X
 CASES = [
     (X, "word_count_batch", X.WORD_COUNT_BATCH_SQL),
     (X, "word_count_whitespace", X.WORD_COUNT_WHITESPACE_SQL),
-    (X, "running_word_count_file", X.RUNNING_WORD_COUNT_FILE_SQL),
+    (X, "running_word_count", X.RUNNING_WORD_COUNT_FILE_SQL),
     (X, "sliding_word_count", X.SLIDING_WORD_COUNT_SQL),
     (X, "top_words_per_minute", X.TOP_WORDS_PER_MINUTE_SQL),
     (X, "count_windows", X.COUNT_WINDOWS_SQL),
