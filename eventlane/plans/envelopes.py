@@ -53,7 +53,11 @@ def invert_area_mapping(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lookup_versions(spark: SparkSession, base: str) -> DataFrame:
-    """Lookup snapshots that take effect, with the span each is in force."""
+    """Lookup snapshots that take effect, with the span each is in force.
+
+    ``area_snapshots`` is the table the snapshot poller appends to
+    (``streaming.jobs.start_snapshot_poller``: one whole read of the hash every 60 s).
+    """
     return lookup.versions(_snapshots(spark, base)).drop("content_id")
 
 

@@ -476,3 +476,22 @@ def running_word_count_file(spark: SparkSession, base: str) -> DataFrame:
                                 keyed_state.RUNNING_COUNT_STATE, "append", "NoTimeout")
     replay.run(spark, _append_writer(counted, f"{work}/out"), f"{work}/checkpoint")
     return read_batches(spark, f"{work}/out", None).drop("batch_id")
+
+
+def start_snapshot_poller(spark: SparkSession, table: str, checkpoint: str,
+                          interval_s: float = 60.0, **client_options):
+    """Poll the lookup hash every ``interval_s`` seconds and append each whole snapshot
+    (snapshot_id, read_at, entries) to the Parquet table ``table``; failed reads are
+    appended with null entries so that versioning can skip them. Returns the query.
+
+    ``client_options`` name the hash: ``url`` and ``key`` for Redis, or ``path`` for
+    a JSON object file.
+    """
+    from eventlane.sources.hash_source import register
+
+    register(spark)
+    reader = spark.readStream.format("hash_snapshots").option("interval", str(interval_s))
+    for k, v in client_options.items():
+        reader = reader.option(k, str(v))
+    return (reader.load().writeStream.format("parquet").option("path", table)
+            .option("checkpointLocation", checkpoint).start())

@@ -29,3 +29,22 @@ def test_hash_snapshots_poll_whole_hash(spark, tmp_path):
     assert good and sorted((e.field, e.value) for e in good[0].entries) == [
         ("AREA_CT", "TW,HK"), ("AREA_US", "US")]
     assert rows[-1].entries is None
+
+
+def test_poller_feeds_lookup_versions(spark, tmp_path):
+    from eventlane.operators.lookup import versions
+    from eventlane.streaming.jobs import start_snapshot_poller
+
+    hash_file = tmp_path / "areas.json"
+    # made-up lookup contents for the test
+    hash_file.write_text(json.dumps({"AREA_US": "US"}))
+    q = start_snapshot_poller(spark, str(tmp_path / "snapshots"), str(tmp_path / "ck"),
+                              interval_s=0.5, path=str(hash_file))
+    try:
+        time.sleep(2)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    table = spark.read.parquet(str(tmp_path / "snapshots"))
+    v = versions(table).orderBy("valid_from").collect()
+    assert len(v) >= 2 and v[-1].valid_to is None and v[0].valid_to == v[1].valid_from
