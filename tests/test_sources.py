@@ -16,11 +16,15 @@ def test_hash_snapshots_poll_whole_hash(spark, tmp_path):
     q = (stream.writeStream.format("memory").queryName("hash_polls")
          .option("checkpointLocation", str(tmp_path / "ck")).start())
     try:
-        time.sleep(2)
-        q.processAllAvailable()
+        deadline = time.time() + 60
+        while time.time() < deadline and sum(p["numInputRows"] for p in q.recentProgress) < 2:
+            q.processAllAvailable()
+            time.sleep(0.5)
         hash_file.write_text("not json")
-        time.sleep(1.5)
-        q.processAllAvailable()
+        seen = sum(p["numInputRows"] for p in q.recentProgress)
+        while time.time() < deadline and sum(p["numInputRows"] for p in q.recentProgress) < seen + 2:
+            q.processAllAvailable()
+            time.sleep(0.5)
     finally:
         q.stop()
     rows = spark.table("hash_polls").orderBy("snapshot_id").collect()
@@ -41,8 +45,12 @@ def test_poller_feeds_lookup_versions(spark, tmp_path):
     q = start_snapshot_poller(spark, str(tmp_path / "snapshots"), str(tmp_path / "ck"),
                               interval_s=0.5, path=str(hash_file))
     try:
-        time.sleep(2)
-        q.processAllAvailable()
+        deadline = time.time() + 60
+        while time.time() < deadline:
+            q.processAllAvailable()
+            if sum(p["numInputRows"] for p in q.recentProgress) >= 3:
+                break
+            time.sleep(0.5)
     finally:
         q.stop()
     table = spark.read.parquet(str(tmp_path / "snapshots"))
