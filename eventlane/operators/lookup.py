@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlane.functions.text import comma_fields
 from eventlane.operators.joins import join_small
+from eventlane.operators.ordered import running, time_bucket
 from eventlane.session import materialize
 
 # Width of the time buckets used to match facts to versions. Reads happen about
@@ -60,21 +61,36 @@ def versions(snapshots: DataFrame) -> DataFrame:
     """Good reads with the span each one is in force: [valid_from, valid_to).
 
     ``valid_to`` is the next good read's time, null for the last. ``content_id``
-    is the first read of the run of consecutive reads with identical entries. The table has
-    one row per poll of the hash (about 1,440 a day), independent of the event
-    volume, so ordering it in one partition is cheap.
+    is the first read of the run of consecutive reads with identical entries
+    (read numbers rise with read time).
+
+    Reads are ordered per day; each day's first and last read are exchanged with
+    the neighbouring days through a table of one row per day, so no task orders
+    the whole history.
     """
-    w = Window.orderBy("read_at", "snapshot_id")
-    changed = F.coalesce(F.lag("entries").over(w) != F.col("entries"), F.lit(True))
-    spans = (good_reads(snapshots)
-             .select("snapshot_id", F.col("read_at").alias("valid_from"),
-                     F.lead("read_at").over(w).alias("valid_to"),
-                     F.size("entries").alias("n_entries"),
-                     F.when(changed, F.col("snapshot_id")).alias("_changed_at"), "read_at"))
-    content = F.max("_changed_at").over(w.rowsBetween(Window.unboundedPreceding,
-                                                      Window.currentRow))
-    return spans.select("snapshot_id", "valid_from", "valid_to", "n_entries",
-                        content.alias("content_id"))
+    day = F.floor(F.unix_micros("read_at") / F.lit(86_400_000_000)).cast("long")
+    good = good_reads(snapshots).select("snapshot_id", "read_at", "entries",
+                                        day.alias("_day"))
+    order = F.struct("read_at", "snapshot_id")
+    w = Window.partitionBy("_day").orderBy("read_at", "snapshot_id")
+    within = good.select("*", F.lead("read_at").over(w).alias("_next_in"),
+                         F.lag("entries").over(w).alias("_prev_in"))
+    days = good.groupBy("_day").agg(F.min_by("read_at", order).alias("_first_at"),
+                                    F.max_by("entries", order).alias("_last_entries"))
+    wd = Window.orderBy("_day")
+    edges = days.select("_day", F.lead("_first_at").over(wd).alias("_next_day_at"),
+                        F.lag("_last_entries").over(wd).alias("_prev_day_entries"))
+    joined = within.join(F.broadcast(edges), "_day")
+    prev = F.coalesce("_prev_in", "_prev_day_entries")
+    changed = prev.isNull() | (prev != F.col("entries"))
+    spans = joined.select(
+        "snapshot_id", F.col("read_at").alias("valid_from"),
+        F.coalesce("_next_in", "_next_day_at").alias("valid_to"),
+        F.size("entries").alias("n_entries"), "read_at",
+        F.when(changed, F.col("snapshot_id")).alias("_changed_at"))
+    scanned = running(spans, [], ["read_at", "snapshot_id"], time_bucket("read_at", 86_400),
+                      {"content_id": ("max", "_changed_at")})
+    return scanned.select("snapshot_id", "valid_from", "valid_to", "n_entries", "content_id")
 
 
 def _bucket(ts: Column, seconds: int) -> Column:
