@@ -7,10 +7,12 @@ buckets of the bands are compared in three passes, each over fewer documents:
 1. every document with the first one of its block of the bucket: most copies link here;
 2. documents of a bucket that are not yet linked, each with its likeliest partner in every
    other component;
-3. all remaining pairs of different components.
+3. all remaining pairs of different components, where short hashes of the full shingle sets
+   come along, so that only pairs that truly link leave the comparison.
 
 No pass returns pairs inside a component, so a group of thousands of copies costs a link
-for each, not for each pair, while no link between components is left out.
+for each, not for each pair, while no link between components is left out. A pair that shares
+several buckets is compared in the first.
 """
 
 from __future__ import annotations
@@ -90,12 +92,22 @@ def _signed(words: int):
     return sign
 
 
-def _compare(percent: int, best_only: bool, star: bool):
+STAR, BEST, ALL = "star", "best", "all"
+
+
+def _may_link(x: bytes, y: bytes, percent: int) -> bool:
+    """Whether two sets of 32-bit hashes are ``percent`` alike, give or take a collision."""
+    x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
+    shared = len(np.intersect1d(x, y, assume_unique=True)) + 1
+    return 100 * shared >= percent * (len(x) + len(y) - shared)
+
+
+def _compare(percent: int, way: str):
     """Pairs of different components (``own``) of a piece that may be ``percent`` alike."""
     floors = [least_matches(n, percent) for n in BATCHES]
 
-    def pairs(ids, own, block, sign) -> np.ndarray:
-        if star:
+    def pairs(ids, own, block, band, sign, sets) -> np.ndarray:
+        if way == STAR:
             a = np.flatnonzero(own != own[np.argmin(ids)])
             b, equal, done = np.full(len(a), np.argmin(ids)), np.zeros(len(a), np.int64), 0
         else:
@@ -110,18 +122,27 @@ def _compare(percent: int, best_only: bool, star: bool):
             if n > done:
                 equal = equal + (sign[a, done:n] == sign[b, done:n]).sum(axis=1)
                 a, b, equal, done = a[equal >= floor], b[equal >= floor], equal[equal >= floor], n
-        if best_only and len(a):  # each document with its likeliest partner in each component
+        if way != STAR and len(a):
+            first = np.concatenate([
+                (sign[x] == sign[y]).reshape(-1, BANDS, BAND_SIZE).all(axis=2).argmax(axis=1) == band[0]
+                for x, y in zip(np.array_split(a, len(a) // 4096 + 1), np.array_split(b, len(a) // 4096 + 1))])
+            a, b, equal = a[first], b[first], equal[first]
+        if way == BEST and len(a):  # each document with its likeliest partner in each component
             a, b, equal = np.r_[a, b], np.r_[b, a], np.r_[equal, equal]
             order = np.lexsort((-equal, own[b], ids[a]))
             a, b = a[order], b[order]
             first = np.r_[True, (ids[a][1:] != ids[a][:-1]) | (own[b][1:] != own[b][:-1])]
             a, b = a[first], b[first]
+        if way == ALL and len(a):
+            near = np.array([_may_link(sets[i], sets[j], percent) for i, j in zip(a, b)])
+            a, b = a[near], b[near]
         return np.stack([np.maximum(ids[a], ids[b]), np.minimum(ids[a], ids[b])])
 
     def compare(batch: pa.RecordBatch, cuts: np.ndarray) -> pa.RecordBatch | None:
-        ids, own, block = (batch[c].to_numpy() for c in ("doc_id", "own", "block"))
+        ids, own, block, band = (batch[c].to_numpy() for c in ("doc_id", "own", "block", "band"))
         sign = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint32).reshape(-1, SIGNATURE)
-        found = [pairs(*(x[i:j] for x in (ids, own, block, sign)))
+        sets = batch["short"].to_pylist()
+        found = [pairs(*(x[i:j] for x in (ids, own, block, band, sign, sets)))
                  for i, j in zip(cuts, cuts[1:]) if j - i > 1]
         if not found:
             return None
@@ -158,10 +179,12 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     """
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(shingle_hashes(word_hashes((t.as_py() or "").encode()), words)).tobytes()
+            found = [np.unique(shingle_hashes(word_hashes((t.as_py() or "").encode()), words))
                      for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary())],
-                                             ["doc_id", "shingles"])
+            short = [np.unique((x >> np.uint64(32)).astype(np.uint32)).tobytes() for x in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([x.tobytes() for x in found], pa.binary()),
+                 pa.array(short, pa.binary())], ["doc_id", "shingles", "short"])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))
     signed = materialize(texts.mapInArrow(_signed(words), SIGNED), "signatures")
@@ -173,27 +196,32 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         "doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
 
     banded = present.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id",
-                          "left_semi").select("doc_id", F.explode("bands").alias("bucket"))
+                          "left_semi").select("doc_id", F.posexplode("bands").alias("band", "bucket"))
     banded = materialize(banded.distinct(), "bands")
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(banded.join(shared, "bucket"), "members")
     nodes = members.select("doc_id").distinct()
     sets = materialize(texts.join(nodes, "doc_id", "left_semi").mapInArrow(
-        shingles, "doc_id long, shingles binary"), "shingles")
+        shingles, "doc_id long, shingles binary, short binary"), "shingles")
     signs = present.select("doc_id", "signature").join(nodes, "doc_id", "left_semi")
     signs = materialize(signs.dropDuplicates(["doc_id"]), "member-signatures")
 
     own = members.withColumn("own", F.col("doc_id"))
     links = copies
-    for best_only, star in ((False, True), (True, False), (False, False)):
+    for way in (STAR, BEST, ALL):
+        rows = own.join(signs, "doc_id")
+        if way == ALL:
+            rows = rows.join(sets.select("doc_id", "short").dropDuplicates(["doc_id"]), "doc_id")
+        else:
+            rows = rows.withColumn("short", F.lit(None).cast("binary"))
         pairs = compare_in_blocks(
-            own.join(signs, "doc_id"), "doc_id", ["own", "signature"],
-            _compare(percent, best_only, star), "a long, b long", across=not star).distinct()
+            rows, "doc_id", ["own", "band", "signature", "short"], _compare(percent, way),
+            "a long, b long", across=way != STAR).distinct()
         links = materialize(links.unionByName(_confirmed(pairs, sets, percent)), "links")
         groups = connected_components(links)
-        if best_only or star:
+        if way != ALL:
             own = members.join(groups, members["doc_id"] == groups["node"], "left").select(
-                "bucket", "doc_id", F.coalesce("component", "doc_id").alias("own"), "size")
+                "bucket", "band", "doc_id", F.coalesce("component", "doc_id").alias("own"), "size")
             mixed = own.groupBy("bucket").agg(F.min("own").alias("x"), F.max("own").alias("y")).where(
                 "x <> y").select("bucket")
             own = materialize(own.join(mixed, "bucket", "left_semi"), "members")
