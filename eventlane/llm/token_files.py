@@ -25,21 +25,34 @@ BLOCK_IDS = 1 << 17
 BLOCKS = "shard int, block int, bits int, n_ids long, doc_ids array<long>, ends array<long>, packed binary"
 
 
+def _overlaps(bits: int) -> list[tuple[int, int, int]]:
+    """Eight ids fill ``bits`` bytes: (byte, id, shift) wherever the two overlap; the id is
+    shifted right by ``shift`` to meet the byte."""
+    return [(byte, i, 8 * byte - i * bits) for byte in range(bits) for i in range(8)
+            if i * bits < 8 * byte + 8 and 8 * byte < (i + 1) * bits]
+
+
 def pack_bits(ids: np.ndarray, bits: int) -> bytes:
-    """Unsigned ids in ``bits`` bits each, lowest bit first, without gaps."""
-    planes = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
-    return np.packbits(planes[:, :bits], bitorder="little").tobytes()
+    """Unsigned ids in ``bits`` bits each, lowest bit first, in whole groups of eight."""
+    groups = np.zeros((-(-len(ids) // 8), 8), np.uint32)
+    groups.reshape(-1)[: len(ids)] = ids
+    packed = np.zeros((len(groups), bits), np.uint8)
+    for byte, i, shift in _overlaps(bits):
+        value = groups[:, i] >> np.uint32(shift) if shift >= 0 else groups[:, i] << np.uint32(-shift)
+        packed[:, byte] |= value.astype(np.uint8)
+    return packed.tobytes()
 
 
 def unpack_bits(packed: bytes, bits: int, start: int, end: int) -> np.ndarray:
-    """Ids ``start`` to ``end`` (exclusive); only the bytes that hold them are read."""
-    first = start * bits // 8
-    data = np.frombuffer(packed, np.uint8)[first : -(-end * bits // 8)]
-    skip = start * bits - first * 8
-    planes = np.unpackbits(data, bitorder="little")[skip : skip + (end - start) * bits]
-    wide = np.zeros((end - start, 32), np.uint8)
-    wide[:, :bits] = planes.reshape(-1, bits)
-    return np.packbits(wide, axis=1, bitorder="little").view("<u4").ravel()
+    """Ids ``start`` to ``end`` (exclusive); only the groups that hold them are read."""
+    first = start // 8
+    data = np.frombuffer(packed, np.uint8)[first * bits : -(-end // 8) * bits].reshape(-1, bits)
+    groups = np.zeros((len(data), 8), np.uint32)
+    for byte, i, shift in _overlaps(bits):
+        value = data[:, byte].astype(np.uint32)
+        groups[:, i] |= value << np.uint32(shift) if shift >= 0 else value >> np.uint32(-shift)
+    groups &= np.uint32(2**bits - 1)
+    return groups.reshape(-1)[start - 8 * first : end - 8 * first]
 
 
 def write_token_blocks(documents: DataFrame, path: str, vocabulary: str,
@@ -91,10 +104,11 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.array([0, *block["ends"]])
                 ids = unpack_bits(block["packed"], block["bits"], 0, int(ends[-1])).tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(block["doc_ids"], pa.int64()), pa.array(ends[:-1] + block["before"]),
-                     pa.array(np.diff(ends)),
+                    [pa.array(np.full(len(ends) - 1, block["shard"], np.int32)),
+                     pa.array(np.full(len(ends) - 1, block["block"], np.int32)),
+                     pa.array(block["doc_ids"], pa.int64()), pa.array(ends[:-1]), pa.array(np.diff(ends)),
                      pa.array([crc32(ids[4 * i : 4 * j]) for i, j in zip(ends, ends[1:])], pa.int64())],
-                    ["doc_id", "start", "n_tokens", "ids_crc32"])
+                    ["shard", "block", "doc_id", "inside", "n_tokens", "ids_crc32"])
 
     blocks = spark.read.schema(BLOCKS).parquet(path)
     # ids before each file, then before each block of it: a row for each file in one task
@@ -104,8 +118,11 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
         Window.partitionBy("shard").orderBy("block")) - F.col("n_ids")).alias("inside"))
     places = inside.join(files, "shard").select(
         "shard", "block", (F.col("inside") + F.col("earlier")).alias("before"))
-    return blocks.join(places, ["shard", "block"]).mapInArrow(
-        unpack, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # the blocks are read where they lie; only the documents' rows meet the places
+    documents = blocks.mapInArrow(
+        unpack, "shard int, block int, doc_id long, inside long, n_tokens long, ids_crc32 long")
+    return documents.join(places, ["shard", "block"]).select(
+        "doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def token_files(spark: SparkSession, tables: str) -> DataFrame:
