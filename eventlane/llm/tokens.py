@@ -14,8 +14,8 @@ from functools import lru_cache
 
 END_ID = 0
 VOCABULARY = "byte_bpe_50k.json"
-# Pieces whose ids a worker keeps; beyond it the dictionary starts anew (about 60 MB).
-KEPT_PIECES = 250_000
+# Pieces whose ids a worker keeps; beyond it the dictionary starts anew (about 160 MB).
+KEPT_PIECES = 700_000
 # A space inside or at the end of a run of white space: there the cut would change ids.
 # Byte-level vocabularies write a byte as a printable character: these bytes stand for
 # themselves, the others follow from U+0100 on.
@@ -58,7 +58,9 @@ class Encoder:
         split pattern, so they go straight to its merge rules."""
         mark = self.marks.get(piece[-1:], b"")
         word = piece[:-1] if mark else piece
-        if not word.isalpha() or max(word) > LAST_PLAIN_LETTER:
+        if mark and (ids := self.known.get(word)) and word.isalpha():
+            return ids + mark
+        if not word.isalpha() or not word.isascii() and max(word) > LAST_PLAIN_LETTER:
             return self._encode([" " + piece])[0]
         unit = SPACE + (word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES))
         return array("I", [t.id for t in self.tokenizer.model.tokenize(unit)]).tobytes() + mark
