@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON insignificant white space before the opening brace of an object.
-_OBJECT_START = r"^[ \t\r\n]*\{"
+# An object between JSON's insignificant white space, and a JSON number.
+_OBJECT = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
+_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -20,13 +21,19 @@ def _c(col: Column | str) -> Column:
 
 
 def parse_variant(payload: Column | str) -> Column:
-    """Variant of a JSON text; null when the text is null or not valid JSON."""
-    return F.try_parse_json(_c(payload))
+    """Variant of a JSON text; null when the text is null or not valid JSON.
+
+    The parser stops after the first value. As the only element of an array, a text with
+    anything behind its value is no longer valid, or makes a second element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), _c(payload), F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(),
+                  F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def is_json_object(payload: Column | str, parsed: Column) -> Column:
     """True when ``payload`` parsed and is a JSON object (not an array or scalar)."""
-    return parsed.isNotNull() & F.regexp_like(_c(payload), F.lit(_OBJECT_START))
+    return parsed.isNotNull() & F.regexp_like(_c(payload), F.lit(_OBJECT))
 
 
 def text_field(parsed: Column, name: str) -> Column:
@@ -42,16 +49,16 @@ def array_field(parsed: Column, name: str) -> Column:
 def number_field(parsed: Column, name: str) -> Column:
     """A field as double: a JSON number, or the number inside a quoted string, else null.
 
-    Booleans are not numbers even though the variant cast would map them to 0/1.
+    Booleans, and names such as ``NaN`` or ``1.5d``, are not numbers even though casts take them.
     """
     as_text = F.try_variant_get(parsed, f"$.{name}", "string")
     as_double = F.try_variant_get(parsed, f"$.{name}", "double")
-    return F.when(as_text.isin("true", "false"), F.lit(None).cast("double")).otherwise(as_double)
+    return F.when(F.regexp_like(F.trim(as_text), F.lit(_NUMBER)), as_double)
 
 
 def int32_field_ok(text: Column) -> Column:
     """Absent/null, or an integer (JSON number or quoted) that fits in 32 bits."""
-    return text.isNull() | (F.regexp_like(text, F.lit(r"^-?[0-9]+$"))
+    return text.isNull() | (F.regexp_like(text, F.lit(r"^-?[0-9]+\z"))
                             & text.try_cast("int").isNotNull())
 
 

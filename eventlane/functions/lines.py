@@ -23,7 +23,7 @@ def timed_line_columns(line: Column | str = "line", fields: Column | None = None
     fields = comma_fields(c) if fields is None else fields
     second = F.trim(F.get(fields, 1))
     millis = second.try_cast("long")
-    ok = F.coalesce((F.size(fields) >= 2) & F.regexp_like(second, F.lit(r"^-?[0-9]+$"))
+    ok = F.coalesce((F.size(fields) >= 2) & F.regexp_like(second, F.lit(r"^-?[0-9]+\z"))
                     & millis.isNotNull(), F.lit(False))
     return {
         "key": F.when(ok, F.get(fields, 0)),

@@ -7,12 +7,14 @@ one row at a time.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def map_values(col: Column | str, fn: Callable, return_type: str) -> Column:
@@ -45,29 +47,30 @@ def reduce_by(df: DataFrame, key: str, value: str, fn: Callable, value_type: str
               out: str = "value") -> DataFrame:
     """Grouped reduce with a caller's associative binary function.
 
-    Each partition first reduces its own rows per key (map-side combine); the
-    partials, at most one per key and partition, are then merged per key. A hot
-    key therefore reaches the final step as one value per partition. Null values
+    Each Arrow batch first reduces its own rows per key (map-side combine); the
+    partials, at most one per key and batch, are then merged per key. Values stay
+    Python objects, so 64-bit integers next to nulls keep all digits. Null values
     are skipped; a key whose values are all null reduces to null.
     """
     schema = f"{key} {df.schema[key].dataType.simpleString()}, {out} {value_type}"
+    kinds = to_arrow_schema(StructType.fromDDL(schema))
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def reduced(keys: list, values: list) -> dict:
         acc: dict = {}
-        seen: set = set()
-        for pdf in batches:
-            for k, v in zip(pdf[key], pdf[value]):
-                kk = None if pd.isna(k) else k
-                seen.add(kk)
-                if v is None or (isinstance(v, float) and pd.isna(v)):
-                    continue
-                acc[kk] = fn(acc[kk], v) if kk in acc else v
-        yield pd.DataFrame({key: list(seen), out: [acc.get(k) for k in seen]})
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        vals = [v for v in pdf[out] if v is not None and not (isinstance(v, float) and pd.isna(v))]
-        total = functools.reduce(fn, vals) if vals else None
-        return pd.DataFrame({key: [pdf[key].iloc[0]], out: [total]})
-
-    partials = df.select(key, value).mapInPandas(partial, schema)
-    return partials.groupBy(key).applyInPandas(merge, schema)
+        for k, v in zip(keys, values):
+            known = acc.get(k)
+            acc[k] = known if v is None else v if known is None else fn(known, v)
+        return acc
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            acc = reduced(batch[key].to_pylist(), batch[value].to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(c), t) for c, t in zip((acc, acc.values()), kinds.types)], kinds.names)
+
+    def merge(rows: pa.Table) -> pa.Table:
+        acc = reduced(rows[key].to_pylist(), rows[out].to_pylist())
+        return pa.table([pa.array(list(c), t) for c, t in zip((acc, acc.values()), kinds.types)], kinds.names)
+
+    partials = df.select(key, value).mapInArrow(partial, schema)
+    return partials.groupBy(key).applyInArrow(merge, schema)

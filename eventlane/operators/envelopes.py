@@ -18,7 +18,7 @@ RECORD_KEY = ["kafka_partition", "kafka_offset"]
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (kafka_partition, kafka_offset); redelivered copies are identical."""
-    return records.dropDuplicates(RECORD_KEY)
+    return records.repartition(*RECORD_KEY).dropDuplicates(RECORD_KEY)
 
 
 def decode_envelopes(records: DataFrame) -> DataFrame:
@@ -44,13 +44,14 @@ def enrich(decoded: DataFrame, snapshots: DataFrame | None, time_col: str = "bro
 def flatten(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per element of usable records, elem_index from 0.
 
-    ``data`` is null for unusable records, so they explode to nothing; no filter
-    is needed (a filter would be pushed below the decode and parse twice).
+    ``data`` is null for unusable records. An inner explode would filter them first, below
+    the decode, and so parse each payload again; the outer one drops them afterwards.
 
     Columns named in ``keep`` (such as the arrival time) are carried along.
     """
     exploded = enriched.select(*RECORD_KEY, "dt", "area", *keep,
-                             F.posexplode("data").alias("elem_index", "element"))
+                             F.posexplode_outer("data").alias("elem_index", "element")).where(
+        F.col("elem_index").isNotNull())
     fields = element_columns(F.col("element"))
     return exploded.select(*RECORD_KEY, F.col("elem_index").cast("int"),
                            fields["type"].alias("type"), fields["score"].alias("score"),
@@ -64,7 +65,8 @@ def flatten_passthrough(enriched: DataFrame) -> DataFrame:
     element's own; when they are null they are left out of the object.
     """
     exploded = enriched.select(*RECORD_KEY, "dt", "area",
-                             F.posexplode("data").alias("elem_index", "element"))
+                             F.posexplode_outer("data").alias("elem_index", "element")).where(
+        F.col("elem_index").isNotNull())
     fields = F.coalesce(F.try_variant_get("element", "$", "map<string,variant>"),
                         F.create_map().cast("map<string,variant>"))
     kept = F.map_filter(fields, lambda k, v: ~k.isin("dt", "area"))

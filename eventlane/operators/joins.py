@@ -20,24 +20,3 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
     rows = small.count() if rows is None else rows
     side = F.broadcast(small) if rows <= row_limit else small
     return big.join(side, on, how)
-
-
-def join_small_on_keys(big: DataFrame, small: DataFrame, keys: list[str], how: str = "left",
-                       row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``join_small`` on key columns compared null-safely, keeping the keys once."""
-    renamed = small
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
-    cond = [big[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    return join_small(big, renamed, cond, how, row_limit).drop(*[f"_r_{k}" for k in keys])
-
-
-def join_keys_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
-                        ) -> DataFrame:
-    """Join on ``keys`` treating null keys as equal (a null key is a group of its own),
-    keeping the key columns once (from the left)."""
-    renamed = right
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])

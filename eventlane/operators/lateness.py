@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlane.functions.timefmt import millis_to_ts
 from eventlane.operators.ordered import running, sequence_bucket
 from eventlane.operators.windows import epoch_window
 
@@ -44,7 +45,7 @@ def window_stats(flagged: DataFrame, key_col: str, ms_col: str) -> DataFrame:
         F.count("*").alias("n"), F.min(ms_col).alias("_first"), F.max(ms_col).alias("_last"),
         F.max("window_end_ms").alias("_end"))
     return agg.select(
-        F.col(key_col).alias("key"), F.timestamp_millis("window_start_ms").alias("window_start"),
-        F.timestamp_millis("_end").alias("window_end"), "n",
-        F.timestamp_millis("_first").alias("first_time"),
-        F.timestamp_millis("_last").alias("last_time"))
+        F.col(key_col).alias("key"), millis_to_ts("window_start_ms").alias("window_start"),
+        millis_to_ts("_end").alias("window_end"), "n",
+        millis_to_ts("_first").alias("first_time"),
+        millis_to_ts("_last").alias("last_time"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlane.functions.timefmt import millis_to_ts
 BUCKET_MS = 300_000
 
 
@@ -57,8 +58,8 @@ def sessions(df: DataFrame, keys: list[str], time_col: str, gap_ms: int,
     out = mapped.groupBy("_key", "_ss").agg(F.max("_last").alias("_end"),
                                             F.sum("_n").alias("rows"))
     return out.select(*[F.col("_key")[k].alias(k) for k in keys],
-                      F.timestamp_millis("_ss").alias("session_start"),
-                      F.timestamp_millis(F.col("_end") + gap_ms).alias("session_end"), "rows")
+                      millis_to_ts("_ss").alias("session_start"),
+                      millis_to_ts(F.col("_end") + gap_ms).alias("session_end"), "rows")
 
 
 def session_members(df: DataFrame, keys: list[str], time_col: str, gap_ms: int,
@@ -70,5 +71,5 @@ def session_members(df: DataFrame, keys: list[str], time_col: str, gap_ms: int,
     ends = mapped.groupBy("_key", "_ss").agg(F.max("_last").alias("_end"))
     spans = mapped.join(ends, ["_key", "_ss"]).select("_key", "_sb", "_ls", "_ss", "_end")
     out = local.join(spans, ["_key", "_sb", "_ls"])
-    return out.select(*df.columns, F.timestamp_millis("_ss").alias("session_start"),
-                      F.timestamp_millis(F.col("_end") + gap_ms).alias("session_end"))
+    return out.select(*df.columns, millis_to_ts("_ss").alias("session_start"),
+                      millis_to_ts(F.col("_end") + gap_ms).alias("session_end"))

@@ -23,7 +23,9 @@ def count_window_members(df: DataFrame, keys: list[str], order: list[Column | st
     k = F.col("row_no")
     first = F.ceil(k / F.lit(slide)).cast("long")
     last = F.floor((k + F.lit(size - 1)) / F.lit(slide)).cast("long")
-    fires = F.filter(F.sequence(first, last), lambda f: f * slide <= F.col("_key_rows"))
+    # with size < slide some rows are in no firing; a sequence would then run backwards
+    fires = F.when(first <= last, F.filter(F.sequence(first, last),
+                                           lambda f: f * slide <= F.col("_key_rows")))
     return (numbered.withColumn("fire_no", F.explode(fires)).drop("_key_rows"))
 
 

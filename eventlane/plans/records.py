@@ -44,7 +44,7 @@ def text_sink_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     totals = reduce_pairs(spark, base).where(F.col("word").isNotNull() & F.col("total").isNotNull())
     path = scratch_path(spark, "reduced-pairs-text")
     write_text(totals, path, ["word", "total"], sep="")
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
 # Expected-result SQL (DuckDB dialect) used by the test suite.

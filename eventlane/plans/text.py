@@ -47,7 +47,7 @@ def word_count_batch(spark: SparkSession, base: str, sep: str = "\t") -> DataFra
     """
     counts = word_counts(spark, base)
     path = scratch_path(spark, "word-count")
-    write_text(counts, path, ["word", "count"], sep, single_file=True)
+    write_text(counts, path, ["word", "count"], sep)
     if not sep:
         return counts
     written = spark.read.option("lineSep", "\n").text(path)
@@ -62,8 +62,7 @@ def word_count_job(spark: SparkSession, lines_path: str, output_path: str, sep:
     """The whole batch job: read text files, count space-split words, write ``word<sep>count``
     lines as one text output."""
     lines = spark.read.text(lines_path).withColumnRenamed("value", "line")
-    write_text(count_words(lines, space_tokens), output_path, ["word", "count"], sep,
-               single_file=True)
+    write_text(count_words(lines, space_tokens), output_path, ["word", "count"], sep)
 
 
 def word_count_whitespace(spark: SparkSession, base: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlane.functions.lines import timed_line_columns
 from eventlane.functions.text import comma_fields
-from eventlane.functions.timefmt import format_instant
+from eventlane.functions.timefmt import format_instant, millis_to_ts
 from eventlane.operators import lateness, quantiles, routing, sessions
 from eventlane.operators.ordered import running, sequence_bucket
 from eventlane.operators.windows import count_window_members
@@ -89,8 +89,8 @@ def late_rows(spark: SparkSession, base: str) -> DataFrame:
     """Rows the 3 s / 10 s window job drops, with the watermark that made them late."""
     f = _flagged(spark, base, SUMMARY_WINDOW_MS, SUMMARY_DELAY_MS).where(F.col("late"))
     return f.select("arrival_seq", "key", "event_time",
-                    F.timestamp_millis("window_end_ms").alias("window_end"),
-                    F.timestamp_millis("watermark_ms").alias("watermark"))
+                    millis_to_ts("window_end_ms").alias("window_end"),
+                    millis_to_ts("watermark_ms").alias("watermark"))
 
 
 def late_row_stats(spark: SparkSession, base: str) -> DataFrame:

@@ -16,13 +16,7 @@ def delimited(df: DataFrame, columns: list[str], sep: str = "\t") -> Column:
 
 
 def write_text(df: DataFrame, path: str, columns: list[str], sep: str = "\t",
-               single_file: bool = False, mode: str = "errorifexists") -> None:
-    """Write rows as delimited text lines to the folder ``path``.
-
-    ``single_file`` funnels the output through one task; leave it off for large
-    outputs, where each task writes its own part file.
-    """
+               mode: str = "errorifexists") -> None:
+    """Write rows as delimited text lines to the folder ``path``, a part file for each task."""
     out = df.select(delimited(df, columns, sep).alias("value"))
-    if single_file:
-        out = out.coalesce(1)
     out.write.mode(mode).text(path)

@@ -47,7 +47,11 @@ class _Poll(InputPartition):
 
 
 class HashSnapshotReader(DataSourceStreamReader):
-    """Offsets count polls; a new poll becomes available every ``interval`` seconds."""
+    """Offsets number the intervals of ``interval`` seconds since 1970; each due one is a poll.
+
+    The number is the snapshot's id, so ids go on rising after a restart. Intervals that
+    passed while nothing was read make one poll: the hash has one content to read.
+    """
 
     def __init__(self, options: dict):
         self.options = options
@@ -55,13 +59,13 @@ class HashSnapshotReader(DataSourceStreamReader):
         self.started = time.time()
 
     def initialOffset(self) -> dict:
-        return {"poll": 0}
+        return {"poll": int(self.started // self.interval) - 1}
 
     def latestOffset(self) -> dict:
-        return {"poll": int((time.time() - self.started) // self.interval) + 1}
+        return {"poll": int(time.time() // self.interval)}
 
     def partitions(self, start: dict, end: dict):
-        return [_Poll(i) for i in range(start["poll"], end["poll"])]
+        return [_Poll(end["poll"])] if end["poll"] > start["poll"] else []
 
     def read(self, partition: _Poll):
         snapshot = read_hash(self.options)

@@ -3,21 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _line():
+    return F.regexp_replace("value", "\r\\z", "").alias("line")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line (column ``line``) of the text files under ``path``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """One row per line (column ``line``) of the text files under ``path``.
+
+    Lines end at ``\\n`` or ``\\r\\n``; a carriage return inside a line is part of it.
+    """
+    return spark.read.option("lineSep", "\n").text(path).select(_line())
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_trigger: int | None = None
                  ) -> DataFrame:
     """Text files under ``path`` as a stream of lines; run it with ``availableNow`` to
     read every file once and stop."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.load(path).withColumnRenamed("value", "line")
+    return reader.load(path).select(_line())
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

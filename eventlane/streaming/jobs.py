@@ -96,14 +96,23 @@ def kafka_roundtrip_word_count(spark: SparkSession, base: str) -> DataFrame:
     return latest_per_key(read_batches(spark, f"{work}/out", None), ["word"])
 
 
+def first_deliveries(records: DataFrame, keys: list[str], window: str = "1 hour") -> DataFrame:
+    """Stream records without those that repeat ``keys`` within ``window``.
+
+    The window runs on the time of reading, not on a time in the records: a record of a
+    partition that lags by hours, or of a transaction days ago, is late but never dropped.
+    """
+    return (records.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", window)
+            .dropDuplicatesWithinWatermark(keys).drop("_read_at"))
+
+
 def stream_dedupe_envelopes(spark: SparkSession, base: str, delay: str = "1 hour") -> DataFrame:
-    """Each (partition, offset) passes once; seen ids expire after ``delay`` of event time."""
+    """Each (partition, offset) passes once; seen ids expire ``delay`` after their reading."""
     work = work_folder(spark, "dedupe-envelopes")
     recs = read_table(spark, base, "envelope_msgs",
                       ["kafka_partition", "kafka_offset", "broker_ts", "msg_key", "payload"])
     replay = Replay(recs, f"{work}/input", F.unix_micros("broker_ts"), SLICES)
-    deduped = (replay.stream(spark).withWatermark("broker_ts", delay)
-               .dropDuplicatesWithinWatermark(env.RECORD_KEY))
+    deduped = first_deliveries(replay.stream(spark), env.RECORD_KEY, delay)
     replay.run(spark, _append_writer(deduped, f"{work}/out"), f"{work}/checkpoint")
     return read_batches(spark, f"{work}/out", None).drop("batch_id")
 
@@ -111,14 +120,13 @@ def stream_dedupe_envelopes(spark: SparkSession, base: str, delay: str = "1 hour
 def stream_account_totals(spark: SparkSession, base: str, delay: str = "1 day") -> DataFrame:
     """Per account: distinct transactions and the sum of their amounts, as a stream.
 
-    Repeat deliveries are dropped with state on (txn_id, txn_ts) that expires
-    ``delay`` behind the latest transaction time.
+    Repeat deliveries are dropped with state on txn_id that expires ``delay`` after its
+    reading, however old the transaction is.
     """
     work = work_folder(spark, "account-totals")
     txns = read_table(spark, base, "account_txns", ["txn_id", "account_id", "txn_ts", "amount"])
     replay = Replay(txns, f"{work}/input", F.col("txn_id"), SLICES)
-    totals = (replay.stream(spark).withWatermark("txn_ts", delay)
-              .dropDuplicates(["txn_id", "txn_ts"])
+    totals = (first_deliveries(replay.stream(spark), ["txn_id"], delay)
               .groupBy("account_id").agg(F.count("*").alias("txns"), F.sum("amount").alias("total")))
     replay.run(spark, _update_writer(totals, f"{work}/out"), f"{work}/checkpoint")
     return latest_per_key(read_batches(spark, f"{work}/out", None), ["account_id"])
@@ -292,9 +300,8 @@ def kafka_envelopes(kafka: DataFrame) -> DataFrame:
 
 def deduplicated_records(records: DataFrame, redelivery_window: str = "1 hour") -> DataFrame:
     """Stream records with redelivered (partition, offset) copies dropped; seen ids are
-    kept in checkpointed state for ``redelivery_window`` of arrival time."""
-    return (records.withWatermark("broker_ts", redelivery_window)
-            .dropDuplicatesWithinWatermark(env.RECORD_KEY))
+    kept in checkpointed state for ``redelivery_window`` after their reading."""
+    return first_deliveries(records, env.RECORD_KEY, redelivery_window)
 
 
 def start_clean_enrich(records: DataFrame, load_snapshots, out: str, quarantine: str,
@@ -407,8 +414,7 @@ def student_db_load(spark: SparkSession, base: str, jdbc_url: str | None = None,
     recs = read_table(spark, base, "student_msgs",
                       ["kafka_partition", "kafka_offset", "broker_ts", "payload"])
     replay = Replay(recs, f"{work}/input", F.unix_micros("broker_ts"), SLICES)
-    records = (replay.stream(spark).withWatermark("broker_ts", "1 day")
-               .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
+    records = first_deliveries(replay.stream(spark), ["kafka_partition", "kafka_offset"], "1 day")
     table_writer = (replay_safe_jdbc_writer(jdbc_url, table) if jdbc_url
                     else batch_folder_writer(f"{work}/table"))
     loader = student_loader(table_writer, f"{work}/quarantine")
@@ -454,8 +460,7 @@ def stream_fraud_alerts(spark: SparkSession, base: str) -> DataFrame:
                                                          RULE_WINDOW_SECONDS),
                                    ["txn_ts", "txn_id"], ALERT_SCHEMA,
                                    "txn_id long, ts double, amount double")
-    alerts = (replay.stream(spark).withWatermark("txn_ts", "1 day")
-              .dropDuplicates(["txn_id", "txn_ts"])
+    alerts = (first_deliveries(replay.stream(spark), ["txn_id"], "1 day")
               .groupBy("account_id").applyInPandasWithState(
                   fn, ALERT_SCHEMA, "txn_id long, ts double, amount double", "append",
                   "NoTimeout"))

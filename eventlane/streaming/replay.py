@@ -31,7 +31,7 @@ class Replay:
         self.schema = df.schema
         cuts = self.df.approxQuantile("_order", [i / slices for i in range(1, slices)], 0.001)
         self.bounds = [None, *cuts, None]
-        self.slices = slices
+        self.slices = len(self.bounds) - 1  # an empty table is one empty slice
         self.glob = f"{folder}/slice-*"
 
     def stage(self, first: int = 0, last: int | None = None) -> None:
