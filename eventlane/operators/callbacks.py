@@ -74,3 +74,55 @@ def reduce_by(df: DataFrame, key: str, value: str, fn: Callable, value_type: str
 
     partials = df.select(key, value).mapInArrow(partial, schema)
     return partials.groupBy(key).applyInArrow(merge, schema)
+
+
+# Keys that a task merges entries of before it hands them on.
+OPEN_KEYS = 100_000
+
+
+def merge_entries(df: DataFrame, split: Callable[[dict], list[tuple]], rewrite: Callable[[tuple], tuple],
+                  reject: Callable[[tuple], bool], merge: Callable[[tuple, tuple], tuple],
+                  schema: str) -> DataFrame:
+    """One entry per key, from four functions of the caller.
+
+    ``split`` turns a row (a dict) into entries, tuples of ``schema`` that begin with their key;
+    ``rewrite`` changes an entry, ``reject`` drops it, and ``merge`` makes one of two entries
+    with the same key. It must be associative and commutative. Values stay Python objects.
+    Tasks merge before the shuffle, for at most ``OPEN_KEYS`` keys at a time, and after it
+    along sorted keys, so neither a frequent key nor many keys fill a task's memory.
+    """
+    kinds = to_arrow_schema(StructType.fromDDL(schema))
+
+    def rows(entries) -> pa.RecordBatch:
+        columns = list(zip(*entries)) or [[]] * len(kinds)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.types)], kinds.names)
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_entries: dict = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                for entry in map(rewrite, split(row)):
+                    if not reject(entry):
+                        known = open_entries.get(entry[0])
+                        open_entries[entry[0]] = entry if known is None else merge(known, entry)
+            if len(open_entries) > OPEN_KEYS:
+                yield rows(open_entries.values())
+                open_entries = {}
+        yield rows(open_entries.values())
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            done = []
+            for entry in zip(*(c.to_pylist() for c in batch.columns)):
+                if last is not None and last[0] == entry[0]:
+                    last = merge(last, entry)
+                else:
+                    done += [last] if last is not None else []
+                    last = entry
+            yield rows(done)
+        yield rows([last] if last is not None else [])
+
+    key = kinds.names[0]
+    return (df.mapInArrow(partial, schema).repartition(key).sortWithinPartitions(key)
+            .mapInArrow(whole, schema))

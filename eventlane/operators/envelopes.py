@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlane.functions.json import element_columns, envelope_columns, parse_variant
-from eventlane.operators.lookup import lookup_as_of
+from eventlane.operators.lookup import Lookup, lookup_as_of
 
 RECORD_KEY = ["kafka_partition", "kafka_offset"]
 
@@ -28,7 +28,7 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
     return parsed.select(*records.columns, *[c.alias(n) for n, c in cols.items()])
 
 
-def enrich(decoded: DataFrame, snapshots: DataFrame | None, time_col: str = "broker_ts"
+def enrich(decoded: DataFrame, snapshots: DataFrame | Lookup | None, time_col: str = "broker_ts"
            ) -> DataFrame:
     """Add snapshot_id and area from the lookup version in force at ``time_col``.
 

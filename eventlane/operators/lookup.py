@@ -9,7 +9,10 @@ version had it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from eventlane.functions.text import comma_fields
@@ -137,18 +140,40 @@ def lookup_area(facts: DataFrame, mapping: DataFrame, code_col: str = "country_c
     return join_small(facts, m, cond, "left").drop("_cid", "_code")
 
 
-def lookup_as_of(facts: DataFrame, snapshots: DataFrame, time_col: str,
-                 code_col: str = "country_code") -> DataFrame:
-    """Add ``snapshot_id`` and ``area`` from the lookup version in force at ``time_col``.
+class Lookup(NamedTuple):
+    """A lookup ready for matching: its versions, their mappings and the versions' figures."""
+
+    versions: DataFrame
+    mapping: DataFrame
+    stats: Row
 
-    The version table (one row per poll) and the content mappings are written
-    once to the shared checkpoint folder, so the size checks and the joins reuse
-    them instead of re-deriving them from the snapshots.
+
+def prepare(snapshots: DataFrame) -> Lookup:
+    """Derive versions (one row per poll) and content mappings once, as written tables.
+
+    Size checks and joins then reuse them; a stream prepares them once per refresh.
     """
     vt = materialize(versions(snapshots), "lookup-versions")
-    with_version = version_at(facts, vt, time_col)
-    mapping = materialize(invert_contents(snapshots, vt), "lookup-mappings")
-    return lookup_area(with_version, mapping, code_col).drop("content_id")
+    return Lookup(vt, materialize(invert_contents(snapshots, vt), "lookup-mappings"),
+                  version_stats(vt))
+
+
+def apply_with_lookup(facts: DataFrame, snapshots: DataFrame | Lookup, time_col: str,
+                      fn: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """A caller's function of two inputs: facts, and the lookup in force at their time.
+
+    ``fn`` gets the facts with ``snapshot_id`` and ``content_id`` of their version, and the
+    mappings (content_id, country_code, area); a fact's whole mapping has its content_id.
+    """
+    ready = snapshots if isinstance(snapshots, Lookup) else prepare(snapshots)
+    return fn(version_at(facts, ready.versions, time_col, stats=ready.stats), ready.mapping)
+
+
+def lookup_as_of(facts: DataFrame, snapshots: DataFrame | Lookup, time_col: str,
+                 code_col: str = "country_code") -> DataFrame:
+    """Add ``snapshot_id`` and ``area`` from the lookup version in force at ``time_col``."""
+    return apply_with_lookup(facts, snapshots, time_col, lambda f, mapping: lookup_area(
+        f, mapping, code_col).drop("content_id"))
 
 
 def change_log(snapshots: DataFrame) -> DataFrame:

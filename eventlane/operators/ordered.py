@@ -49,7 +49,8 @@ def _combine(kind: str, before: Column, local: Column) -> Column:
 
 def running(df: DataFrame, keys: list[str], order: list[Column | str], bucket: Column,
             measures: dict[str, tuple[str, Column | str]], inclusive: bool = True,
-            key_totals: dict[str, tuple[str, Column | str]] | None = None) -> DataFrame:
+            key_totals: dict[str, tuple[str, Column | str]] | None = None,
+            before: DataFrame | None = None) -> DataFrame:
     """Add running measures per key along ``order``.
 
     ``measures`` maps an output name to ``(kind, column)`` with kind ``count``,
@@ -58,6 +59,9 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str], bucket: C
     only earlier rows are. ``key_totals`` adds whole-key totals the same way
     (for example the number of rows of each key).
 
+    ``before`` continues from earlier rows that are not in ``df``: it has ``keys`` and, for
+    each measure and total, its value over those rows.
+
     Running sums and extremes are null while every value so far is null.
     """
     key_totals = key_totals or {}
@@ -81,6 +85,10 @@ def running(df: DataFrame, keys: list[str], order: list[Column | str], bucket: C
                             for name, (kind, c) in cols.items() if name in measures])
     totals = b.groupBy(*kc, "_bucket").agg(
         *[_PARTIAL[kind](value(kind, c)).alias(f"_t_{name}") for name, (kind, c) in cols.items()])
+    if before is not None:  # a bucket before all others
+        totals = totals.unionByName(before.select(
+            F.struct(*keys).alias("_key"), F.lit(None).cast("long").alias("_bucket"),
+            *[F.col(name).alias(f"_t_{name}") for name in cols]))
     w_before = (Window.partitionBy(*kc).orderBy("_bucket")
                 .rowsBetween(Window.unboundedPreceding, -1))
     w_all = Window.partitionBy(*kc)

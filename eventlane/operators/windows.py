@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from eventlane.operators.ordered import running
 
 
+def firings(row_no: Column, size: int, slide: int) -> Column:
+    """Numbers of all firings that a key's ``row_no``-th row belongs to, once they happen."""
+    first = F.ceil(row_no / F.lit(slide)).cast("long")
+    last = F.floor((row_no + F.lit(size - 1)) / F.lit(slide)).cast("long")
+    # with size < slide some rows are in no firing; a sequence would then run backwards
+    return F.when(first <= last, F.sequence(first, last))
+
+
 def count_window_members(df: DataFrame, keys: list[str], order: list[Column | str],
                          bucket: Column, size: int = 5, slide: int = 3) -> DataFrame:
     """Sliding count windows per key: the key's ``slide``-th, 2·``slide``-th, … row fires
@@ -20,12 +28,8 @@ def count_window_members(df: DataFrame, keys: list[str], order: list[Column | st
     """
     numbered = running(df, keys, order, bucket, {"row_no": ("count", F.lit(1))},
                        key_totals={"_key_rows": ("count", F.lit(1))})
-    k = F.col("row_no")
-    first = F.ceil(k / F.lit(slide)).cast("long")
-    last = F.floor((k + F.lit(size - 1)) / F.lit(slide)).cast("long")
-    # with size < slide some rows are in no firing; a sequence would then run backwards
-    fires = F.when(first <= last, F.filter(F.sequence(first, last),
-                                           lambda f: f * slide <= F.col("_key_rows")))
+    fires = F.filter(firings(F.col("row_no"), size, slide),
+                     lambda f: f * slide <= F.col("_key_rows"))
     return (numbered.withColumn("fire_no", F.explode(fires)).drop("_key_rows"))
 
 

@@ -191,7 +191,7 @@ rec AS (
   SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, broker_ts, payload
   FROM envelope_msgs),
 obj AS (
-  SELECT kafka_partition, kafka_offset, broker_ts, payload::JSON AS j FROM rec
+  SELECT kafka_partition, kafka_offset, broker_ts, TRY_CAST(payload AS JSON) AS j FROM rec
   WHERE payload IS NOT NULL AND NOT starts_with(payload, chr(65279))
     AND (CASE WHEN json_valid(payload) THEN json_type(payload) END) = 'OBJECT'),
 matched AS (

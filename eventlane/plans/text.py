@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlane.functions.text import space_tokens, whitespace_tokens
 from eventlane.operators import sessions
+from eventlane.operators.callbacks import merge_entries
 from eventlane.operators.ordered import running, sequence_bucket
 from eventlane.operators.windows import count_window_members
 from eventlane.session import scratch_path
@@ -80,6 +81,32 @@ def running_word_count(spark: SparkSession, base: str) -> DataFrame:
     return out.select("line_id", F.col("pos").cast("int"), "word", "running_count")
 
 
+_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+
+
+def line_entries(row: dict) -> list[tuple]:
+    """(piece, 1, line, line) for each piece of a line between white space."""
+    return [(piece, 1, row["line_id"], row["line_id"])
+            for piece in re.split(r"[ \t\n\x0b\f\r]", row["line"] or "")]
+
+
+def plain_word(entry: tuple) -> tuple:
+    """The entry with its word in lower case, without punctuation around it."""
+    return (entry[0].strip(',.!?;"').translate(_LOWER), *entry[1:])
+
+
+def joined_entries(a: tuple, b: tuple) -> tuple:
+    return a[0], a[1] + b[1], min(a[2], b[2]), max(a[3], b[3])
+
+
+def custom_word_index(spark: SparkSession, base: str) -> DataFrame:
+    """Each word of all lines with its occurrences and its first and last line, built from
+    Python functions that a caller can replace."""
+    return merge_entries(_lines(spark, base).select("line_id", "line"), line_entries, plain_word,
+                         lambda entry: not entry[0], joined_entries,
+                         "word string, occurrences long, first_line long, last_line long")
+
+
 def sliding_word_count(spark: SparkSession, base: str) -> DataFrame:
     """Socket-feed word counts in 2 s windows starting every 1 s of arrival time."""
     toks = _lines(spark, base, "socket").select(
@@ -243,3 +270,11 @@ RELAY_LINES_TO_LIST_SQL = """
 SELECT 'm_word' AS list_key, row_number() OVER (ORDER BY line_id DESC) - 1 AS position, line AS value
 FROM text_lines WHERE feed = 'socket'
 """
+
+CUSTOM_WORD_INDEX_SQL = r"""
+SELECT word, count(*) AS occurrences, min(line_id) AS first_line, max(line_id) AS last_line
+FROM (SELECT line_id, translate(trim(piece, ',.!?;"'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                'abcdefghijklmnopqrstuvwxyz') AS word
+      FROM (SELECT line_id, unnest(regexp_split_to_array(line, '[ \t\n\x0B\f\r]')) AS piece FROM text_lines))
+WHERE word <> '' GROUP BY word
+"""

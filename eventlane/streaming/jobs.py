@@ -12,18 +12,19 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlane.functions.json import element_columns, parse_variant, student_columns, text_field
 from eventlane.functions.lines import timed_line_columns
 from eventlane.functions.text import space_tokens, whitespace_tokens
 from eventlane.operators import envelopes as env
+from eventlane.operators.lookup import Lookup, prepare
+from eventlane.operators.ordered import time_bucket
 from eventlane.sinks.topic import FolderTopic, header_value, to_records
-from eventlane.session import materialize
 from eventlane.sources.tables import read_table
 from eventlane.streaming import state as keyed_state
+from eventlane.streaming.carried import count_window_writer, running_count_writer
 from eventlane.streaming.replay import (Replay, batch_folder_writer, latest_per_key,
                                         read_batches, run_available, work_folder)
 
-SLICES = 4
-
 
 def _lines(spark: SparkSession, base: str, feed: str | None) -> DataFrame:
     df = read_table(spark, base, "text_lines", ["line_id", "feed", "arrived_at", "line"])
@@ -53,7 +54,7 @@ def stream_file_word_totals(spark: SparkSession, base: str) -> DataFrame:
     """Word totals over the file lines read once as a finite stream."""
     work = work_folder(spark, "file-word-totals")
     replay = Replay(_lines(spark, base, "file").select("line_id", "line"), f"{work}/input",
-                    F.col("line_id"), SLICES)
+                    F.col("line_id"))
     return _replayed_word_totals(spark, replay, work)
 
 
@@ -61,14 +62,14 @@ def running_word_count_topic(spark: SparkSession, base: str) -> DataFrame:
     """Per-word totals over topic lines read as a stream, kept in checkpointed state."""
     work = work_folder(spark, "topic-word-totals")
     replay = Replay(_lines(spark, base, "topic").select("line_id", "line"), f"{work}/input",
-                    F.col("line_id"), SLICES)
+                    F.col("line_id"))
     return _replayed_word_totals(spark, replay, work)
 
 
 def _relay_to_topic(spark: SparkSession, base: str, work: str) -> FolderTopic:
     """Relay job: every socket line, unchanged, as one unkeyed message on the topic."""
     replay = Replay(_lines(spark, base, "socket").select("line_id", "line"), f"{work}/input",
-                    F.col("line_id"), SLICES)
+                    F.col("line_id"))
     topic = FolderTopic(f"{work}/topic")
     records = to_records(replay.stream(spark), F.col("line"), None,
                          {"line_id": F.col("line_id")})
@@ -111,7 +112,7 @@ def stream_dedupe_envelopes(spark: SparkSession, base: str, delay: str = "1 hour
     work = work_folder(spark, "dedupe-envelopes")
     recs = read_table(spark, base, "envelope_msgs",
                       ["kafka_partition", "kafka_offset", "broker_ts", "msg_key", "payload"])
-    replay = Replay(recs, f"{work}/input", F.unix_micros("broker_ts"), SLICES)
+    replay = Replay(recs, f"{work}/input", F.unix_micros("broker_ts"))
     deduped = first_deliveries(replay.stream(spark), env.RECORD_KEY, delay)
     replay.run(spark, _append_writer(deduped, f"{work}/out"), f"{work}/checkpoint")
     return read_batches(spark, f"{work}/out", None).drop("batch_id")
@@ -125,7 +126,7 @@ def stream_account_totals(spark: SparkSession, base: str, delay: str = "1 day")
     """
     work = work_folder(spark, "account-totals")
     txns = read_table(spark, base, "account_txns", ["txn_id", "account_id", "txn_ts", "amount"])
-    replay = Replay(txns, f"{work}/input", F.col("txn_id"), SLICES)
+    replay = Replay(txns, f"{work}/input", F.col("txn_id"))
     totals = (first_deliveries(replay.stream(spark), ["txn_id"], delay)
               .groupBy("account_id").agg(F.count("*").alias("txns"), F.sum("amount").alias("total")))
     replay.run(spark, _update_writer(totals, f"{work}/out"), f"{work}/checkpoint")
@@ -136,7 +137,7 @@ def stream_sliding_word_count(spark: SparkSession, base: str) -> DataFrame:
     """Socket words in 2 s windows every 1 s of arrival time, as an update-mode stream."""
     work = work_folder(spark, "sliding-words")
     replay = Replay(_lines(spark, base, "socket").select("line_id", "arrived_at", "line"),
-                    f"{work}/input", F.col("line_id"), SLICES)
+                    f"{work}/input", F.col("line_id"))
     counts = (replay.stream(spark).withWatermark("arrived_at", "10 seconds")
               .select(F.window("arrived_at", "2 seconds", "1 second").alias("w"),
                       F.explode(whitespace_tokens("line")).alias("word"))
@@ -152,16 +153,19 @@ END_MARKER = "\u0000end-of-input"
 
 
 def stream_session_members(spark: SparkSession, base: str) -> DataFrame:
-    """Sessions of socket lines keyed by text, 5 s gap on arrival, closed at end of input."""
+    """Sessions of socket lines keyed by text, 5 s gap on arrival, closed at end of input.
+
+    The stream keeps only the bounds of open sessions in state, however long they last. Lines
+    find their session afterwards, by text and time bucket.
+    """
     work = work_folder(spark, "stream-sessions")
     replay = Replay(_lines(spark, base, "socket").select("line_id", "arrived_at", "line"),
-                    f"{work}/input", F.col("line_id"), SLICES)
+                    f"{work}/input", F.col("line_id"))
     sessions = (replay.stream(spark).withWatermark("arrived_at", "0 seconds")
                 .groupBy("line", F.session_window("arrived_at", "5 seconds").alias("s"))
-                .agg(F.collect_list("line_id").alias("ids")))
+                .agg(F.count("*").alias("lines")))
     out = sessions.select(
-        "line", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-        F.explode("ids").alias("line_id"))
+        "line", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"))
     # The marker is dropped in the sink, not in the query: a filter in the query
     # would be pushed below the watermark and the marker would never move it.
     drop_marker = batch_folder_writer(f"{work}/out",
@@ -169,7 +173,14 @@ def stream_session_members(spark: SparkSession, base: str) -> DataFrame:
     replay.run(spark, lambda: out.writeStream.outputMode("append").foreachBatch(drop_marker),
                f"{work}/checkpoint",
                end_marker={"line": END_MARKER, "line_id": -1, "arrived_at": _far_future(spark)})
-    return read_batches(spark, f"{work}/out", None).drop("batch_id")
+    spans = read_batches(spark, f"{work}/out", None).select(
+        F.col("line").alias("of"), "session_start", "session_end",
+        F.explode(F.sequence(time_bucket("session_start"), time_bucket("session_end"))).alias("in"))
+    lines = replay.dealt.select("line_id", "line", "arrived_at", time_bucket("arrived_at").alias("bucket"))
+    return lines.join(spans, F.col("line").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("in"))
+                      & (F.col("arrived_at") >= F.col("session_start"))
+                      & (F.col("arrived_at") < F.col("session_end"))).select(
+        "line", "session_start", "session_end", "line_id")
 
 
 def _far_future(spark: SparkSession):
@@ -177,15 +188,13 @@ def _far_future(spark: SparkSession):
 
 
 def stream_count_windows(spark: SparkSession, base: str) -> DataFrame:
-    """Count windows over socket lines keyed by text, with keyed state across batches."""
+    """Count windows over socket lines keyed by text, with totals carried across batches."""
     work = work_folder(spark, "stream-count-windows")
     replay = Replay(_lines(spark, base, "socket").select("line_id", "line"), f"{work}/input",
-                    F.col("line_id"), SLICES)
-    fired = replay.stream(spark).groupBy("line").applyInPandasWithState(
-        keyed_state.count_window_state(), keyed_state.COUNT_WINDOW_OUTPUT,
-        keyed_state.COUNT_WINDOW_STATE, "append", "NoTimeout")
-    replay.run(spark, _append_writer(fired, f"{work}/out"), f"{work}/checkpoint")
-    return read_batches(spark, f"{work}/out", None).drop("batch_id")
+                    F.col("line_id"))
+    lines, writer = replay.stream(spark), count_window_writer(f"{work}/out", f"{work}/totals")
+    replay.run(spark, lambda: lines.writeStream.foreachBatch(writer), f"{work}/checkpoint")
+    return read_batches(spark, f"{work}/out", None).where("fired").select("line", "fire_no", "line_id")
 
 
 # Far-future instant (epoch milliseconds) carried by the end-of-input marker line.
@@ -203,7 +212,7 @@ def _drop_marker_writer(out: str, key_col: str):
 
 def _timed_replay(spark: SparkSession, base: str, work: str) -> tuple[Replay, DataFrame]:
     lines = read_table(spark, base, "timed_lines", ["arrival_seq", "arrived_at", "line"])
-    replay = Replay(lines, f"{work}/input", F.col("arrival_seq"), SLICES)
+    replay = Replay(lines, f"{work}/input", F.col("arrival_seq"))
     cols = timed_line_columns("line")
     parsed = replay.stream(spark).select("arrival_seq", *[c.alias(n) for n, c in cols.items()])
     return replay, parsed.where("ok")
@@ -253,17 +262,17 @@ class RefreshingLookup:
 
     def __init__(self, load, refresh_s: float = 60.0):
         self.load, self.refresh_s = load, refresh_s
-        self.snapshots, self.loaded_at = None, 0.0
+        self.lookup, self.loaded_at = None, 0.0
 
-    def get(self) -> DataFrame:
-        if self.snapshots is None or time.monotonic() - self.loaded_at >= self.refresh_s:
+    def get(self) -> Lookup:
+        if self.lookup is None or time.monotonic() - self.loaded_at >= self.refresh_s:
             try:
-                self.snapshots = materialize(self.load(), "lookup-snapshots")
+                self.lookup = prepare(self.load())
                 self.loaded_at = time.monotonic()
             except Exception:
-                if self.snapshots is None:
+                if self.lookup is None:
                     raise
-        return self.snapshots
+        return self.lookup
 
 
 def clean_enrich_writer(lookup_source: RefreshingLookup, out: str, quarantine: str):
@@ -271,8 +280,7 @@ def clean_enrich_writer(lookup_source: RefreshingLookup, out: str, quarantine: s
 
     Both outputs go to the batch's own folder, so re-running a batch replaces them.
     """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        decoded = env.decode_envelopes(batch)
+    def write(decoded: DataFrame, batch_id: int) -> None:
         enriched = env.enrich(decoded, lookup_source.get())
         typed = env.flatten(enriched, keep=("element",))
         fields = F.try_variant_get("element", "$", "map<string,variant>")
@@ -285,8 +293,33 @@ def clean_enrich_writer(lookup_source: RefreshingLookup, out: str, quarantine: s
         (typed.select(*env.RECORD_KEY, "elem_index", "type", "score", "level", "area", "dt",
                       json_row.alias("value"))
          .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
-        (decoded.where(F.col("reason").isNotNull()).select(*env.RECORD_KEY, "reason", "payload")
-         .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
+    return _with_quarantine(write, quarantine)
+
+
+def clean_message_writer(lookup_source: RefreshingLookup, deliver, quarantine: str):
+    """``foreachBatch`` body of the clean job with topic output: each element goes out as one
+    unkeyed JSON message. ``deliver(records, batch_id)`` takes the messages, such as
+    ``FolderTopic.writer()`` or a function that calls ``write_kafka``."""
+    def write(decoded: DataFrame, batch_id: int) -> None:
+        messages = env.flatten_passthrough(env.enrich(decoded, lookup_source.get()))
+        deliver(to_records(messages, F.col("json")), batch_id)
+    return _with_quarantine(write, quarantine)
+
+
+def _with_quarantine(write, quarantine: str):
+    """Decode each micro-batch, hand it to ``write`` and set aside the records that are no use.
+
+    The batch is kept while both read it, so its source and state run once.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            decoded = env.decode_envelopes(kept)
+            write(decoded, batch_id)
+            (decoded.where(F.col("reason").isNotNull()).select(*env.RECORD_KEY, "reason", "payload")
+             .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
+        finally:
+            kept.unpersist()
     return process
 
 
@@ -306,17 +339,19 @@ def deduplicated_records(records: DataFrame, redelivery_window: str = "1 hour")
 
 def start_clean_enrich(records: DataFrame, load_snapshots, out: str, quarantine: str,
                        checkpoint: str, refresh_s: float = 60.0,
-                       trigger: dict | None = None):
+                       trigger: dict | None = None, deliver=None):
     """Start the clean-and-enrich job on a streaming source of envelope records.
 
     ``load_snapshots()`` returns the lookup snapshot history (for example the
     table the ``hash_snapshots`` source appends to); it is reloaded when older
     than ``refresh_s``. Rows go to ``out`` and bad records to ``quarantine``, one
     replay-safe folder per micro-batch; offsets and dedupe state live in
-    ``checkpoint``. Returns the running query.
+    ``checkpoint``. With ``deliver``, elements go out as topic messages instead (see
+    ``clean_message_writer``) and ``out`` stays unused. Returns the running query.
     """
     lookup_source = RefreshingLookup(load_snapshots, refresh_s)
-    writer = clean_enrich_writer(lookup_source, out, quarantine)
+    writer = (clean_message_writer(lookup_source, deliver, quarantine) if deliver
+              else clean_enrich_writer(lookup_source, out, quarantine))
     query = (deduplicated_records(records).writeStream.foreachBatch(writer)
              .option("checkpointLocation", checkpoint))
     if trigger:
@@ -340,7 +375,7 @@ CLEAN_COLUMNS = ["kafka_partition", "kafka_offset", "elem_index", "type", "score
 def _envelope_replay(spark: SparkSession, base: str, work: str) -> Replay:
     recs = read_table(spark, base, "envelope_msgs",
                       ["kafka_partition", "kafka_offset", "broker_ts", "payload"])
-    return Replay(recs, f"{work}/input", F.unix_micros("broker_ts"), SLICES)
+    return Replay(recs, f"{work}/input", F.unix_micros("broker_ts"))
 
 
 def clean_enrich_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -363,13 +398,31 @@ def clean_enrich_restart(spark: SparkSession, base: str) -> DataFrame:
     return read_batches(spark, f"{work}/out", None).select(*CLEAN_COLUMNS)
 
 
+def clean_enrich_topic(spark: SparkSession, base: str) -> DataFrame:
+    """The clean-and-enrich job delivering to a topic: its messages, and the fields that a
+    reader of the topic decodes from them."""
+    work = work_folder(spark, "clean-enrich-topic")
+    replay = _envelope_replay(spark, base, work)
+    topic = FolderTopic(f"{work}/topic")
+    source = RefreshingLookup(lambda: read_table(spark, base, "area_snapshots"))
+    writer = clean_message_writer(source, topic.writer(), f"{work}/quarantine")
+    records = deduplicated_records(replay.stream(spark))
+    replay.run(spark, lambda: records.writeStream.foreachBatch(writer), f"{work}/checkpoint")
+    read = topic.read(spark).select(F.col("value").cast("string").alias("value"))
+    parsed = read.select("value", parse_variant("value").alias("element"))
+    fields = element_columns(F.col("element"))
+    return parsed.select("value", *[c.alias(n) for n, c in fields.items()],
+                         text_field(F.col("element"), "area").alias("area"),
+                         text_field(F.col("element"), "dt").alias("dt"))
+
+
 def relay_lines_to_list(spark: SparkSession, base: str) -> DataFrame:
     """Relay job: push every socket line onto the list ``m_word``; returns the list."""
     from eventlane.sinks.lists import FolderList
 
     work = work_folder(spark, "relay-list")
     replay = Replay(_lines(spark, base, "socket").select("line_id", "line"), f"{work}/input",
-                    F.col("line_id"), SLICES)
+                    F.col("line_id"))
     target = FolderList(f"{work}/list", "m_word")
     stream = replay.stream(spark)
     replay.run(spark, lambda: stream.writeStream.foreachBatch(target.writer("line", "line_id")),
@@ -381,19 +434,27 @@ STUDENT_TABLE_COLUMNS = ["name", "age", "create_date"]
 
 
 def student_loader(table_writer, quarantine: str):
-    """``foreachBatch`` body of the loader: decode, insert ok records one 5 s window per
-    database batch, and quarantine the records that cannot be decoded."""
-    from eventlane.functions.json import parse_variant, student_columns
+    """``foreachBatch`` body of the loader: decode, insert ok records window after window of
+    5 s, and quarantine the records that cannot be decoded.
 
+    ``table_writer`` gets the table's own columns alone; the JDBC writer adds its batch column.
+    """
     def process(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            load(kept, batch_id)
+        finally:
+            kept.unpersist()
+
+    def load(batch: DataFrame, batch_id: int) -> None:
         parsed = batch.select("*", parse_variant("payload").alias("_parsed"))
         cols = student_columns("payload", F.col("_parsed"))
         decoded = parsed.select("kafka_partition", "kafka_offset", "broker_ts", "payload",
                                 *[c.alias(n) for n, c in cols.items()])
         ok = (decoded.where("ok")
               .withColumn("load_window", F.window("broker_ts", "5 seconds").start)
-              .repartition("load_window")
-              .select(*STUDENT_TABLE_COLUMNS, "load_window"))
+              .repartition("load_window").sortWithinPartitions("load_window")
+              .select(*STUDENT_TABLE_COLUMNS))
         table_writer(ok, batch_id)
         (decoded.where(~F.col("ok")).select("kafka_partition", "kafka_offset", "payload")
          .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
@@ -413,7 +474,7 @@ def student_db_load(spark: SparkSession, base: str, jdbc_url: str | None = None,
     work = work_folder(spark, "student-load")
     recs = read_table(spark, base, "student_msgs",
                       ["kafka_partition", "kafka_offset", "broker_ts", "payload"])
-    replay = Replay(recs, f"{work}/input", F.unix_micros("broker_ts"), SLICES)
+    replay = Replay(recs, f"{work}/input", F.unix_micros("broker_ts"))
     records = first_deliveries(replay.stream(spark), ["kafka_partition", "kafka_offset"], "1 day")
     table_writer = (replay_safe_jdbc_writer(jdbc_url, table) if jdbc_url
                     else batch_folder_writer(f"{work}/table"))
@@ -455,7 +516,7 @@ def stream_fraud_alerts(spark: SparkSession, base: str) -> DataFrame:
 
     work = work_folder(spark, "fraud-alerts")
     txns = read_table(spark, base, "account_txns", ["txn_id", "account_id", "txn_ts", "amount"])
-    replay = Replay(txns, f"{work}/input", F.col("txn_id"), SLICES)
+    replay = Replay(txns, f"{work}/input", F.col("txn_id"))
     fn = keyed_state.keyed_process(small_then_large_rule(SMALL_AMOUNT, LARGE_AMOUNT,
                                                          RULE_WINDOW_SECONDS),
                                    ["txn_ts", "txn_id"], ALERT_SCHEMA,
@@ -470,16 +531,15 @@ def stream_fraud_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 def running_word_count_file(spark: SparkSession, base: str) -> DataFrame:
     """The file lines read once as a finite stream: one row per token occurrence with the
-    word's count so far, kept per word in checkpointed state."""
+    word's count so far, continued from batch to batch."""
     work = work_folder(spark, "running-file-words")
     replay = Replay(_lines(spark, base, "file").select("line_id", "line"), f"{work}/input",
-                    F.col("line_id"), SLICES)
+                    F.col("line_id"))
     tokens = replay.stream(spark).select(
         "line_id", F.posexplode(space_tokens("line")).alias("pos", "word"))
-    counted = tokens.withColumn("pos", F.col("pos").cast("int")).groupBy("word") \
-        .applyInPandasWithState(keyed_state.running_count_state, keyed_state.RUNNING_COUNT_OUTPUT,
-                                keyed_state.RUNNING_COUNT_STATE, "append", "NoTimeout")
-    replay.run(spark, _append_writer(counted, f"{work}/out"), f"{work}/checkpoint")
+    writer = running_count_writer(f"{work}/out", f"{work}/totals", "word", ["line_id", "pos"],
+                                  "running_count")
+    replay.run(spark, lambda: tokens.writeStream.foreachBatch(writer), f"{work}/checkpoint")
     return read_batches(spark, f"{work}/out", None).drop("batch_id")
 
 

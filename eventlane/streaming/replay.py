@@ -10,41 +10,45 @@ restart replaces what it wrote before instead of adding to it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlane.session import scratch_path
 
+# Rows of a micro-batch of a large table.
+SLICE_ROWS = 20_000_000
+
 
 class Replay:
     """A recorded table cut into arrival-ordered slices staged under ``folder``.
 
     Cut points are approximate quantiles of the numeric ``order``; every row lands
-    in exactly one slice. Slices are written one after another, so their files'
-    modification times follow the arrival order.
+    in exactly one slice. There are at least ``least`` slices, and more when they would
+    hold more than ``rows`` rows. One pass deals the table out to them; slices then arrive
+    one after another, so their files' modification times follow the arrival order.
     """
 
-    def __init__(self, df: DataFrame, folder: str, order: Column, slices: int = 4):
-        self.df = df.withColumn("_order", order.cast("double"))
+    def __init__(self, df: DataFrame, folder: str, order: Column, least: int = 4,
+                 rows: int = SLICE_ROWS):
         self.folder = folder
         self.schema = df.schema
-        cuts = self.df.approxQuantile("_order", [i / slices for i in range(1, slices)], 0.001)
-        self.bounds = [None, *cuts, None]
-        self.slices = len(self.bounds) - 1  # an empty table is one empty slice
+        ordered = df.withColumn("_order", order.cast("double"))
+        slices = max(least, ceil(df.count() / rows))
+        cuts = ordered.approxQuantile("_order", [i / slices for i in range(1, slices)], 0.1 / slices)
+        self.slices = len(cuts) + 1  # an empty table is one empty slice
+        passed = [(F.col("_order") >= c).cast("int") for c in cuts]
+        dealt = ordered.withColumn("_slice", F.coalesce(sum(passed, F.lit(0)), F.lit(0)))
+        dealt.write.partitionBy("_slice").parquet(f"{folder}/dealt")
+        self.dealt = df.sparkSession.read.schema(dealt.schema).parquet(f"{folder}/dealt")
         self.glob = f"{folder}/slice-*"
 
     def stage(self, first: int = 0, last: int | None = None) -> None:
         """Write slices ``first`` .. ``last`` (inclusive; default all remaining)."""
         last = self.slices - 1 if last is None else last
         for i in range(first, last + 1):
-            lo, hi = self.bounds[i], self.bounds[i + 1]
-            cond = F.lit(True)
-            if lo is not None:
-                cond = cond & (F.col("_order") >= lo)
-            if hi is not None:
-                cond = cond & (F.col("_order") < hi)
-            (self.df.where(cond).sortWithinPartitions("_order").drop("_order")
+            (self.dealt.where(F.col("_slice") == i).sortWithinPartitions("_order").select(*self.schema.names)
              .write.mode("errorifexists").parquet(f"{self.folder}/slice-{i:05d}"))
 
     def end_of_input(self, spark: SparkSession, values: dict, index: int) -> None:

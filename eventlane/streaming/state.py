@@ -2,43 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 
-COUNT_WINDOW_OUTPUT = "line string, fire_no long, line_id long"
-COUNT_WINDOW_STATE = "rows long, recent string"
-
-
-def count_window_state(size: int = 5, slide: int = 3):
-    """State function for sliding count windows keyed by ``line``.
-
-    State per key: rows seen so far and the ids of the last ``size`` rows. Every
-    ``slide``-th row of the key emits one firing holding the last ``size`` rows.
-    Rows of a micro-batch are processed in ``line_id`` order, so the result does
-    not depend on where batches are cut.
-    """
-    def step(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        (line,) = key
-        ids = pd.concat(list(frames))["line_id"].sort_values().tolist()
-        if state.exists:
-            rows, recent_text = state.get
-            recent = [int(x) for x in recent_text.split(",") if x]
-        else:
-            rows, recent = 0, []
-        out_fire, out_id = [], []
-        for line_id in ids:
-            rows += 1
-            recent = (recent + [int(line_id)])[-size:]
-            if rows % slide == 0:
-                out_fire.extend([rows // slide] * len(recent))
-                out_id.extend(recent)
-        state.update((rows, ",".join(str(x) for x in recent)))
-        if out_id:
-            yield pd.DataFrame({"line": [line] * len(out_id), "fire_no": out_fire,
-                                "line_id": out_id})
-    return step
-
 
 def keyed_process(rule, order_cols: list[str], output_schema: str, state_schema: str):
     """State function running a caller's ``rule`` over each key's rows in order.
@@ -61,20 +26,3 @@ def keyed_process(rule, order_cols: list[str], output_schema: str, state_schema:
         if outputs:
             yield pd.DataFrame(outputs, columns=out_names)
     return step
-
-
-RUNNING_COUNT_OUTPUT = "line_id long, pos int, word string, running_count long"
-RUNNING_COUNT_STATE = "seen long"
-
-
-def running_count_state(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per word: number each occurrence with the word's count so far.
-
-    State holds the count of earlier occurrences; a micro-batch's occurrences are
-    numbered in (line_id, pos) order, so counts run 1, 2, 3, … without gaps.
-    """
-    pdf = pd.concat(list(frames)).sort_values(["line_id", "pos"])
-    seen = state.get[0] if state.exists else 0
-    counts = range(seen + 1, seen + len(pdf) + 1)
-    state.update((seen + len(pdf),))
-    yield pdf.assign(running_count=list(counts))[["line_id", "pos", "word", "running_count"]]

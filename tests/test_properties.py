@@ -1,47 +1,34 @@
-"""Stateful stream steps do not depend on where micro-batches are cut."""
+"""Totals carried between micro-batches do not depend on where the batches are cut."""
 
-import pandas as pd
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import random
 
-from eventlane.streaming.state import count_window_state
+from eventlane.streaming.carried import count_window_writer
 
+CASES = 100
 
-class FakeState:
-    def __init__(self):
-        self.exists, self.get = False, None
 
-    def update(self, value):
-        self.exists, self.get = True, value
-
-
-def run_batches(keys, cuts):
-    step = count_window_state()
-    states, out = {}, []
-    rows = list(enumerate(keys, start=1))
-    bounds = sorted(set([0, len(rows), *[c % (len(rows) + 1) for c in cuts]]))
-    for lo, hi in zip(bounds, bounds[1:]):
-        batch = pd.DataFrame(rows[lo:hi], columns=["line_id", "line"])
-        for key, group in batch.groupby("line"):
-            state = states.setdefault(key, FakeState())
-            for frame in step((key,), iter([group]), state):
-                out.extend(map(tuple, frame[["line", "fire_no", "line_id"]].values.tolist()))
-    return sorted(out)
-
-
-def expected(keys):
+def expected(keys, first_id):
     out, seen = [], {}
-    for line_id, key in enumerate(keys, start=1):
+    for line_id, key in enumerate(keys, start=first_id):
         seen.setdefault(key, []).append(line_id)
         ids = seen[key]
         k = len(ids)
         if k % 3 == 0:
             out.extend((key, k // 3, i) for i in ids[max(0, k - 5):])
-    return sorted(out)
-
-
-@settings(max_examples=60, deadline=None)
-@given(st.lists(st.sampled_from(["ping", "a", "b"]), min_size=0, max_size=40),
-       st.lists(st.integers(min_value=0, max_value=40), max_size=6))
-def test_count_windows_independent_of_batch_cuts(keys, cuts):
-    assert run_batches(keys, cuts) == expected(keys)
+    return out
+
+
+def test_count_windows_independent_of_batch_cuts(spark, tmp_path):
+    """Each case has keys of its own, so all run in the same few batches, cut in other places."""
+    rng, batches, want = random.Random(5), [[] for _ in range(7)], []
+    for case in range(CASES):
+        keys = [f"{case}-{rng.choice(['ping', 'a', 'b'])}" for _ in range(rng.randint(0, 40))]
+        cuts = [rng.randint(0, 40) for _ in range(rng.randint(0, 6))]
+        want += expected(keys, 1000 * case)
+        for i, key in enumerate(keys):
+            batches[sum(c <= i for c in cuts)].append((key, 1000 * case + i))
+    write = count_window_writer(f"{tmp_path}/out", f"{tmp_path}/totals")
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, "line string, line_id long"), i)
+    got = spark.read.parquet(f"{tmp_path}/out").where("fired").select("line", "fire_no", "line_id")
+    assert sorted(map(tuple, got.collect())) == sorted(want)
