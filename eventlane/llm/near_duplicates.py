@@ -5,14 +5,15 @@ Texts with equal shingle sets are put together first and stand in for each other
 buckets of the bands are compared in three passes, each over fewer documents:
 
 1. every document with the first one of its block of the bucket: most copies link here;
-2. documents of a bucket that are not yet linked, each with its likeliest partner in every
-   other component;
-3. all remaining pairs of different components, where short hashes of the full shingle sets
-   come along, so that only pairs that truly link leave the comparison.
-
-No pass returns pairs inside a component, so a group of thousands of copies costs a link
-for each, not for each pair, while no link between components is left out. A pair that shares
-several buckets is compared in the first.
+2. documents of a bucket that are not yet linked, each with its likeliest partner in another
+   component;
+3. all remaining pairs of different components, where the full shingle sets come along. Pairs
+   are confirmed there and then, and those whose components the piece has joined already are
+   left out.
+
+No pass returns more pairs than a few for each document it compares, so a group of thousands
+of copies costs a link for each, not for each pair, while no two components that a link joins
+stay apart. A pair that shares several buckets is compared in the first.
 """
 
 from __future__ import annotations
@@ -95,15 +96,36 @@ def _signed(words: int):
 STAR, BEST, ALL = "star", "best", "all"
 
 
-def _may_link(x: bytes, y: bytes, percent: int) -> bool:
-    """Whether two sets of 32-bit hashes are ``percent`` alike, give or take a collision."""
-    x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
-    shared = len(np.intersect1d(x, y, assume_unique=True)) + 1
-    return 100 * shared >= percent * (len(x) + len(y) - shared)
+def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two whole shingle sets are ``percent`` alike."""
+    few, many = sorted((len(x), len(y)))
+    if 100 * few < percent * many:
+        return False
+    shared = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * shared >= percent * (few + many - shared)
+
+
+def _joining(a: np.ndarray, b: np.ndarray, own: np.ndarray, sets: list, percent: int) -> list[int]:
+    """Which of the pairs (a, b) are links that join components not joined by earlier ones."""
+    joined: dict[int, int] = {}
+
+    def component(x: int) -> int:
+        while (up := joined.get(x, x)) != x:
+            joined[x] = x = joined.get(up, up)
+        return x
+
+    found = []
+    for k, (i, j, x, y) in enumerate(zip(a.tolist(), b.tolist(), own[a].tolist(), own[b].tolist())):
+        x, y = component(x), component(y)
+        if x != y and _alike(np.frombuffer(sets[i], np.uint64), np.frombuffer(sets[j], np.uint64), percent):
+            joined[x] = y
+            found.append(k)
+    return found
 
 
 def _compare(percent: int, way: str):
-    """Pairs of different components (``own``) of a piece that may be ``percent`` alike."""
+    """Pairs of different components (``own``) of a piece that may be ``percent`` alike; in the
+    last pass, those that are and that join all components with a link between them."""
     floors = [least_matches(n, percent) for n in BATCHES]
 
     def pairs(ids, own, block, band, sign, sets) -> np.ndarray:
@@ -127,21 +149,23 @@ def _compare(percent: int, way: str):
                 (sign[x] == sign[y]).reshape(-1, BANDS, BAND_SIZE).all(axis=2).argmax(axis=1) == band[0]
                 for x, y in zip(np.array_split(a, len(a) // 4096 + 1), np.array_split(b, len(a) // 4096 + 1))])
             a, b, equal = a[first], b[first], equal[first]
-        if way == BEST and len(a):  # each document with its likeliest partner in each component
+        if way == BEST and len(a):  # each document with its likeliest partner
             a, b, equal = np.r_[a, b], np.r_[b, a], np.r_[equal, equal]
-            order = np.lexsort((-equal, own[b], ids[a]))
+            order = np.lexsort((ids[b], -equal, a))
             a, b = a[order], b[order]
-            first = np.r_[True, (ids[a][1:] != ids[a][:-1]) | (own[b][1:] != own[b][:-1])]
+            first = np.r_[True, a[1:] != a[:-1]]
             a, b = a[first], b[first]
         if way == ALL and len(a):
-            near = np.array([_may_link(sets[i], sets[j], percent) for i, j in zip(a, b)])
-            a, b = a[near], b[near]
+            order = np.argsort(-equal, kind="stable")  # likely links first: they spare the others
+            a, b = a[order], b[order]
+            joining = _joining(a, b, own, sets, percent)
+            a, b = a[joining], b[joining]
         return np.stack([np.maximum(ids[a], ids[b]), np.minimum(ids[a], ids[b])])
 
     def compare(batch: pa.RecordBatch, cuts: np.ndarray) -> pa.RecordBatch | None:
         ids, own, block, band = (batch[c].to_numpy() for c in ("doc_id", "own", "block", "band"))
         sign = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint32).reshape(-1, SIGNATURE)
-        sets = batch["short"].to_pylist()
+        sets = batch["shingles"].to_pylist()
         found = [pairs(*(x[i:j] for x in (ids, own, block, band, sign, sets)))
                  for i, j in zip(cuts, cuts[1:]) if j - i > 1]
         if not found:
@@ -154,11 +178,8 @@ def _compare(percent: int, way: str):
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            keep = [_alike(*(np.frombuffer(v.as_buffer(), np.uint64) for v in pair), percent)
+                    for pair in zip(batch["x"], batch["y"])]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
@@ -181,10 +202,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         for batch in batches:
             found = [np.unique(shingle_hashes(word_hashes((t.as_py() or "").encode()), words))
                      for t in batch["text"]]
-            short = [np.unique((x >> np.uint64(32)).astype(np.uint32)).tobytes() for x in found]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([x.tobytes() for x in found], pa.binary()),
-                 pa.array(short, pa.binary())], ["doc_id", "shingles", "short"])
+                [batch["doc_id"], pa.array([x.sum() for x in found], pa.uint64()).view(pa.int64()),
+                 pa.array([x.tobytes() for x in found], pa.binary())], ["doc_id", "set_a", "shingles"])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))
     signed = materialize(texts.mapInArrow(_signed(words), SIGNED), "signatures")
@@ -196,32 +216,35 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         "doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
 
     banded = present.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id",
-                          "left_semi").select("doc_id", F.posexplode("bands").alias("band", "bucket"))
+                          "left_semi").select("doc_id", "set_a", F.posexplode("bands").alias("band", "bucket"))
     banded = materialize(banded.distinct(), "bands")
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(banded.join(shared, "bucket"), "members")
     nodes = members.select("doc_id").distinct()
+    # rows that repeat a doc_id with another text are told apart by the sum of its hashes
+    text = ["doc_id", "set_a"]
     sets = materialize(texts.join(nodes, "doc_id", "left_semi").mapInArrow(
-        shingles, "doc_id long, shingles binary, short binary"), "shingles")
-    signs = present.select("doc_id", "signature").join(nodes, "doc_id", "left_semi")
-    signs = materialize(signs.dropDuplicates(["doc_id"]), "member-signatures")
+        shingles, "doc_id long, set_a long, shingles binary"), "shingles")
+    signs = present.select(*text, "signature").join(nodes, "doc_id", "left_semi")
+    signs = materialize(signs.dropDuplicates(text), "member-signatures")
 
     own = members.withColumn("own", F.col("doc_id"))
     links = copies
     for way in (STAR, BEST, ALL):
-        rows = own.join(signs, "doc_id")
+        rows = own.join(signs, text)
         if way == ALL:
-            rows = rows.join(sets.select("doc_id", "short").dropDuplicates(["doc_id"]), "doc_id")
+            rows = rows.join(sets.dropDuplicates(text), text)
         else:
-            rows = rows.withColumn("short", F.lit(None).cast("binary"))
+            rows = rows.withColumn("shingles", F.lit(None).cast("binary"))
         pairs = compare_in_blocks(
-            rows, "doc_id", ["own", "band", "signature", "short"], _compare(percent, way),
+            rows, "doc_id", ["own", "band", "signature", "shingles"], _compare(percent, way),
             "a long, b long", across=way != STAR).distinct()
-        links = materialize(links.unionByName(_confirmed(pairs, sets, percent)), "links")
+        links = materialize(links.unionByName(
+            pairs if way == ALL else _confirmed(pairs, sets, percent)), "links")
         groups = connected_components(links)
         if way != ALL:
             own = members.join(groups, members["doc_id"] == groups["node"], "left").select(
-                "bucket", "band", "doc_id", F.coalesce("component", "doc_id").alias("own"), "size")
+                "bucket", "band", *text, F.coalesce("component", "doc_id").alias("own"), "size")
             mixed = own.groupBy("bucket").agg(F.min("own").alias("x"), F.max("own").alias("y")).where(
                 "x <> y").select("bucket")
             own = materialize(own.join(mixed, "bucket", "left_semi"), "members")
