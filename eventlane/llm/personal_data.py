@@ -4,14 +4,17 @@ Emails, IP addresses, card and phone numbers are matched by form. Each match is
 that the words around it support. Spark then scores the graph of contexts and instances in
 turns: a context is as good as the share of known data among what it surrounds, a number or
 address that no pattern knows is as likely as its good contexts make it. What passes
-``ACCEPTED`` is reported as well.
+``ACCEPTED`` is reported as well. Numbers written in groups are tried as a whole too.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b, sha256
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +36,12 @@ _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[0-9@]\S*+")
+# Groups of digits with a space, dot, hyphen or bracket between; seven digits end a number.
+_JOINT = r"(?:[ .-]?\(|\)[ .-]?|[ .-])"
+_GROUPED = re.compile(rf"[0-9](?<![0-9][0-9])[0-9]{{0,5}}+(?:{_JOINT}[0-9]{{1,6}}+(?!\w))*+"
+                      rf"(?:{_JOINT}[0-9]{{7,}}+(?!\w))?+")
+_DIGITS = re.compile(r"[0-9]++")
+MOST_DIGITS = 19  # of one number: the longest cards
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
@@ -64,6 +73,27 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def grouped_numbers(text: str) -> list[tuple[int, int]]:
+    """(start, end) of the numbers that are written in groups with spaces or brackets."""
+    found = []
+    for m in _GROUPED.finditer(text):
+        if len(m[0]) < 4:
+            continue
+        runs, size = [], MOST_DIGITS
+        for group in _DIGITS.finditer(text, m.start(), m.end()):
+            size += len(group[0])
+            if size > MOST_DIGITS:  # too long for one number: the next begins
+                runs.append([group.start(), 0])
+                size = len(group[0])
+            runs[-1][1] = group.end()
+        for start, end in runs:
+            if text[max(0, start - 1) : start] == "(" and ")" in text[start:end]:
+                start -= 1
+            if end - start >= 4 and (text[start] == "(" or " " in text[start:end]):
+                found.append((start, end))
+    return found
+
+
 def _key(*parts: str) -> int:
     return int.from_bytes(blake2b("\0".join(parts).encode(), digest_size=8).digest(), "little", signed=True)
 
@@ -104,6 +134,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     end = m.start() + len(m[0].rstrip(".,;:!?)\"'"))
                     if end - m.start() >= 4:
                         own.append((m.start() - len(head) + len(head.rstrip(_LOCAL)), end, -1))
+            starts, ends = [s for s, _ in taken], [0, *accumulate((e for _, e in taken), max)]
+            own += [(s, e, -1) for s, e in grouped_numbers(text) if ends[bisect_left(starts, e)] <= s]
             found.append([(s, e, kind, _key(text[s:e].lower()), _contexts(text, s, e))
                           for s, e, kind in own])
             counts.append([sum(k == kind for _, k, _ in spans) for kind in range(4)])
@@ -158,7 +190,13 @@ def personal_data(documents: DataFrame) -> DataFrame:
     place = F.xxhash64("doc_id", "base_sha256", F.transform("found", lambda x: x["instance"]))
     more = scanned.select(place.alias("place"), F.explode("found").alias("x")).where("x.kind < 0").select(
         "place", "x.start", "x.end", "x.instance").join(best, "instance").groupBy("place").agg(
-        F.collect_set(F.struct("start", F.col("as").alias("kind"), "end")).alias("more"))
+        F.array_sort(F.collect_set(F.struct("start", (-F.col("end")).alias("back"), F.col("as").alias("kind"))))
+        .alias("more"))
+    # a part of a grouped number follows it closely; the whole is reported
+    inside = lambda x, i: reduce(lambda a, b: a | b, [
+        F.coalesce(F.get("more", i - n)["back"] <= x["back"], F.lit(False)) for n in range(1, 7)])
+    more = more.select("place", F.transform(F.filter("more", lambda x, i: ~inside(x, i)), lambda x: F.struct(
+        x["start"].alias("start"), x["kind"].alias("kind"), (-x["back"]).alias("end"))).alias("more"))
     names = F.array(*[F.lit(k) for k in KINDS])
     base = F.transform(F.filter("found", lambda x: x["kind"] >= 0), lambda x: F.struct(
         x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end")))
