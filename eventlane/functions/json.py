@@ -23,12 +23,13 @@ def _c(col: Column | str) -> Column:
 def parse_variant(payload: Column | str) -> Column:
     """Variant of a JSON text; null when the text is null or not valid JSON.
 
-    The parser stops after the first value. As the only element of an array, a text with
-    anything behind its value is no longer valid, or makes a second element.
+    The parser stops after the first value. So the text is parsed as the first element of an
+    array whose second one is the text's own hash: only with nothing else behind its value is
+    the hash found in its place.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), _c(payload), F.lit("]")))
-    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(),
-                  F.try_variant_get(listed, "$[0]", "variant"))
+    seal = F.xxhash64(_c(payload))
+    listed = F.try_parse_json(F.concat(F.lit("["), _c(payload), F.lit(","), seal.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "long") == seal, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def is_json_object(payload: Column | str, parsed: Column) -> Column:

@@ -20,20 +20,22 @@ from eventlane.operators.ordered import running, sequence_bucket
 from eventlane.operators.windows import epoch_window
 
 
-def flag_late(rows: DataFrame, order_col: str, ms_col: str, window_ms: int, delay_ms: int
-              ) -> DataFrame:
+def flag_late(rows: DataFrame, order_col: str, ms_col: str, window_ms: int, delay_ms: int,
+              seen_ms: int = 0) -> DataFrame:
     """Add window_start_ms, window_end_ms, watermark_ms and ``late``.
 
     ``rows`` are the accepted rows of an arrival log; ``order_col`` is the arrival
-    order and ``ms_col`` the event time in epoch milliseconds.
+    order and ``ms_col`` the event time in epoch milliseconds, any 64-bit integer. A window
+    whose end is beyond 64 bits has none, and its rows are never late. ``seen_ms`` is the
+    largest event time of rows that came before these.
     """
     scanned = running(rows, [], [order_col], sequence_bucket(order_col),
                       {"_seen_max": ("max", ms_col)}, inclusive=False)
     start, end = epoch_window(F.col(ms_col), window_ms)
-    watermark = F.greatest(F.coalesce(F.col("_seen_max"), F.lit(0)), F.lit(0)) - F.lit(delay_ms)
+    watermark = F.greatest(F.coalesce(F.col("_seen_max"), F.lit(0)), F.lit(max(seen_ms, 0))) - F.lit(delay_ms)
     return (scanned.withColumn("window_start_ms", start).withColumn("window_end_ms", end)
             .withColumn("watermark_ms", watermark)
-            .withColumn("late", F.col("window_end_ms") - 1 <= F.col("watermark_ms"))
+            .withColumn("late", F.coalesce(F.col("window_end_ms") - 1 <= F.col("watermark_ms"), F.lit(False)))
             .drop("_seen_max"))
 
 

@@ -20,9 +20,9 @@ _MID = 1 << 42
 
 
 def _digits(v: Column) -> list[Column]:
-    high = F.floor(v / F.lit(_MID)).cast("long")          # signed, monotone in v
+    high = F.shiftright(v, 42)                             # signed, monotone in v
     rest = v - high * F.lit(_MID)                          # 0 .. 2^42 - 1
-    return [high, F.floor(rest / F.lit(_LOW)).cast("long"), F.pmod(rest, F.lit(_LOW))]
+    return [high, F.shiftright(rest, 21), F.pmod(rest, F.lit(_LOW))]
 
 
 def _pick(hist: DataFrame, keys: list[str], digit: str) -> DataFrame:

@@ -34,6 +34,7 @@ def count_window_members(df: DataFrame, keys: list[str], order: list[Column | st
 
 
 def epoch_window(ms: Column, size_ms: int) -> tuple[Column, Column]:
-    """Start and end (epoch milliseconds) of the tumbling window holding ``ms``."""
-    start = ms - F.pmod(ms, F.lit(size_ms))
-    return start, start + F.lit(size_ms)
+    """Start and end (epoch milliseconds) of the tumbling window holding ``ms``; null where a
+    bound is beyond 64 bits."""
+    into = F.pmod(ms, F.lit(size_ms))
+    return F.try_subtract(ms, into), F.try_add(ms, F.lit(size_ms) - into)

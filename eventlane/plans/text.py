@@ -7,13 +7,15 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlane.functions.text import space_tokens, whitespace_tokens
+from eventlane.functions import phrases
+from eventlane.functions.text import WHITESPACE, space_tokens, whitespace_tokens
 from eventlane.operators import sessions
 from eventlane.operators.callbacks import merge_entries
 from eventlane.operators.ordered import running, sequence_bucket
 from eventlane.operators.windows import count_window_members
 from eventlane.session import scratch_path
 from eventlane.sinks.text import write_text
+from eventlane.sources.lines import read_lines
 from eventlane.sources.tables import read_table
 
 LINE_COLUMNS = ["line_id", "feed", "arrived_at", "line"]
@@ -62,8 +64,7 @@ def word_count_job(spark: SparkSession, lines_path: str, output_path: str, sep:
                    ) -> None:
     """The whole batch job: read text files, count space-split words, write ``word<sep>count``
     lines as one text output."""
-    lines = spark.read.text(lines_path).withColumnRenamed("value", "line")
-    write_text(count_words(lines, space_tokens), output_path, ["word", "count"], sep)
+    write_text(count_words(read_lines(spark, lines_path), space_tokens), output_path, ["word", "count"], sep)
 
 
 def word_count_whitespace(spark: SparkSession, base: str) -> DataFrame:
@@ -278,3 +279,60 @@ FROM (SELECT line_id, translate(trim(piece, ',.!?;"'), 'ABCDEFGHIJKLMNOPQRSTUVWX
       FROM (SELECT line_id, unnest(regexp_split_to_array(line, '[ \t\n\x0B\f\r]')) AS piece FROM text_lines))
 WHERE word <> '' GROUP BY word
 """
+
+
+def phrase_counts(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+    """How often each phrase of ``n`` words stands in the files, counted in SQL."""
+    lines = read_table(spark, base, "text_lines", ["feed", "source", "line_no", "line_id", "line"])
+    phrases.register(spark)
+    words = ", ".join(f"word_{i + 1}" for i in range(n))
+    return spark.sql(f"SELECT {words}, count(*) AS count FROM phrases(TABLE({{lines}}), {n}) GROUP BY {words}",
+                     lines=phrases.numbered_lines(lines.where("feed = 'file'").drop("feed"), n))
+
+
+def distinctive_words(files: DataFrame, most: int = 10) -> DataFrame:
+    """The words that set each text file apart: up to ``most`` by occurrences x ln(files / files
+    with the word), without words that every file has.
+
+    ``files`` has source (which file) and line. Words are pieces between white space without
+    the punctuation around them, A-Z in lower case. Ties go to the first in code-point order.
+    """
+    pieces = files.select("source", F.explode(F.split("line", WHITESPACE)).alias("piece"))
+    word = F.translate(F.btrim("piece", F.lit(',.!?;"')), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    counts = pieces.select("source", word.alias("word")).where("word <> ''").groupBy("source", "word").agg(
+        F.count("*").alias("occurrences"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("files_with_word"))
+    n_files = counts.select("source").distinct().agg(F.count("*").alias("n_files"))
+    scored = counts.join(spread, "word").join(F.broadcast(n_files)).where("files_with_word < n_files").withColumn(
+        "score", F.round(F.col("occurrences") * F.log(F.col("n_files") / F.col("files_with_word")), 6))
+    best = Window.partitionBy("source").orderBy(F.desc("score"), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select(
+        "source", "rank", "word", "occurrences", "files_with_word", "score")
+
+
+# Expected-result SQL (DuckDB dialect) for the two jobs above.
+_FILE_WORDS = r"""
+lines AS (SELECT * FROM text_lines WHERE feed = 'file'),
+pieces AS (SELECT source, line_no, line_id, unnest(string_split_regex(line, '[ \t\n\x0B\f\r]')) AS w,
+                  generate_subscripts(string_split_regex(line, '[ \t\n\x0B\f\r]'), 1) AS i FROM lines)
+"""
+
+PHRASE_COUNTS_SQL = "WITH" + _FILE_WORDS + """,
+runs AS (SELECT w AS word_1, lead(w) OVER o AS word_2, lead(w, 2) OVER o AS word_3
+         FROM pieces WHERE w <> '' WINDOW o AS (PARTITION BY source ORDER BY line_no, line_id, i))
+SELECT word_1, word_2, word_3, count(*) AS count FROM runs WHERE word_3 IS NOT NULL GROUP BY ALL
+"""
+
+DISTINCTIVE_WORDS_SQL = "WITH" + _FILE_WORDS + """,
+words AS (SELECT source, translate(trim(w, ',.!?;"'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word
+          FROM pieces),
+counts AS (SELECT source, word, count(*) AS occurrences FROM words WHERE word <> '' GROUP BY ALL),
+scored AS (
+  SELECT *, count(*) OVER (PARTITION BY word) AS files_with_word,
+         (SELECT count(DISTINCT source) FROM counts) AS files FROM counts),
+ranked AS (
+  SELECT *, round(occurrences * ln(files / files_with_word), 6) AS score FROM scored WHERE files_with_word < files)
+SELECT source, row_number() OVER (PARTITION BY source ORDER BY score DESC, encode(word))::INTEGER AS rank, word,
+       occurrences, files_with_word, score
+FROM ranked QUALIFY rank <= 10
+"""

@@ -93,12 +93,18 @@ def late_rows(spark: SparkSession, base: str) -> DataFrame:
                     millis_to_ts("watermark_ms").alias("watermark"))
 
 
+def _behind(later, earlier):
+    """Milliseconds between two times; differences beyond 64 bits count as the nearest one."""
+    beyond = F.when(F.col(earlier) < 0, 2**63 - 1).otherwise(-(2**63))
+    return F.coalesce(F.try_subtract(later, earlier), beyond)
+
+
 def late_row_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per key: kept and late rows of the 3 s / 10 s job and the worst lateness."""
     f = _flagged(spark, base, SUMMARY_WINDOW_MS, SUMMARY_DELAY_MS)
     return f.groupBy("key").agg(
         F.count_if(~F.col("late")).alias("kept"), F.count_if("late").alias("late"),
-        F.max(F.when(F.col("late"), F.col("watermark_ms") - F.col("event_ms")))
+        F.max(F.when(F.col("late"), _behind("watermark_ms", "event_ms")))
         .alias("max_behind_ms"))
 
 
@@ -122,7 +128,7 @@ def device_lateness_profile(spark: SparkSession, base: str) -> DataFrame:
     # selection passes of the median all read these narrow rows.
     rows = materialize(accepted(spark, base).select(
         "key", "arrival_seq", "event_ms",
-        (F.unix_millis("arrived_at") - F.col("event_ms")).alias("delay_ms")), "lateness-rows")
+        _behind(F.unix_millis("arrived_at"), "event_ms").alias("delay_ms")), "lateness-rows")
     scanned = running(rows, ["key"], ["arrival_seq"], sequence_bucket("arrival_seq"),
                       {"_seen_max": ("max", "event_ms")}, inclusive=False)
     per_key = scanned.groupBy("key").agg(

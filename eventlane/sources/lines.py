@@ -10,12 +10,17 @@ def _line():
     return F.regexp_replace("value", "\r\\z", "").alias("line")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, folders: str | None = None) -> DataFrame:
     """One row per line (column ``line``) of the text files under ``path``.
 
+    Where files lie in folders named ``<folders>=<value>``, the value comes along in a column of
+    that name, as text.
     Lines end at ``\\n`` or ``\\r\\n``; a carriage return inside a line is part of it.
     """
-    return spark.read.option("lineSep", "\n").text(path).select(_line())
+    reader = spark.read.option("lineSep", "\n")
+    if folders:
+        return reader.schema(f"value string, {folders} string").text(path).select(folders, _line())
+    return reader.text(path).select(_line())
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_trigger: int | None = None

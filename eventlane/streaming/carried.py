@@ -17,7 +17,7 @@ from eventlane.operators.ordered import running, sequence_bucket
 from eventlane.operators.windows import firings
 
 
-def _carried(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+def carried(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
     """What the previous micro-batch wrote; nothing before the first."""
     if not batch_id:
         return spark.createDataFrame([], schema)
@@ -38,7 +38,7 @@ def running_count_writer(out: str, totals: str, key: str, order: list[str], name
     the folder for the counts that go from batch to batch.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        before = _carried(batch.sparkSession, totals, batch_id, f"{key} string, n long")
+        before = carried(batch.sparkSession, totals, batch_id, f"{key} string, n long")
         rows = batch.persist()
         try:
             counted = running(rows, [key], order, sequence_bucket(order[0]),
@@ -60,12 +60,12 @@ def count_window_writer(out: str, totals: str, size: int = 5, slide: int = 3
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = _carried(spark, totals, batch_id, "line string, n long")
-        waiting = _carried(spark, out, batch_id, "line string, fire_no long, line_id long, fired boolean")
+        before = carried(spark, totals, batch_id, "line string, n long")
+        waiting = carried(spark, out, batch_id, "line string, fire_no long, line_id long, fired boolean")
         rows = batch.persist()
         try:
             _totals(rows, before, "line").write.mode("overwrite").parquet(f"{totals}/batch_id={batch_id}")
-            counts = _carried(spark, totals, batch_id + 1, "line string, n long").withColumnRenamed("line", "of")
+            counts = carried(spark, totals, batch_id + 1, "line string, n long").withColumnRenamed("line", "of")
             numbered = running(rows, ["line"], ["line_id"], sequence_bucket("line_id"),
                                {"row_no": ("count", F.lit(1))}, key_totals={"n": ("count", F.lit(1))},
                                before=before.withColumn("row_no", F.col("n")))

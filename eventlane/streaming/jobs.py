@@ -22,8 +22,8 @@ from eventlane.sinks.topic import FolderTopic, header_value, to_records
 from eventlane.sources.tables import read_table
 from eventlane.streaming import state as keyed_state
 from eventlane.streaming.carried import count_window_writer, running_count_writer
-from eventlane.streaming.replay import (Replay, batch_folder_writer, latest_per_key,
-                                        read_batches, run_available, work_folder)
+from eventlane.streaming.replay import (Replay, batch_folder_writer, far_future,
+                                        latest_per_key, read_batches, run_available, work_folder)
 
 
 def _lines(spark: SparkSession, base: str, feed: str | None) -> DataFrame:
@@ -118,6 +118,12 @@ def stream_dedupe_envelopes(spark: SparkSession, base: str, delay: str = "1 hour
     return read_batches(spark, f"{work}/out", None).drop("batch_id")
 
 
+def account_totals_stream(txns: DataFrame, delay: str = "1 day") -> DataFrame:
+    """Running count and total amount of each account's distinct transactions."""
+    return (first_deliveries(txns, ["txn_id"], delay)
+            .groupBy("account_id").agg(F.count("*").alias("txns"), F.sum("amount").alias("total")))
+
+
 def stream_account_totals(spark: SparkSession, base: str, delay: str = "1 day") -> DataFrame:
     """Per account: distinct transactions and the sum of their amounts, as a stream.
 
@@ -127,8 +133,7 @@ def stream_account_totals(spark: SparkSession, base: str, delay: str = "1 day")
     work = work_folder(spark, "account-totals")
     txns = read_table(spark, base, "account_txns", ["txn_id", "account_id", "txn_ts", "amount"])
     replay = Replay(txns, f"{work}/input", F.col("txn_id"))
-    totals = (first_deliveries(replay.stream(spark), ["txn_id"], delay)
-              .groupBy("account_id").agg(F.count("*").alias("txns"), F.sum("amount").alias("total")))
+    totals = account_totals_stream(replay.stream(spark), delay)
     replay.run(spark, _update_writer(totals, f"{work}/out"), f"{work}/checkpoint")
     return latest_per_key(read_batches(spark, f"{work}/out", None), ["account_id"])
 
@@ -172,7 +177,7 @@ def stream_session_members(spark: SparkSession, base: str) -> DataFrame:
                                       lambda df, _: df.where(F.col("line") != END_MARKER))
     replay.run(spark, lambda: out.writeStream.outputMode("append").foreachBatch(drop_marker),
                f"{work}/checkpoint",
-               end_marker={"line": END_MARKER, "line_id": -1, "arrived_at": _far_future(spark)})
+               end_marker={"line": END_MARKER, "line_id": -1, "arrived_at": far_future(spark)})
     spans = read_batches(spark, f"{work}/out", None).select(
         F.col("line").alias("of"), "session_start", "session_end",
         F.explode(F.sequence(time_bucket("session_start"), time_bucket("session_end"))).alias("in"))
@@ -183,10 +188,6 @@ def stream_session_members(spark: SparkSession, base: str) -> DataFrame:
         "line", "session_start", "session_end", "line_id")
 
 
-def _far_future(spark: SparkSession):
-    return spark.sql("SELECT TIMESTAMP'9999-12-31 00:00:00' AS t").first()["t"]
-
-
 def stream_count_windows(spark: SparkSession, base: str) -> DataFrame:
     """Count windows over socket lines keyed by text, with totals carried across batches."""
     work = work_folder(spark, "stream-count-windows")
@@ -202,7 +203,7 @@ FAR_FUTURE_MS = 253_402_214_400_000
 
 
 def _timed_marker(spark: SparkSession) -> dict:
-    return {"arrival_seq": -1, "arrived_at": _far_future(spark),
+    return {"arrival_seq": -1, "arrived_at": far_future(spark),
             "line": f"{END_MARKER},{FAR_FUTURE_MS}"}
 
 

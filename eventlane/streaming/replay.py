@@ -114,6 +114,11 @@ def run_available(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def far_future(spark: SparkSession):
+    """An event time later than any in the data, for the row that marks the end of an input."""
+    return spark.sql("SELECT TIMESTAMP'9999-12-31 00:00:00' AS t").first()["t"]
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared checkpoint root for one run of a stream job."""
     return scratch_path(spark, name)

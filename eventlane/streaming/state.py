@@ -1,8 +1,11 @@
-"""Keyed state carried across micro-batches with ``applyInPandasWithState``."""
+"""Keyed state carried across micro-batches, for a caller's rule or with timers."""
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import pandas as pd
+from pyspark.sql import SparkSession
 
 
 def keyed_process(rule, order_cols: list[str], output_schema: str, state_schema: str):
@@ -26,3 +29,15 @@ def keyed_process(rule, order_cols: list[str], output_schema: str, state_schema:
         if outputs:
             yield pd.DataFrame(outputs, columns=out_names)
     return step
+
+
+@contextmanager
+def timer_state(spark: SparkSession):
+    """Streams started inside keep their state in RocksDB, which state with timers needs."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before) if before else spark.conf.unset(setting)

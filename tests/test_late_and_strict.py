@@ -7,6 +7,7 @@ from eventlane.functions.lines import timed_line_columns
 from eventlane.operators.callbacks import reduce_by
 from eventlane.operators.lateness import flag_late, window_stats
 from eventlane.operators.windows import count_window_members
+from eventlane.plans import text, timed
 from eventlane.streaming.jobs import deduplicated_records, first_deliveries
 
 
@@ -40,7 +41,8 @@ def test_an_old_transaction_counts(spark, tmp_path):
 
 def test_only_whole_objects_are_envelopes(spark):
     good = ['{"data":[]}', ' {"data":[{"a":1}]}\n']
-    bad = ['{"data":[]} junk', '{"data":[]}{"data":[]}', '{"data":[]},{"data":[]}', "[]", "", '{"data":[]', "1"]
+    bad = ['{"data":[]} junk', '{"data":[]}{"data":[]}', '{"data":[]},{"data":[]}', "[]", '{"data":[{"a":1}]}],"n":{}}',
+           '{"data":[]}],[0', '{"data":[]},0],[0', "", '{"data":[]', "1"]
     df = spark.createDataFrame([(p,) for p in good + bad], "payload string")
     found = {r.payload: r.reason for r in df.select("payload", envelope_columns()["reason"].alias("reason")).collect()}
     assert all(found[p] is None for p in good) and all(found[p] == "not_json" for p in bad)
@@ -74,3 +76,28 @@ def test_reduce_keeps_64_bit_values(spark):
     df = spark.createDataFrame([("a", big), ("a", None), ("b", None), (None, 1), (None, 2)], "k string, v long")
     found = {r.k: r.value for r in reduce_by(df, "k", "v", max, "long").collect()}
     assert found == {"a": big, "b": None, None: 2}
+
+
+def test_window_jobs_take_every_accepted_time(spark, tmp_path):
+    least, most = -(2**63), 2**63 - 1
+    lines = [(1, f"a,{least}"), (2, "a,5000"), (3, f"b,{least + 1}"), (4, f"a,{most}"), (5, "a,7000")]
+    spark.createDataFrame(lines, "arrival_seq long, line string").withColumn(
+        "arrived_at", F.timestamp_seconds(F.lit(9))).write.parquet(str(tmp_path / "timed_lines.parquet"))
+    base = str(tmp_path)
+    # the least times are late from the start; after the greatest one, so is the last line
+    windows = timed.window_summaries(spark, base).collect()
+    assert sorted((r.key, r.n, r.window_start is None) for r in windows) == [("a", 1, False), ("a", 1, True)]
+    assert {r.key: (r.kept, r.late) for r in timed.late_row_stats(spark, base).collect()} == {"a": (2, 2), "b": (0, 1)}
+    delays = {r.key: (r.rows, r.max_delay_ms, r.median_delay_ms)
+              for r in timed.device_lateness_profile(spark, base).collect()}
+    assert delays == {"a": (4, most, 2000), "b": (1, most, most)}
+    for job in (timed.window_extents, timed.window_extent_report, timed.window_summary_report, timed.late_rows):
+        assert job(spark, base).collect()
+
+
+def test_files_keep_carriage_returns_inside_lines(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_bytes(b"one\rtwo one\r\none")
+    text.word_count_job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    written = spark.read.option("lineSep", "\n").text(str(tmp_path / "out")).collect()
+    assert sorted(r.value for r in written) == ["one\t2", "one\rtwo\t1"]
