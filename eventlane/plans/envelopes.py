@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlane.functions.json import NO_DATA
 from eventlane.operators import envelopes as env
 from eventlane.operators import lookup
 from eventlane.session import scratch_path
@@ -69,8 +70,9 @@ def lookup_change_log(spark: SparkSession, base: str) -> DataFrame:
 def _parsed_records(spark: SparkSession, base: str) -> DataFrame:
     """Distinct records whose payload is a JSON object, with snapshot_id and area."""
     decoded = env.decode_envelopes(env.distinct_records(_records(spark, base)))
-    objects = decoded.where(F.col("doc").isNotNull())
-    return env.enrich(objects, _snapshots(spark, base))
+    # a filter before the join would be pushed below the decode and parse each payload again
+    enriched = env.enrich(decoded.select("*", F.explode_outer(F.array("reason")).alias("kind")), _snapshots(spark, base))
+    return enriched.where(F.col("kind").isNull() | (F.col("kind") == NO_DATA))
 
 
 def lookup_as_of(spark: SparkSession, base: str) -> DataFrame:

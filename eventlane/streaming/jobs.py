@@ -9,19 +9,22 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlane.functions.json import element_columns, parse_variant, student_columns, text_field
+from eventlane.functions.json import element_columns, parse_variant, text_field
 from eventlane.functions.lines import timed_line_columns
 from eventlane.functions.text import space_tokens, whitespace_tokens
 from eventlane.operators import envelopes as env
+from eventlane.operators.joins import join_small
 from eventlane.operators.lookup import Lookup, prepare
 from eventlane.operators.ordered import time_bucket
+from eventlane.plans.accounts import adjacent_alerts
+from eventlane.plans.students import LOAD_WINDOW, decode_students
+from eventlane.plans.students import RECORD_KEY as STUDENT_KEY
 from eventlane.sinks.topic import FolderTopic, header_value, to_records
 from eventlane.sources.tables import read_table
-from eventlane.streaming import state as keyed_state
-from eventlane.streaming.carried import count_window_writer, running_count_writer
+from eventlane.streaming.carried import carried, count_window_writer, running_count_writer
 from eventlane.streaming.replay import (Replay, batch_folder_writer, far_future,
                                         latest_per_key, read_batches, run_available, work_folder)
 
@@ -432,34 +435,54 @@ def relay_lines_to_list(spark: SparkSession, base: str) -> DataFrame:
 
 
 STUDENT_TABLE_COLUMNS = ["name", "age", "create_date"]
+STUDENT_ROW = "broker_ts timestamp, name string, age int, create_date string"
+STUDENT_RECORD = "kafka_partition int, kafka_offset long, broker_ts timestamp, payload string"
 
 
-def student_loader(table_writer, quarantine: str):
-    """``foreachBatch`` body of the loader: decode, insert ok records window after window of
-    5 s, and quarantine the records that cannot be decoded.
+class StudentLoader:
+    """Inserts student records into a table, all records of a 5 s window of arrival as one batch.
 
-    ``table_writer`` gets the table's own columns alone; the JDBC writer adds its batch column.
+    A window is inserted when a later record has come; until then its records go from one
+    micro-batch to the next in a folder. ``table_writer`` gets each window in one partition.
+    With ``apart`` it is alone there, so that a database takes it in one transaction; files of a
+    micro-batch appear together anyway. Records that lag behind an inserted window make another
+    batch. What can't be decoded goes to quarantine.
     """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist()
+
+    def __init__(self, table_writer, folder: str, apart: bool = False):
+        self.table_writer, self.folder, self.apart = table_writer, folder, apart
+
+    def write(self, batch: DataFrame, batch_id: int, end: bool = False) -> None:
+        """``foreachBatch`` body; with ``end``, windows that are still open are inserted too."""
+        spark = batch.sparkSession
+        decoded = decode_students(batch).persist()
         try:
-            load(kept, batch_id)
+            decoded.where("not ok").select(*STUDENT_KEY, "payload").write.mode("overwrite").parquet(
+                f"{self.folder}/quarantine/batch_id={batch_id}")
+            new = decoded.where("ok").select("broker_ts", *STUDENT_TABLE_COLUMNS)
+            rows = carried(spark, f"{self.folder}/open", batch_id, STUDENT_ROW).unionByName(new).withColumn(
+                "load_window", F.window("broker_ts", LOAD_WINDOW))
+            latest = rows.agg(F.max("broker_ts")).first()[0]
+            over = F.lit(True) if end or latest is None else F.col("load_window.end") <= F.lit(latest)
+            ready = self._apart(rows.where(over)) if self.apart else rows.where(over).repartition("load_window")
+            self.table_writer(ready.select(*STUDENT_TABLE_COLUMNS), batch_id)
+            rows.where(~over).drop("load_window").write.mode("overwrite").parquet(f"{self.folder}/open/batch_id={batch_id}")
+            spark.range(1).write.mode("overwrite").parquet(f"{self.folder}/done/batch_id={batch_id}")
         finally:
-            kept.unpersist()
+            decoded.unpersist()
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.select("*", parse_variant("payload").alias("_parsed"))
-        cols = student_columns("payload", F.col("_parsed"))
-        decoded = parsed.select("kafka_partition", "kafka_offset", "broker_ts", "payload",
-                                *[c.alias(n) for n, c in cols.items()])
-        ok = (decoded.where("ok")
-              .withColumn("load_window", F.window("broker_ts", "5 seconds").start)
-              .repartition("load_window").sortWithinPartitions("load_window")
-              .select(*STUDENT_TABLE_COLUMNS))
-        table_writer(ok, batch_id)
-        (decoded.where(~F.col("ok")).select("kafka_partition", "kafka_offset", "payload")
-         .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
-    return process
+    @staticmethod
+    def _apart(rows: DataFrame) -> DataFrame:
+        """Each window in a partition of its own."""
+        numbered = rows.select("load_window").distinct().withColumn(
+            "place", F.row_number().over(Window.orderBy("load_window")) - 1)
+        windows = numbered.count()
+        return join_small(rows, numbered, "load_window", "inner", rows=windows).repartitionById(max(1, windows), "place")
+
+    def finish(self, spark: SparkSession) -> None:
+        """Insert the last windows when the input has ended."""
+        last = spark.read.parquet(f"{self.folder}/done").agg(F.max("batch_id")).first()[0]
+        self.write(spark.createDataFrame([], STUDENT_RECORD), last + 1, end=True)
 
 
 def student_db_load(spark: SparkSession, base: str, jdbc_url: str | None = None,
@@ -479,54 +502,44 @@ def student_db_load(spark: SparkSession, base: str, jdbc_url: str | None = None,
     records = first_deliveries(replay.stream(spark), ["kafka_partition", "kafka_offset"], "1 day")
     table_writer = (replay_safe_jdbc_writer(jdbc_url, table) if jdbc_url
                     else batch_folder_writer(f"{work}/table"))
-    loader = student_loader(table_writer, f"{work}/quarantine")
-    replay.run(spark, lambda: records.writeStream.foreachBatch(loader), f"{work}/checkpoint")
+    loader = StudentLoader(table_writer, f"{work}/loader", apart=jdbc_url is not None)
+    replay.run(spark, lambda: records.writeStream.foreachBatch(loader.write), f"{work}/checkpoint")
+    loader.finish(spark)
     if jdbc_url:
         return spark.read.jdbc(jdbc_url, table).select(*STUDENT_TABLE_COLUMNS)
     return read_batches(spark, f"{work}/table", None).select(*STUDENT_TABLE_COLUMNS)
 
 
-def small_then_large_rule(small: float, large: float, window_s: float):
-    """Fraud rule over an account's transactions in order: alert when a transaction
-    above ``large`` directly follows one below ``small`` within ``window_s`` seconds.
-    State: the previous transaction (txn_id, txn_ts seconds, amount)."""
-    def rule(state, row):
-        ts = row["txn_ts"].timestamp()
-        alerts = []
-        if state is not None:
-            prev_id, prev_ts, prev_amount = state
-            amount = row["amount"]
-            if (prev_amount is not None and amount is not None and prev_amount < small
-                    and amount > large and ts - prev_ts <= window_s):
-                alerts.append({"account_id": row["account_id"], "txn_id": row["txn_id"],
-                               "txn_ts": row["txn_ts"], "amount": amount,
-                               "probe_txn_id": prev_id, "probe_amount": prev_amount})
-        amount = row["amount"]
-        return (int(row["txn_id"]), ts, None if amount != amount else amount), alerts
-    return rule
+LAST_TXN = "account_id long, txn_id long, txn_ts timestamp, amount double"
 
 
-ALERT_SCHEMA = ("account_id long, txn_id long, txn_ts timestamp, amount double, "
-                "probe_txn_id long, probe_amount double")
+def fraud_alert_writer(out: str, last: str):
+    """``foreachBatch`` body of the fraud rule: the batch's transactions are judged together with
+    the last one of each account so far, which goes from batch to batch in ``last``."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        before = carried(batch.sparkSession, last, batch_id, LAST_TXN)
+        rows = batch.select(*before.columns).persist()
+        try:
+            known = before.unionByName(rows)
+            adjacent_alerts(known).join(before.select("txn_id"), "txn_id", "left_anti").write.mode(
+                "overwrite").parquet(f"{out}/batch_id={batch_id}")
+            latest = known.groupBy("account_id").agg(F.max(F.struct("txn_ts", "txn_id", "amount")).alias("t"))
+            latest.select("account_id", "t.txn_id", "t.txn_ts", "t.amount").write.mode("overwrite").parquet(
+                f"{last}/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
+    return process
 
 
 def stream_fraud_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Keyed stateful fraud job over transactions arriving as a stream (arrival order);
-    each account keeps its previous transaction in checkpointed state."""
-    from eventlane.plans.accounts import LARGE_AMOUNT, RULE_WINDOW_SECONDS, SMALL_AMOUNT
-
+    """The fraud rule over transactions that arrive as a stream: each is compared with the one
+    before it on its account, also across micro-batches."""
     work = work_folder(spark, "fraud-alerts")
     txns = read_table(spark, base, "account_txns", ["txn_id", "account_id", "txn_ts", "amount"])
     replay = Replay(txns, f"{work}/input", F.col("txn_id"))
-    fn = keyed_state.keyed_process(small_then_large_rule(SMALL_AMOUNT, LARGE_AMOUNT,
-                                                         RULE_WINDOW_SECONDS),
-                                   ["txn_ts", "txn_id"], ALERT_SCHEMA,
-                                   "txn_id long, ts double, amount double")
-    alerts = (first_deliveries(replay.stream(spark), ["txn_id"], "1 day")
-              .groupBy("account_id").applyInPandasWithState(
-                  fn, ALERT_SCHEMA, "txn_id long, ts double, amount double", "append",
-                  "NoTimeout"))
-    replay.run(spark, _append_writer(alerts, f"{work}/out"), f"{work}/checkpoint")
+    stream = first_deliveries(replay.stream(spark), ["txn_id"], "1 day")
+    writer = fraud_alert_writer(f"{work}/out", f"{work}/last")
+    replay.run(spark, lambda: stream.writeStream.foreachBatch(writer), f"{work}/checkpoint")
     return read_batches(spark, f"{work}/out", None).drop("batch_id")
 
 

@@ -1,36 +1,12 @@
-"""Keyed state carried across micro-batches, for a caller's rule or with timers."""
+"""Settings for streams whose state has timers."""
 
 from __future__ import annotations
 
 from contextlib import contextmanager
 
-import pandas as pd
 from pyspark.sql import SparkSession
 
 
-def keyed_process(rule, order_cols: list[str], output_schema: str, state_schema: str):
-    """State function running a caller's ``rule`` over each key's rows in order.
-
-    ``rule(state, row) -> (state, outputs)`` sees one row at a time (a dict) with
-    the key's state (a tuple, or None at first) and returns the new state and a
-    list of output dicts. Rows of a micro-batch are sorted by ``order_cols``.
-    """
-    out_names = [f.strip().split(" ")[0] for f in output_schema.split(",")]
-
-    def step(key, frames, state):
-        pdf = pd.concat(list(frames)).sort_values(order_cols)
-        current = state.get if state.exists else None
-        outputs = []
-        for row in pdf.to_dict("records"):
-            current, emitted = rule(current, row)
-            outputs.extend(emitted)
-        if current is not None:
-            state.update(current)
-        if outputs:
-            yield pd.DataFrame(outputs, columns=out_names)
-    return step
-
-
 @contextmanager
 def timer_state(spark: SparkSession):
     """Streams started inside keep their state in RocksDB, which state with timers needs."""

@@ -25,6 +25,12 @@ def test_native_jobs_run_no_python(spark, sf001):
         assert "EvalPython" not in p and "PythonUDF" not in p
 
 
+def test_payloads_are_parsed_once(spark, sf001):
+    once = plan(E.clean_enrich_batch(spark, sf001)).count("parseJson")
+    for job in (E.lookup_as_of, E.lookup_misses):
+        assert 0 < plan(job(spark, sf001)).count("parseJson") <= once
+
+
 def test_fact_windows_are_partitioned(spark, sf001):
     for df in (T.window_summaries(spark, sf001), X.count_windows(spark, sf001),
                X.session_members(spark, sf001), T.device_sessions(spark, sf001)):

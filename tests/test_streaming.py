@@ -1,8 +1,12 @@
 """Each stream job, replayed over several micro-batches, equals its batch form."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same, normalized
+from eventlane.plans import accounts as A
 from eventlane.plans import envelopes as E
 from eventlane.plans import students as S
 from eventlane.plans import text as X
@@ -95,30 +99,40 @@ def test_stream_window_summaries_close_only_complete_windows(spark, sf001):
         assert r.first_time <= r.last_time
 
 
-def test_stream_fraud_rule_over_made_up_transactions(spark):
-    from eventlane.streaming import state as keyed_state
-    from datetime import datetime
-    import pandas as pd
-
-    rule = J.small_then_large_rule(1.0, 500.0, 600)
-    step = keyed_state.keyed_process(rule, ["txn_ts", "txn_id"], J.ALERT_SCHEMA,
-                                     "txn_id long, ts double, amount double")
-
-    class State:
-        exists, get = False, None
-
-        def update(self, v):
-            self.exists, self.get = True, v
-
-    st = State()
-    # made-up transactions for the test, split over two micro-batches
-    b1 = pd.DataFrame({"txn_id": [1], "account_id": [7], "txn_ts": [datetime(2026, 3, 2, 10)],
-                       "amount": [0.5]})
-    b2 = pd.DataFrame({"txn_id": [2], "account_id": [7],
-                       "txn_ts": [datetime(2026, 3, 2, 10, 5)], "amount": [900.0]})
-    assert list(step((7,), iter([b1]), st)) == []
-    out = list(step((7,), iter([b2]), st))
-    assert len(out) == 1 and out[0]["probe_txn_id"].tolist() == [1]
+def test_fraud_rule_reaches_across_micro_batches(spark, tmp_path):
+    # made-up transactions; the third batch repeats no alert for the last one of the second
+    batches = [[(1, 7, 0, 0.5)], [(2, 7, 300, 900.0), (3, 8, 0, 0.5), (4, 8, 601, 900.0)], [(5, 7, 200, 0.2), (6, 7, 400, 600.0)]]
+    write = J.fraud_alert_writer(str(tmp_path / "out"), str(tmp_path / "last"))
+    for i, rows in enumerate(batches):
+        txns = spark.createDataFrame(rows, "txn_id long, account_id long, s long, amount double")
+        write(txns.withColumn("txn_ts", F.timestamp_seconds("s")), i)
+        write(txns.withColumn("txn_ts", F.timestamp_seconds("s")), i)  # a batch may run again
+    alerts = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert [(r.txn_id, r.probe_txn_id) for r in alerts] == [(2, 1)]
+
+
+def test_fraud_stream_equals_batch_when_in_time_order(spark, tmp_path):
+    rng = random.Random(3)
+    rows = [(i, rng.choice((1, 1, 2, 3)), i * 40, rng.choice((0.5, 20.0, 700.0))) for i in range(400)]
+    spark.createDataFrame(rows, "txn_id long, account_id long, s long, amount double").withColumn(
+        "txn_ts", F.timestamp_seconds("s")).drop("s").write.parquet(str(tmp_path / "account_txns.parquet"))
+    same_frames(J.stream_fraud_alerts(spark, str(tmp_path)), A.account_fraud_alerts(spark, str(tmp_path)))
+
+
+def test_each_window_is_inserted_at_once(spark, tmp_path):
+    inserted = []
+
+    def keep(rows, batch_id):
+        parts = rows.groupBy(F.spark_partition_id()).agg(F.sort_array(F.collect_list("name")).alias("names"))
+        inserted.extend(tuple(r.names) for r in parts.collect())
+
+    loader = J.StudentLoader(keep, str(tmp_path), apart=True)
+    for i, names in enumerate((("a0", "b1", "c6"), ("d7", "e12"), ("f13",))):  # made-up names end in their second
+        rows = [(0, int(n[1:]), int(n[1:]), f'{{"name":"{n}"}}') for n in names]
+        loader.write(spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, s long, payload string")
+                     .withColumn("broker_ts", F.timestamp_seconds("s")).drop("s"), i)
+    loader.finish(spark)
+    assert inserted == [("a0", "b1"), ("c6", "d7"), ("e12", "f13")]
 
 
 def test_start_clean_enrich_on_a_file_stream(spark, sf001):
