@@ -19,8 +19,8 @@ def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
     held = None
     for last, batch in _marked(batches):
         if batch is not None and batch.num_rows:
-            held = batch if held is None else pa.Table.from_batches(
-                [held, batch]).combine_chunks().to_batches()[0]
+            batch = _large(batch)
+            held = batch if held is None else pa.concat_batches([held, batch])
         if held is None:
             continue
         key = np.stack([held[c].to_numpy() for c in _KEYS])
@@ -31,6 +31,12 @@ def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
             held = held.slice(cuts[-1]) if cuts[-1] < held.num_rows else None
 
 
+def _large(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch with binary columns that may hold more than 2 GiB when batches are joined."""
+    return batch.cast(pa.schema([f.with_type(pa.large_binary()) if pa.types.is_binary(f.type) else f
+                                 for f in batch.schema]))
+
+
 def _marked(batches):
     for batch in batches:
         yield False, batch

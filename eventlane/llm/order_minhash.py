@@ -8,6 +8,7 @@ hashes them together. Equal k-mers are numbered by occurrence, so repetitions co
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from eventlane.llm.words import mix, shingle_hashes, word_hashes
 SLOTS, PICKED, WORDS = 64, 2, 2
 # Longer words are cut every so many bytes: text without spaces has k-mers too.
 LONGEST_WORD = 12
+# K-mers hashed at a time.
+BLOCK = 1 << 16
 DIGITS = 4  # hexadecimal digits of a slot
 
 _RNG = np.random.default_rng(8)
@@ -26,6 +29,20 @@ _FLIP = _RNG.integers(0, 2**32, (SLOTS, 1), dtype=np.uint32)
 _SPREAD = _RNG.integers(0, 2**32, (SLOTS, 1), dtype=np.uint32) | np.uint32(1)
 
 
+def _smallest(kmers: np.ndarray) -> np.ndarray:
+    """Places of the ``PICKED`` smallest k-mers by each hash function, a block of the text at a time."""
+    rows, best, places = np.arange(SLOTS), [], []
+    for start in range(0, len(kmers), BLOCK):
+        values = (kmers[start : start + BLOCK] ^ _FLIP) * _SPREAD
+        for _ in range(min(PICKED, values.shape[1])):
+            place = values.argmin(axis=1)
+            best.append(values[rows, place])
+            places.append(place + start)
+            values[rows, place] = 2**32 - 1
+    order = np.argsort(np.stack(best, axis=1), axis=1, kind="stable")[:, :PICKED]
+    return np.take_along_axis(np.stack(places, axis=1), order, axis=1)
+
+
 def order_fingerprint(text: str | None) -> str:
     """The fingerprint of a whole text: ``SLOTS`` times ``DIGITS`` hexadecimal digits.
 
@@ -41,12 +58,7 @@ def order_fingerprint(text: str | None) -> str:
     numbered = np.empty_like(kmers)
     numbered[order] = mix(ordered + (place - first).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
-    values = ((numbered >> np.uint64(32)).astype(np.uint32) ^ _FLIP) * _SPREAD
-    rows = np.arange(SLOTS)
-    picked = np.empty((SLOTS, min(PICKED, len(kmers))), np.int64)
-    for i in range(picked.shape[1]):
-        picked[:, i] = values.argmin(axis=1)
-        values[rows, picked[:, i]] = 2**32 - 1
+    picked = _smallest((numbered >> np.uint64(32)).astype(np.uint32))
     slots = np.zeros(SLOTS, np.uint64)
     for column in np.sort(picked, axis=1).T:
         slots = mix(slots * np.uint64(31) + numbered[column])
@@ -55,11 +67,14 @@ def order_fingerprint(text: str | None) -> str:
 
 def order_fingerprints(documents: DataFrame, texts: dict[str, str], keep: list[str]) -> DataFrame:
     """The columns ``keep`` of ``documents`` and a fingerprint of each column of ``texts``,
-    which maps a text column to the new column's name. Null texts count as empty."""
+    which maps a text column to the new column's name. Null texts count as empty, and equal texts
+    have equal fingerprints; repeated rows are kept."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [pa.array([order_fingerprint(t.as_py()) for t in batch[c]], pa.string())
-                      for c in texts]
+            known = lru_cache(maxsize=4)(order_fingerprint)  # neighbours may share a text
+            prints = [pa.array(column, pa.string()) for column in zip(*(
+                [known(t.as_py()) for t in row] for row in zip(*(batch[c] for c in texts))))] or [
+                pa.array([], pa.string())] * len(texts)
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), *prints],
                                              [*keep, *texts.values()])
 

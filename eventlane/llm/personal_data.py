@@ -186,8 +186,8 @@ def personal_data(documents: DataFrame) -> DataFrame:
                         "contexts")
     best = _scored_instances(links).where(F.col("score") >= ACCEPTED).groupBy("instance").agg(
         F.max(F.struct("score", "kind"))["kind"].alias("as"))
-    # rows of one doc_id are told apart by what was found in them
-    place = F.xxhash64("doc_id", "base_sha256", F.transform("found", lambda x: x["instance"]))
+    # rows of one doc_id are told apart by what was found in them, and where
+    place = F.xxhash64("doc_id", "base_sha256", F.transform("found", lambda x: F.struct(x["start"], x["instance"])))
     more = scanned.select(place.alias("place"), F.explode("found").alias("x")).where("x.kind < 0").select(
         "place", "x.start", "x.end", "x.instance").join(best, "instance").groupBy("place").agg(
         F.array_sort(F.collect_set(F.struct("start", (-F.col("end")).alias("back"), F.col("as").alias("kind"))))

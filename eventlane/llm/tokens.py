@@ -40,7 +40,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # these become single ids wherever they stand in a text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kept = kept
         self.known: dict[str, bytes] = {}
         self.marks = {m: self._encode([m])[0] for m in ".,;:!?"}
@@ -69,7 +70,7 @@ class Encoder:
         """Ids of the whole text (none for a null text), without an end id."""
         if not text:
             return b""
-        if _INNER_SPACE.search(text):
+        if _INNER_SPACE.search(text) or any(t in text for t in self.special):
             return self._encode([text])[0]
         first, *rest = text.split(" ")
         known = self.known
