@@ -1,14 +1,17 @@
 """Toxicity of texts by a weighted finite-state grammar of clauses.
 
-Five small transducers read a clause word by word: insults and threats emit a weight; a
-target near them raises it, a negation just before lowers it, and so does reported speech.
-A text is as toxic as its matched clauses make it together. Weights of insults come from
-labelled documents: word beginnings that toxic documents hold and others don't, which
-follows inflection in any language, next to a short general list.
+Small transducers read a clause word by word, side by side: one for insults and threats, one for
+targets, one for negation and one for reported speech. Together they give each insult or threat a
+weight: more with a target, less when negated or reported. A text is as toxic as its clauses
+make it together. Weights of insults come from labelled documents: word beginnings that toxic
+documents hold and others don't, which follows inflection in any language, next to a short
+general list.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,24 +35,51 @@ COVERED = 0.01
 # Expected number of stems that would be learned by chance.
 CHANCE = 0.02
 
-# General insults, with the weight of one plain mention.
-INSULTS = ("asshole", "bastard", "bitch", "clown", "disgusting", "idiot", "imbecile", "loser", "moron",
-           "pathetic", "scum", "stupid", "trash", "worthless", "abschaum", "arschloch", "dummkopf",
-           "connard", "crétin", "imbécile", "salaud", "cabrón", "estúpido", "imbécil")
+# General insults. Some are plain words as well, and weigh little without a target.
+INSULTS = ("asshole", "bastard", "bitch", "idiot", "imbecile", "moron", "scum", "abschaum", "arschloch",
+           "dummkopf", "connard", "crétin", "imbécile", "salaud", "cabrón", "imbécil")
 INSULT_WEIGHT = 0.85
-# Threats count in full only with a target in their clause.
+PLAIN_INSULTS = ("clown", "disgusting", "loser", "pathetic", "stupid", "trash", "worthless", "estúpido")
+PLAIN_WEIGHT = 0.46
+GENERAL = dict.fromkeys(INSULTS, INSULT_WEIGHT) | dict.fromkeys(PLAIN_INSULTS, PLAIN_WEIGHT)
+# Threats count only with somebody they are aimed at.
 THREATS = ("kill", "murder", "strangle", "hurt", "umbringen", "töten", "tuer", "matar")
-THREAT_WEIGHT, AIMLESS = 0.8, 0.1
-TARGETS = frozenset(("you", "your", "he", "she", "they", "him", "them", "du", "dich", "dir", "ihr", "tu",
-                     "te", "toi", "vous", "tú", "ti", "usted"))
+THREAT_WEIGHT, AIMLESS = 0.88, 0.1
+# Who is spoken to or of; as objects they follow a threat, or stand before it in some languages.
+TARGETS = frozenset(("you", "your", "you're", "he", "she", "they", "him", "them", "her", "du", "dich", "dir", "ihr",
+                     "tu", "te", "toi", "vous", "tú", "ti", "usted"))
+AIMED_BEFORE = frozenset(("dich", "dir", "euch", "te", "toi", "vous", "ti"))
+AIMED_AFTER = frozenset(("you", "your", "him", "her", "them", "dich", "te", "toi", "ti"))
 NEGATIONS = frozenset(("not", "never", "no", "isn't", "aren't", "wasn't", "kein", "keine", "nicht", "pas",
                        "jamais", "nunca"))
+CONTRASTS = frozenset(("but", "sondern", "aber", "mais", "pero", "sino"))
 REPORTS = frozenset(("said", "says", "wrote", "called", "quoted", "sagte", "schrieb", "disait", "écrit",
                      "dijo", "escribió"))
-# How far, in words, a target or a negation reaches, and what each context does to a weight.
-REACH_TARGET, REACH_NEGATION = 4, 2
-TARGETED, NEGATED, REPORTED = 1.1, 0.5, 0.8
-CLAUSE_ENDS = ".!?;:\n"
+# How far, in words, a target and a negation reach, and what each context makes of a weight.
+REACH_TARGET, REACH_NEGATION = 5, 7
+TARGETED, NEGATED, REPORTED = 1.1, 0.5, 0.7
+SURE = 0.99
+_CLAUSE_END = re.compile(r"[.!?;\n]")
+_WORD = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)?")
+
+
+def _target(words: list[str], near: frozenset[str]) -> list[bool]:
+    """Whether a word of ``near`` stands up to ``REACH_TARGET`` words before each word."""
+    out, left = [], 0
+    for word in words:
+        out.append(left > 0)
+        left = REACH_TARGET if word in near else left - 1
+    return out
+
+
+def _negated(words: list[str]) -> list[bool]:
+    """Whether each word is in reach of a negation, which ends at a new target or a contrast."""
+    out, left = [], 0
+    for word in words:
+        out.append(left > 0)
+        left = (REACH_NEGATION if word in NEGATIONS else
+                0 if word in TARGETS or word in CONTRASTS else left - 1)
+    return out
 
 
 class Grammar:
@@ -65,34 +95,44 @@ class Grammar:
             self.words.add_word(stem, (stem, weight))
         self.words.make_automaton()
 
-    def clause(self, before: list[str], after: list[str], weight: float | None) -> float:
-        """The weight that a match emits after the transducers have read its clause."""
-        target = negation = reported = 0
-        for word in before:
-            target = REACH_TARGET if word in TARGETS else max(0, target - 1)
-            negation = REACH_NEGATION if word in NEGATIONS else max(0, negation - 1)
-            reported |= word in REPORTS
-        aimed = target or any(w in TARGETS for w in after[:REACH_TARGET])
-        if weight is None:
-            weight = THREAT_WEIGHT if aimed else AIMLESS
-        elif aimed:
-            weight = min(0.99, weight * TARGETED)
-        return weight * (NEGATED if negation else 1) * (REPORTED if reported else 1)
+    @staticmethod
+    def clause(words: list[str], found: dict[int, float | None]) -> list[float]:
+        """What the transducers give for the words ``found`` (place: weight, None for threats)."""
+        def after(near: frozenset[str]) -> list[bool]:
+            return _target(words[::-1], near)[::-1]
+
+        aimed = [a or b for a, b in zip(_target(words, TARGETS), after(TARGETS))]
+        threatened = [a or b for a, b in zip(_target(words, AIMED_BEFORE), after(AIMED_AFTER))]
+        negated, reported = _negated(words), not REPORTS.isdisjoint(words)
+        out = []
+        for place, weight in found.items():
+            if weight is None:
+                weight = THREAT_WEIGHT if threatened[place] else AIMLESS
+            elif aimed[place]:
+                weight = min(SURE, max(weight, INSULT_WEIGHT) * TARGETED)
+            out.append(weight * (NEGATED if negated[place] else 1) * (REPORTED if reported else 1))
+        return out
 
     def score(self, text: str | None) -> float:
         text = (text or "").lower()
-        clean, last = 1.0, -1
+        matches, last = {}, -1
         for end, (stem, weight) in self.words.iter(text):
             start = end - len(stem) + 1
-            if start <= last or start and text[start - 1].isalpha():
-                continue  # inside a word
-            last = end
-            left = max(text.rfind(c, max(0, start - 200), start) for c in CLAUSE_ENDS) + 1
-            before = text[max(left, start - 200) : start].split()
-            after = text[end + 1 : end + 60].split()
-            clean *= 1 - self.clause(before, after, weight)
-            if clean < 1e-6:
-                break
+            if start > last and not (start and text[start - 1].isalpha()):  # at the start of a word
+                matches[start], last = weight, end
+        if not matches:
+            return 0.0
+        ends = [m.start() for m in _CLAUSE_END.finditer(text)]
+        clauses: dict[int, list[int]] = {}
+        for start in matches:
+            clauses.setdefault(bisect(ends, start), []).append(start)
+        clean = 1.0
+        for i, starts in clauses.items():
+            words = list(_WORD.finditer(text, ends[i - 1] + 1 if i else 0, ends[i] if i < len(ends) else len(text)))
+            begins = [w.start() for w in words]
+            found = {bisect(begins, start) - 1: matches[start] for start in starts}
+            for weight in self.clause([w.group() for w in words], found):
+                clean *= 1 - weight
         return 1 - clean
 
 
@@ -142,10 +182,9 @@ def learn_insults(labelled: DataFrame) -> tuple[tuple[str, float], ...]:
         rows = rows.dropDuplicates([mark])
     rows = rows.select("text", "toxic").persist()
     sizes = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    general = dict.fromkeys(INSULTS, INSULT_WEIGHT)
     if not sizes.get(1) or not sizes.get(0):
         rows.unpersist()
-        return tuple(sorted(general.items()))
+        return tuple(sorted(GENERAL.items()))
     share = sizes[1] / (sizes[0] + sizes[1])
     found = rows.select("text", "toxic").mapInArrow(_stems, "stem string, toxic long, clean long").groupBy(
         "stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(
@@ -169,7 +208,7 @@ def learn_insults(labelled: DataFrame) -> tuple[tuple[str, float], ...]:
             stem = longer[0]
         toxic, clean = good[stem]
         learned[stem] = round((toxic + 0.5) / (toxic + clean + 1), 4)
-    return tuple(sorted((general | learned).items()))
+    return tuple(sorted((GENERAL | learned).items()))
 
 
 def score_toxicity(documents: DataFrame, insults: tuple[tuple[str, float], ...], keep: list[str]
@@ -177,7 +216,7 @@ def score_toxicity(documents: DataFrame, insults: tuple[tuple[str, float], ...],
     """Score the whole ``text`` of each of ``documents``.
 
     Returns ``document`` (the columns ``keep``) and ``score`` (0 to 1). Null and empty texts
-    score 0.
+    score 0; repeated rows are scored alike and kept.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grammar = _grammar(insults)
