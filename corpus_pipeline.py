@@ -15,10 +15,14 @@ from eventlane.llm.near_duplicates import near_duplicates
 from eventlane.llm.packing import pack_documents
 from eventlane.llm.tokens import vocabulary_path
 from eventlane.llm.toxicity import REJECTED, insults_of_labels, score_toxicity
-from eventlane.session import materialize
+from eventlane.session import intermediate_tables, materialize
 from eventlane.sources.tables import read_table
 
 
+# Columns that exist for a moment only, under names that no table has.
+TEXT, KEPT = "corpus_pipeline text", "corpus_pipeline kept"
+
+
 def _with_text(documents: DataFrame, text) -> DataFrame:
     """Replace the text, and its length where the documents state one."""
     changed = documents.withColumn("text", text)
@@ -40,9 +44,9 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates, and one of repeated rows."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").withColumn(
-        "_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias(KEPT)).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col(KEPT)), "left_semi").withColumn(
+        TEXT, F.xxhash64("text")).dropDuplicates(["doc_id", TEXT]).drop(TEXT)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +59,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     # the last copy may hold a part of the words
     text = F.when((F.col("copy") > F.col("repeats")) & (F.col("extra") < F.col("size")),
                   first_words(F.col("row.text"), F.col("extra"))).otherwise(F.col("row.text"))
-    return _with_text(copies.select("row.*", text.alias("_text")), F.col("_text")).drop("_text")
+    return _with_text(copies.select("row.*", text.alias(TEXT)), F.col(TEXT)).drop(TEXT)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,8 +78,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``; each result is written to the shared
-    checkpoint folder, so a later stage never repeats an earlier one."""
+    checkpoint folder, so a later stage never repeats an earlier one. What a stage writes on
+    its way is deleted when its result is there."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        with intermediate_tables(spark):
+            docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"), lasting=True)
     return STAGES[-1][1](spark, docs, sf_dir)

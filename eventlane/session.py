@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,9 +54,33 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+# Folders of intermediate tables that the enclosing ``intermediate_tables`` blocks delete.
+_made: list[list[str]] = []
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession):
+    """Delete the tables that ``materialize`` writes inside the block when it ends.
+
+    Write the result that is wanted before then, with ``lasting`` or elsewhere.
+    """
+    _made.append([])
+    try:
+        yield
+    finally:
+        for path in _made.pop():
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def materialize(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder under the shared checkpoint root and read
-    it back: one job, lineage cut, and file sizes the planner can use to size joins."""
+    it back: one job, lineage cut, and file sizes the planner can use to size joins.
+
+    Within ``intermediate_tables`` the folder is deleted at its end, unless it is ``lasting``.
+    """
     path = scratch_path(df.sparkSession, name)
+    if _made and not lasting:
+        _made[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

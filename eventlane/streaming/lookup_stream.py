@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from eventlane.operators import envelopes as env
 from eventlane.operators.joins import join_small
 from eventlane.operators.lookup import Lookup, good_reads, lookup_as_of, prepare
+from eventlane.session import intermediate_tables
 from eventlane.sources.tables import read_table
 from eventlane.streaming.carried import carried
 from eventlane.streaming.jobs import CLEAN_COLUMNS, deduplicated_records
@@ -57,9 +58,10 @@ class WithLookupReads:
             complete_to = complete_to or reads.agg(F.max("read_at")).first()[0] or datetime(1970, 1, 1)
             records = kept.where("kafka_offset is not null").select("kafka_partition", "kafka_offset", "broker_ts", "payload")
             waiting = carried(spark, f"{self.folder}/waiting", batch_id, RECORDS)
-            out, wait = self.step(waiting.unionByName(records), prepare(reads), complete_to)
-            out.write.mode("overwrite").parquet(f"{self.folder}/out/batch_id={batch_id}")
-            wait.write.mode("overwrite").parquet(f"{self.folder}/waiting/batch_id={batch_id}")
+            with intermediate_tables(spark):
+                out, wait = self.step(waiting.unionByName(records), prepare(reads), complete_to)
+                out.write.mode("overwrite").parquet(f"{self.folder}/out/batch_id={batch_id}")
+                wait.write.mode("overwrite").parquet(f"{self.folder}/waiting/batch_id={batch_id}")
             spark.range(1).write.mode("overwrite").parquet(f"{self.folder}/done/batch_id={batch_id}")
         finally:
             kept.unpersist()

@@ -1,5 +1,6 @@
 """Operators on small inputs built here, including odd rows, against direct computations."""
 
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -14,6 +15,15 @@ from eventlane.operators import lateness, quantiles, routing, sessions
 from eventlane.operators.ordered import running, sequence_bucket, time_bucket
 from eventlane.operators.windows import count_window_members
 from eventlane.plans.records import render_person
+from eventlane.session import intermediate_tables, materialize
+
+
+def test_intermediate_tables_go_and_lasting_ones_stay(spark):
+    with intermediate_tables(spark):
+        on_the_way = materialize(spark.range(5), "on-the-way")
+        result = materialize(on_the_way.where("id > 2"), "result", lasting=True)
+        gone = on_the_way.inputFiles()[0]
+    assert result.count() == 2 and not os.path.exists(gone.removeprefix("file://"))
 
 
 def test_tokenizers_follow_java_split(spark):
