@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from eventlane.functions.timefmt import millis_to_ts
 from eventlane.operators.lateness import flag_late
 from eventlane.operators.ordered import running, sequence_bucket
+from eventlane.operators.windows import epoch_window
 from eventlane.plans.timed import (SUMMARY_DELAY_MS, SUMMARY_WINDOW_MS, parse_lines)
 from eventlane.sources.tables import read_table
 from eventlane.streaming.carried import carried
@@ -56,7 +57,8 @@ class CorrectedWindows:
     ``writer()`` is the ``foreachBatch`` body for lines (arrival_seq, arrived_at, line);
     ``published`` and ``too_late`` read the two outputs. A window is corrected by rows that the
     watermark has passed by less than ``corrected_for_ms``; with 0, every late row is too late.
-    Lines that can't be parsed, or whose window fits no timestamp, are ignored.
+    Lines that can't be parsed, or whose window fits no timestamp, are ignored: they don't move
+    the watermark either.
     """
 
     def __init__(self, folder: str, window_ms: int = SUMMARY_WINDOW_MS, delay_ms: int = SUMMARY_DELAY_MS,
@@ -81,8 +83,9 @@ class CorrectedWindows:
         spark = lines.sparkSession
         seen = carried(spark, f"{self.folder}/seen", batch_id, "seen long").first()
         seen = seen["seen"] if seen else 0
-        flagged = flag_late(lines, "arrival_seq", "event_ms", self.window_ms, self.delay_ms, seen).where(
-            millis_to_ts("window_start_ms").isNotNull() & millis_to_ts("window_end_ms").isNotNull())
+        bounds = [millis_to_ts(bound).isNotNull() for bound in epoch_window(F.col("event_ms"), self.window_ms)]
+        flagged = flag_late(lines.where(bounds[0] & bounds[1]), "arrival_seq", "event_ms", self.window_ms,
+                            self.delay_ms, seen)
         corrects = F.col("late") & (F.col("watermark_ms") < F.col("window_end_ms") - 1 + self.corrected_for_ms)
         flagged = flagged.withColumn("corrects", corrects).persist()
         kept.append(flagged)

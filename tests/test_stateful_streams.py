@@ -102,10 +102,10 @@ def windows_by_hand(rows, slack=60_000):
 @pytest.mark.parametrize("slices", [2, 5])
 def test_corrected_windows_equal_a_row_by_row_version(spark, tmp_path, slices):
     rng, now, rows = random.Random(4), 1_700_000_000_000, []
-    for seq in range(600):
+    for seq in range(0, 1200, 2):
         now += rng.choice((0, 100, 4000))
         rows.append((seq, rng.choice("aab"), now - rng.choice((0, 0, 500, 15_000, 50_000, 100_000))))
-    lines = [(s, f"{k},{ms}") for s, k, ms in rows] + [(700, "a"), (701, f"a,{2**63 - 1}")]
+    lines = [(s, f"{k},{ms}") for s, k, ms in rows] + [(101, "a"), (301, f"a,{2**63 - 1}")]
     spark.createDataFrame(lines, "arrival_seq long, line string").withColumn(
         "arrived_at", F.current_timestamp()).write.parquet(str(tmp_path / "timed_lines.parquet"))
     windows = corrected_windows(spark, str(tmp_path), slices)
