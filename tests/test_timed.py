@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same
+from eventlane.plans import students
 from eventlane.plans import timed as T
 
 CASES = [
@@ -26,3 +28,13 @@ def test_matches_expected_sql_sf001(spark, sf001, duck001, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_expected_sql_odd(spark, odd, duck_odd, name, sql):
     assert_same(getattr(T, name)(spark, odd), duck_odd, sql)
+
+
+def test_window_functions_of_a_caller_see_whole_windows(spark, odd):
+    got = T.custom_window_function(spark, odd).collect()
+    rows = T.accepted(spark, odd).where("event_time is not null").groupBy(
+        "key", F.window("event_time", "3 seconds").start.alias("s")).count()
+    assert {(r.key, r.window_start): r["rows"] for r in got if r.scope == "timed_lines"} == {
+        (r.key, r.s): r["count"] for r in rows.collect()}
+    names = {r.window_start: ",".join(r.names) for r in students.window_batches(spark, odd).collect()}
+    assert {r.window_start: r.summary for r in got if r.scope == "student_msgs"} == names
