@@ -5,22 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlane.llm.spread import with_group_value
 from eventlane.session import materialize
 
 
 def _to_smallest(links: DataFrame, upwards: bool) -> DataFrame:
     """Link each node's neighbours to the smallest of them (the node included).
 
-    ``upwards`` takes the neighbours above a node, else those below it. The smallest is
-    an aggregate joined back to the links, so a node with very many links is never
-    gathered in one task.
+    ``upwards`` takes the neighbours above a node, else those below it.
     """
     both = links.select(F.col("a").alias("node"), F.col("b").alias("other"))
     if upwards:
         both = both.unionByName(links.select(F.col("b").alias("node"), F.col("a").alias("other")))
-    least = both.groupBy("node").agg(F.min("other").alias("least"))
-    least = least.select("node", F.least("node", "least").alias("least"))
-    joined = both.join(least, "node")
+    joined, least = with_group_value(both, "node", "other", F.min, "other", "least")
+    joined, least = (d.withColumn("least", F.least("node", "least")) for d in (joined, least))
     if upwards:
         moved = joined.where("other > node").select(F.col("other").alias("a"), F.col("least").alias("b"))
     else:

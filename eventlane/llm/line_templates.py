@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlane.llm.spread import with_group_value
 from eventlane.session import materialize
 from eventlane.sources.tables import read_table
 
@@ -98,8 +99,9 @@ def drop_recurring_lines(documents: DataFrame, recurring: int = RECURRING) -> Da
     contents = found.groupBy("leaf", "content").agg(F.first("masked").alias("masked"))
     words = contents.select("leaf", "content", F.posexplode(F.split("masked", " ")).alias("place", "word"))
     counted = words.groupBy("leaf", "place", F.xxhash64("word").alias("word")).count()
-    most = contents.groupBy("leaf").agg(F.count("*").alias("contents"))
-    fixed = counted.join(most, "leaf").where(
+    # each content has one word in the first place
+    first = F.when(F.col("place") == 0, F.col("count")).otherwise(0)
+    fixed = with_group_value(counted, "leaf", "word", F.sum, first, "contents")[0].where(
         (F.col("count") >= FIXED_LINES) | (F.col("count") >= FIXED_SHARE * F.col("contents"))).select(
         "leaf", "place", "word", F.lit(True).alias("fixed"))
     placed = words.select("leaf", "content", "place", F.xxhash64("word").alias("word")).join(

@@ -1,13 +1,16 @@
 """Near-duplicate vectors: Euclidean p-stable hashing proposes pairs, exact cosines decide.
 
-Each table hashes a unit vector to the cells of ``PROJECTIONS`` random directions, cut into
-steps of ``WIDTH``. Vectors that share a table's bucket are compared in double precision.
-Equal vectors stand in for each other, and a pair that shares several tables counts in the
-first, so links are counted without ever being listed.
+Each table hashes a unit vector to its steps along random directions. Vectors that share a
+table's bucket are compared in double precision. The more vectors, the more directions a
+table has, so that a vector meets few unrelated ones in any table; the number of tables
+follows from the share of pairs that may be missed. Equal vectors stand in for each other, and
+a pair that shares several tables counts in the first, so links are counted without ever
+being listed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -23,19 +26,34 @@ from eventlane.llm.words import mix
 from eventlane.session import materialize
 from eventlane.sources.tables import read_table
 
-TABLES, PROJECTIONS, WIDTH = 64, 16, 2.5
+WIDTH = 2.0  # of a step along a direction
+# Unrelated vectors that a vector meets in a table, and pairs with just the least cosine that
+# meet in no table, both on average.
+STRANGERS, MISSED = 0.05, 0.01
+# A bucket's key has its table above so many bits of hash.
+TABLE_BITS = 48
 
 
-@lru_cache(maxsize=4)
-def _directions(size: int) -> tuple[np.ndarray, np.ndarray]:
-    rng = np.random.default_rng(size)
-    return (rng.standard_normal((size, TABLES * PROJECTIONS)),
-            rng.uniform(0, WIDTH, TABLES * PROJECTIONS))
+def _same_step(cosine: float) -> float:
+    """The chance that unit vectors with this cosine fall in one step along a direction."""
+    r = WIDTH / math.sqrt(max(2 - 2 * cosine, 1e-12))
+    return math.erf(r / math.sqrt(2)) - math.sqrt(2 / math.pi) / r * (1 - math.exp(-r * r / 2))
 
 
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Unit vectors, a digest of each and its bucket in each table; bad vectors have none."""
-    kinds = (pa.binary(), pa.binary(), pa.list_(pa.int64()))
+def table_sizes(vectors: int, least: float) -> tuple[int, int]:
+    """The number of tables, and of directions in each, for so many vectors."""
+    directions = math.ceil(math.log(max(vectors, 2) / STRANGERS) / -math.log(_same_step(0)))
+    return math.ceil(math.log(MISSED) / math.log1p(-_same_step(least) ** directions)), directions
+
+
+@lru_cache(maxsize=4096)
+def _directions(size: int, table: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    rng = np.random.default_rng([size, table])
+    return rng.standard_normal((size, count)), rng.uniform(0, WIDTH, count)
+
+
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unit vectors and a digest of each; bad vectors have none."""
     for batch in batches:
         rows = []
         for vector in batch["vector"]:
@@ -43,40 +61,69 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             x = np.array(vector.as_py() or [], float)  # a null component becomes NaN
             top = np.abs(x).max() if len(x) else 0
             if not 0 < top < np.inf:
-                rows.append((None, None, None))
+                rows.append((None, None))
                 continue
             x = x / top
-            unit = x / np.sqrt(x @ x)
-            directions, shift = _directions(len(unit))
-            cells = np.floor((unit @ directions + shift) / WIDTH).astype(np.int64).view(np.uint64)
-            keys = np.arange(TABLES, dtype=np.uint64) + np.uint64(len(unit) * TABLES)
-            for cell in cells.reshape(TABLES, PROJECTIONS).T:
-                keys = mix(keys * np.uint64(31) + cell)
-            rows.append((unit.tobytes(), blake2b(unit.tobytes(), digest_size=16).digest(),
-                         keys.view(np.int64)))
-        columns = list(zip(*rows)) or [[]] * 3
+            unit = (x / np.sqrt(x @ x)).tobytes()
+            rows.append((unit, blake2b(unit, digest_size=16).digest()))
         yield pa.RecordBatch.from_arrays(
-            [batch["vec_id"], *(pa.array(c, kind) for c, kind in zip(columns, kinds))],
-            ["vec_id", "unit", "same", "keys"])
+            [batch["vec_id"], *(pa.array(c, pa.binary()) for c in list(zip(*rows)) or [[]] * 2)],
+            ["vec_id", "unit", "same"])
+
+
+def _hashed(tables: int, count: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The bucket of each vector in each table."""
+        for batch in batches:
+            units = batch["unit"].to_pylist()
+            sizes = np.array([len(u) // 8 for u in units])
+            for size in np.unique(sizes):
+                rows = np.flatnonzero(sizes == size)
+                unit = np.frombuffer(b"".join(units[i] for i in rows)).reshape(len(rows), size)
+                keys = np.empty((len(rows), tables), np.uint64)
+                for table in range(tables):
+                    directions, shift = _directions(int(size), table, count)
+                    cells = np.floor((unit @ directions + shift) / WIDTH).astype(np.int64).view(np.uint64)
+                    key = np.full(len(rows), size, np.uint64)
+                    for cell in cells.T:
+                        key = mix(key * np.uint64(31) + cell)
+                    keys[:, table] = (key >> np.uint64(64 - TABLE_BITS)) | np.uint64(table << TABLE_BITS)
+                ends = np.arange(len(rows) + 1, dtype=np.int32) * tables
+                yield pa.RecordBatch.from_arrays(
+                    [batch["same"].take(pa.array(rows)),
+                     pa.ListArray.from_arrays(ends, keys.view(np.int64).ravel())], ["same", "keys"])
+    return run
+
+
+def _by_table(keys: list[np.ndarray], tables: int) -> np.ndarray:
+    """A row of keys by table for each vector; where it has none, a number no other row has."""
+    out = np.repeat(-1 - np.arange(len(keys))[:, None], tables, axis=1)
+    for row, key in zip(out, keys):
+        at = key >> TABLE_BITS
+        row[at[at < tables]] = key[at < tables]
+    return out
 
 
 def _linked(least: float):
     def compare(batch: pa.RecordBatch, cuts: np.ndarray) -> pa.RecordBatch | None:
         ids, copies, block, bucket = (
             batch[c].to_numpy() for c in ("vec_id", "copies", "block", "bucket"))
-        units, keys = batch["unit"].to_pylist(), batch["keys"].flatten().to_numpy().reshape(-1, TABLES)
+        units, keys = batch["unit"].to_pylist(), batch["keys"]
         out = []
         for start, end in zip(cuts, cuts[1:]):
             if end - start < 2 or len({len(u) for u in units[start:end]}) > 1:
                 continue
             unit = np.frombuffer(b"".join(units[start:end])).reshape(end - start, -1)
-            key = keys[start:end]
-            table = int(np.flatnonzero(key[0] == bucket[start])[0])
-            own, n = ids[start:end], copies[start:end]
+            own, n, key = ids[start:end], copies[start:end], None
             links, group = np.zeros(end - start, np.int64), np.arange(end - start)
             for i, other in partners(block[start:end]):
                 near = other[unit[other] @ unit[i] >= least]
-                near = near[~(key[near, :table] == key[i, :table]).any(axis=1)]
+                if not len(near):
+                    continue
+                if key is None:  # of the tables before this one
+                    key = _by_table([keys[j].values.to_numpy() for j in range(start, end)],
+                                    int(bucket[start]) >> TABLE_BITS)
+                near = near[~(key[near] == key[i]).any(axis=1)]
                 if len(near):
                     links[i] += n[near].sum()
                     links[near] += n[i]
@@ -102,29 +149,32 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
                           F.col("vector").cast("array<double>").alias("vector"))
-    hashed = materialize(rows.mapInArrow(
-        _hashed, "vec_id long, unit binary, same binary, keys array<long>"), "vectors")
-    good = hashed.where("same is not null and vec_id is not null")
+    units = materialize(rows.mapInArrow(_units, "vec_id long, unit binary, same binary"), "vectors")
+    good = units.where("same is not null and vec_id is not null")
     classes = materialize(good.groupBy("same").agg(
-        F.min("vec_id").alias("first"), F.count("*").alias("copies")), "classes")
-    firsts = materialize(good.join(
-        classes.select(F.col("first").alias("vec_id"), "same", "copies"), ["vec_id", "same"])
-        .dropDuplicates(["vec_id", "same"]), "vectors")
-    banded = firsts.select("vec_id", F.explode("keys").alias("bucket"))
+        F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("unit").alias("unit")), "classes")
+    hashed = materialize(classes.select("same", "unit").mapInArrow(
+        _hashed(*table_sizes(classes.count(), least)), "same binary, keys array<long>"), "keys")
+    banded = hashed.select("same", F.explode("keys").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = banded.join(shared, "bucket").join(firsts, "vec_id")
+    # vectors travel to the buckets that they share, with the keys of these alone
+    places = banded.join(shared, "bucket").groupBy("same").agg(
+        F.collect_list(F.struct("bucket", "size")).alias("places"))
+    members = classes.join(places, "same").select(
+        F.col("first").alias("vec_id"), "copies", "unit", F.col("places.bucket").alias("keys"),
+        F.inline("places"))
     found = materialize(compare_in_blocks(
         members, "vec_id", ["copies", "unit", "keys"], _linked(least),
         "a long, b long, links long"), "links")
     linked = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
-    first = good.select("vec_id", "same").join(classes, "same")
+    first = good.select("vec_id", "same").join(classes.drop("unit"), "same")
     groups = connected_components(found.select("a", "b").unionByName(
         first.select(F.col("vec_id").alias("a"), F.col("first").alias("b"))))
     counted = first.join(linked, "first", "left").select(
         F.col("vec_id").alias("id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n")).groupBy("id").agg(
         F.max("n").alias("n"))
-    return hashed.select("vec_id").join(counted, F.col("vec_id") == F.col("id"), "left").join(
+    return units.select("vec_id").join(counted, F.col("vec_id") == F.col("id"), "left").join(
         groups, F.col("vec_id") == F.col("node"), "left").select(
         "vec_id", F.coalesce("n", F.lit(0)).alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id")).withColumn(
