@@ -1,14 +1,18 @@
 """Secrets in texts: known forms, and strings that pass a battery of randomness tests.
 
 Everything here is column expressions. Assignments, access keys and long hexadecimal runs
-are matched by form. Other long strings of letters and digits are tested for the alphabet of
-their likeliest encoding: even use of its characters (chi-squared), runs above and below the
-middle, and correlation with the next character. Within bands of length, the
-Benjamini-Hochberg rule decides which strings are not random; the others are reported.
+are matched by form. Other long strings of letters and digits take three tests: even use of
+the alphabet (the sum of squares of the chi-squared statistic), runs of one class of
+characters, and correlation of vowels with the next character. Each is measured against
+ordinary names, and weighs as much as it tells names from random strings of the likeliest
+encoding. Within bands of length, the Benjamini-Hochberg rule decides which strings are no
+names, so that few of the strings reported are.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,11 +33,17 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ENCODINGS = {"hex": "0123456789abcdef", "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
              "base36": "0123456789abcdefghijklmnopqrstuvwxyz",
              "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_="}
-# False discoveries among the strings that are called not random.
+CLASSES = ("a-z", "A-Z", "0-9", "+/_=-")
+VOWELS = "aeiouAEIOU"
+# Identifiers, paths and options in program code, of 20 to 48 characters with digits: the mean
+# of each test and its spread, which falls with the root of the length.
+# Tests: pairs of equal characters, changes of class, changes between vowel and other.
+NAMES = ((0.053, 0.15), (0.303, 0.38), (0.493, 0.62))
+# Names among the strings that are reported.
 FALSE_DISCOVERIES = 0.05
 # Strings of lengths up to these are judged together; longer ones make a last band.
 BANDS = (24, 32, 48, 96)
-STEPS = 200  # p-values are compared on a grid of so many steps
+STEPS = 20  # p-values are compared on a grid of so many steps for each power of ten
 
 
 def _hits(text: Column, pattern: str) -> Column:
@@ -54,40 +64,37 @@ def _hits(text: Column, pattern: str) -> Column:
         F.array().cast("array<struct<start:int,end:int,hit:string>>"))
 
 
-def _normal(z: Column) -> Column:
-    """The normal distribution function, to about 0.0002."""
-    return 1 / (1 + F.exp(-(1.5976 * z + 0.070566 * z * z * z)))
+def _above(z: Column) -> Column:
+    """The chance that a normal variable is above ``z``, to about 0.0002."""
+    return 1 / (1 + F.exp(1.5976 * z + 0.070566 * z * z * z))
 
 
-def randomness(text: Column) -> Column:
-    """P-value that a string is random in its encoding: small for words, names and counters."""
+def _expected(alphabet: str) -> tuple[float, float, float]:
+    """The three tests' means over random strings of an alphabet."""
+    size = len(alphabet)
+    classes = Counter("lower" if c.islower() else "upper" if c.isupper() else "digit" if c.isdigit() else "sign"
+                      for c in alphabet)
+    vowels = sum(c in VOWELS for c in alphabet) / size
+    return 1 / size, 1 - sum((n / size) ** 2 for n in classes.values()), 2 * vowels * (1 - vowels)
+
+
+def name_likeness(text: Column) -> Column:
+    """P-value that a string of two or more characters is an ordinary name: small if random."""
+    n = F.length(text).cast("double")
+    squares = F.aggregate(F.array_distinct(F.split(text, "")), F.lit(0.0), lambda s, c: s + F.when(
+        c == "", 0.0).otherwise(F.pow(n - F.length(F.replace(text, c, F.lit(""))), F.lit(2.0))))
+    classes = "|".join(f"(?<=[{c}])[^{c}]" for c in CLASSES)
+    vowels = f"(?<=[{VOWELS}])[^{VOWELS}]|(?<=[^{VOWELS}])[{VOWELS}]"
+    tests = ((squares - n) / (n * (n - 1)), F.regexp_count(text, F.lit(classes)) / (n - 1),
+             F.regexp_count(text, F.lit(vowels)) / (n - 1))
+
     def of(alphabet: str) -> Column:
-        size = len(alphabet)
-        codes = F.transform(F.split(text, ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
-        codes = F.filter(codes, lambda c: c >= 0)
-        n = F.size(codes).cast("double")
-
-        def tests(codes: Column, n: Column) -> Column:
-            total = lambda a: F.aggregate(a, F.lit(0.0), lambda s, x: s + x)
-            squares = total(F.transform(F.array_distinct(codes), lambda c: F.pow(
-                n - F.size(F.array_remove(codes, c)), F.lit(2.0))))
-            even = (squares * size / n - n - (size - 1)) / F.sqrt(2.0 * (size - 1) * (1 - 1 / n))
-            middle = (size - 1) / 2
-            # sign changes between neighbours: half of the pairs, if random
-            pairs = F.zip_with(F.slice(codes, 2, F.size(codes)), F.slice(codes, 1, F.size(codes) - 1),
-                               lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-            changes = total(F.transform(pairs, lambda p: ((p["a"] > middle) != (p["b"] > middle)).cast("double")))
-            runs = (changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
-            serial = total(F.transform(pairs, lambda p: (p["a"] - middle) * (p["b"] - middle))) / (
-                F.sqrt(n - 1) * (size * size - 1) / 12)
-            worst = F.least(1 - _normal(even), 2 * (1 - _normal(F.abs(runs))), 2 * (1 - _normal(F.abs(serial))))
-            return F.least(F.lit(1.0), 3 * worst)  # three tests
-
-        return tests(codes, n)
-
-    cases = [(F.translate(text, a, "") == "", of(a)) for a in ENCODINGS.values()]
-    first, *rest = cases
-    return reduce(lambda c, x: c.when(*x), rest, F.when(*first)).otherwise(0.0)
+        weights = [(e - mean) / spread ** 2 for e, (mean, spread) in zip(_expected(alphabet), NAMES)]
+        spread = math.sqrt(sum((w * s) ** 2 for w, (_, s) in zip(weights, NAMES)))
+        return _above(sum((t - mean) * (w / spread) for t, w, (mean, _) in zip(tests, weights, NAMES)) * F.sqrt(n))
+
+    first, *rest = [(F.translate(text, a, "") == "", of(a)) for a in ENCODINGS.values()]
+    return reduce(lambda c, x: c.when(*x), rest, F.when(*first)).otherwise(1.0)
 
 
 def _band(length: Column) -> Column:
@@ -105,23 +112,25 @@ def _render(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def random_limits(tested: DataFrame) -> dict[int, float]:
-    """For each band of ``tested`` (band, p) the largest p that is called not random.
+def _step(p: Column) -> Column:
+    return F.floor(-STEPS * F.log10(F.greatest(p, F.lit(1e-100)))).cast("int")
+
+
+def random_limits(tested: DataFrame) -> dict[int, int]:
+    """For each band of ``tested`` (band, step of p) the first step whose strings are reported.
 
     Benjamini-Hochberg on a grid: the counts of p-values by step are a small table.
     """
-    counts: dict[int, list[int]] = {}
-    step = F.ceil(F.col("p") * STEPS).cast("int").alias("step")
-    for r in tested.groupBy("band", step).count().collect():
-        counts.setdefault(r["band"], [0] * (STEPS + 1))[r["step"]] += r["count"]
+    counts: dict[int, Counter] = {}
+    for r in tested.groupBy("band", "step").count().collect():
+        counts.setdefault(r["band"], Counter())[r["step"]] = r["count"]
     limits = {}
     for band, steps in counts.items():
-        below, limit = 0, 0.0
-        for i, n in enumerate(steps):
-            below += n
-            if i / STEPS * sum(steps) <= FALSE_DISCOVERIES * below:
-                limit = i / STEPS
-        limits[band] = limit
+        reported = 0
+        for step in sorted(steps, reverse=True):
+            reported += steps[step]
+            if 10 ** (-step / STEPS) * steps.total() <= FALSE_DISCOVERIES * reported:
+                limits[band] = step
     return limits
 
 
@@ -145,13 +154,13 @@ def find_secrets(documents: DataFrame) -> DataFrame:
         known, lambda k: (k["start"] < h["end"]) & (h["start"] < k["end"])))
     tested = F.transform(free, lambda h: F.struct(
         h["start"].alias("start"), h["end"].alias("end"), _band(F.length(h["hit"])).alias("band"),
-        randomness(h["hit"]).alias("p")))
+        _step(name_likeness(h["hit"])).alias("step")))
     found = materialize(hits.select(
         "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS[:3]], known.alias("known"),
         tested.alias("tested")), "secrets")
-    limits = random_limits(found.select(F.explode("tested").alias("t")).select("t.band", "t.p"))
-    limit = F.array(*[F.lit(limits.get(b, 0.0)) for b in range(len(BANDS) + 1)])
-    random = _spans(F.filter("tested", lambda t: t["p"] > F.get(limit, t["band"])), 3)
+    limits = random_limits(found.select(F.explode("tested").alias("t")).select("t.band", "t.step"))
+    limit = F.array(*[F.lit(limits.get(b)).cast("int") for b in range(len(BANDS) + 1)])
+    random = _spans(F.filter("tested", lambda t: F.coalesce(t["step"] >= F.get(limit, t["band"]), F.lit(False))), 3)
     return found.select("doc_id", "n_assign", "n_access", "n_hex",
                         F.sha2(_render(F.col("known")), 256).alias("base_sha256"),
                         _render(F.concat("known", random)).alias("spans"))
