@@ -90,8 +90,8 @@ def _hashed(tables: int, count: int):
                     keys[:, table] = (key >> np.uint64(64 - TABLE_BITS)) | np.uint64(table << TABLE_BITS)
                 ends = np.arange(len(rows) + 1, dtype=np.int32) * tables
                 yield pa.RecordBatch.from_arrays(
-                    [batch["same"].take(pa.array(rows)),
-                     pa.ListArray.from_arrays(ends, keys.view(np.int64).ravel())], ["same", "keys"])
+                    [batch["class"].take(pa.array(rows)),
+                     pa.ListArray.from_arrays(ends, keys.view(np.int64).ravel())], ["class", "keys"])
     return run
 
 
@@ -104,13 +104,25 @@ def _by_table(keys: list[np.ndarray], tables: int) -> np.ndarray:
     return out
 
 
+def _worth_comparing(units: list[bytes], cuts: np.ndarray, least: float) -> np.ndarray:
+    """Begin and end of each piece, without pieces of two vectors that are clearly not near."""
+    pieces = np.stack([cuts[:-1], cuts[1:]], axis=1)
+    if len({len(u) for u in units}) > 1:
+        return pieces
+    unit = np.frombuffer(b"".join(units)).reshape(len(units), -1)
+    two = np.flatnonzero(pieces[:, 1] - pieces[:, 0] == 2)
+    first = pieces[two, 0]
+    cosines = np.einsum("ij,ij->i", unit[first], unit[first + 1])
+    return np.delete(pieces, two[cosines < least - 1e-9], axis=0)
+
+
 def _linked(least: float):
     def compare(batch: pa.RecordBatch, cuts: np.ndarray) -> pa.RecordBatch | None:
         ids, copies, block, bucket = (
             batch[c].to_numpy() for c in ("vec_id", "copies", "block", "bucket"))
         units, keys = batch["unit"].to_pylist(), batch["keys"]
         out = []
-        for start, end in zip(cuts, cuts[1:]):
+        for start, end in _worth_comparing(units, cuts, least):
             if end - start < 2 or len({len(u) for u in units[start:end]}) > 1:
                 continue
             unit = np.frombuffer(b"".join(units[start:end])).reshape(end - start, -1)
@@ -152,22 +164,28 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     units = materialize(rows.mapInArrow(_units, "vec_id long, unit binary, same binary"), "vectors")
     good = units.where("same is not null and vec_id is not null")
     classes = materialize(good.groupBy("same").agg(
-        F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("unit").alias("unit")), "classes")
-    hashed = materialize(classes.select("same", "unit").mapInArrow(
-        _hashed(*table_sizes(classes.count(), least)), "same binary, keys array<long>"), "keys")
-    banded = hashed.select("same", F.explode("keys").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+        F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("unit").alias("unit")).withColumn(
+        "class", F.monotonically_increasing_id()), "classes")
+    hashed = materialize(classes.select("class", "unit").mapInArrow(
+        _hashed(*table_sizes(classes.count(), least)), "class long, keys array<long>"), "keys")
+    banded = hashed.select("class", F.explode("keys").alias("bucket"))
+    shared = materialize(banded.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("class").alias("a"), F.max("class").alias("b")).where("size > 1"), "buckets")
+    # most buckets that are shared hold two vectors, which are known already
+    pairs = shared.where("size = 2").select(F.explode(F.array("a", "b")).alias("class"), "bucket", "size")
+    larger = banded.join(shared.where("size > 2").select("bucket", "size"), "bucket")
     # vectors travel to the buckets that they share, with the keys of these alone
-    places = banded.join(shared, "bucket").groupBy("same").agg(
+    places = pairs.unionByName(larger).groupBy("class").agg(
         F.collect_list(F.struct("bucket", "size")).alias("places"))
-    members = classes.join(places, "same").select(
+    members = classes.join(places, "class").select(
         F.col("first").alias("vec_id"), "copies", "unit", F.col("places.bucket").alias("keys"),
         F.inline("places"))
     found = materialize(compare_in_blocks(
         members, "vec_id", ["copies", "unit", "keys"], _linked(least),
         "a long, b long, links long"), "links")
     linked = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
-    first = good.select("vec_id", "same").join(classes.drop("unit"), "same")
+    first = good.select("vec_id", "same").join(
+        classes.select("same", "first", "copies"), "same")
     groups = connected_components(found.select("a", "b").unionByName(
         first.select(F.col("vec_id").alias("a"), F.col("first").alias("b"))))
     counted = first.join(linked, "first", "left").select(
