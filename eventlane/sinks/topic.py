@@ -56,8 +56,10 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.folder}/batch-*")
 
-    def stream(self, spark: SparkSession, schema, files_per_trigger: int = 1) -> DataFrame:
-        return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    def stream(self, spark: SparkSession, schema, bytes_per_trigger: int = 1 << 30) -> DataFrame:
+        """The topic's records as a stream. A micro-batch is cut by size, not by files: their
+        number depends on the tasks that wrote them, and each batch visits all state."""
+        return (spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger)
                 .parquet(f"{self.folder}/batch-*"))
 
 

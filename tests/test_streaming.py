@@ -10,7 +10,9 @@ from eventlane.plans import accounts as A
 from eventlane.plans import envelopes as E
 from eventlane.plans import students as S
 from eventlane.plans import text as X
+from eventlane.sinks.topic import FolderTopic, to_records
 from eventlane.streaming import jobs as J
+from eventlane.streaming.replay import batch_folder_writer, read_batches, run_available
 
 
 def same_frames(got, want):
@@ -60,6 +62,15 @@ def test_roundtrip_word_count(spark, sf001, duck001):
                 SPACE_WORDS.format(feed="socket"))
 
 
+def test_a_topic_of_many_files_is_read_in_one_micro_batch(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    topic.writer()(to_records(spark.range(6).repartition(3), F.col("id").cast("string")), 0)
+    stream = topic.stream(spark, topic.read(spark).schema)
+    run_available(stream.writeStream.foreachBatch(batch_folder_writer(str(tmp_path / "out"))), str(tmp_path / "ck"))
+    read = read_batches(spark, str(tmp_path / "out"), None)
+    assert (read.count(), read.select("batch_id").distinct().count()) == (6, 1)
+
+
 def test_relay_to_topic_keeps_lines(spark, sf001, duck001):
     assert_same(J.relay_lines_to_topic(spark, sf001), duck001,
                 "SELECT line_id, line AS value FROM text_lines WHERE feed = 'socket'")
