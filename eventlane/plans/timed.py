@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlane.functions.lines import timed_line_columns
+from eventlane.functions.once import computed_once
 from eventlane.functions.text import comma_fields
 from eventlane.functions.timefmt import format_instant, millis_to_ts
 from eventlane.operators import lateness, quantiles, routing, sessions
@@ -24,10 +25,10 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parsed lines; the line is split once and every column reads the split fields."""
-    split = lines.select("arrival_seq", "arrived_at", comma_fields("line").alias("_fields"))
+    """Parsed lines; each is split and parsed once, whatever reads its columns."""
+    split = computed_once(lines.select("arrival_seq", "arrived_at", comma_fields("line").alias("_fields")), ["_fields"])
     cols = timed_line_columns(F.lit(None), F.col("_fields"))
-    return split.select("arrival_seq", "arrived_at", *[c.alias(n) for n, c in cols.items()])
+    return computed_once(split.select("arrival_seq", "arrived_at", *[c.alias(n) for n, c in cols.items()]), list(cols))
 
 
 def accepted(spark: SparkSession, base: str) -> DataFrame:

@@ -38,3 +38,12 @@ def test_window_functions_of_a_caller_see_whole_windows(spark, odd):
         (r.key, r.s): r["count"] for r in rows.collect()}
     names = {r.window_start: ",".join(r.names) for r in students.window_batches(spark, odd).collect()}
     assert {r.window_start: r.summary for r in got if r.scope == "student_msgs"} == names
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_filters_on_parsed_lines_do_not_parse_them_again(spark, odd):
+    late = T.parse_lines(T._lines(spark, odd)).where("ok and event_ms % 7 > event_ms % 3")
+    assert _plan(late).count("regexp_replace(") == _plan(T.parse_lines(T._lines(spark, odd))).count("regexp_replace(")
