@@ -4,12 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _per_group(fn: Callable[[pd.DataFrame], pd.DataFrame], group_cols: list[str]):
+def _groups(pdf: pd.DataFrame, bounds: list[int], frames: bool) -> Iterator[pd.DataFrame | dict[str, list]]:
+    """The rows between each two ``bounds``, as DataFrames or as dicts of lists."""
+    if frames:
+        for start, end in zip(bounds, bounds[1:]):
+            yield pdf.iloc[start:end].reset_index(drop=True)
+        return
+    columns = {name: pdf[name].tolist() for name in pdf.columns}
+    for start, end in zip(bounds, bounds[1:]):
+        yield {name: values[start:end] for name, values in columns.items()}
+
+
+def _per_group(fn: Callable, group_cols: list[str], frames: bool):
     """Run ``fn`` on each group of a partition sorted by ``group_cols``.
 
     Arrow batches may cut a group in two; the last (possibly incomplete) group of
@@ -32,23 +44,23 @@ def _per_group(fn: Callable[[pd.DataFrame], pd.DataFrame], group_cols: list[str]
                 pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
-            ids = pdf.groupby(group_cols, sort=False, dropna=False).ngroup()
-            last = ids.iloc[-1]
-            complete, carry = pdf[ids != last], pdf[ids == last]
-            yield from emit([fn(group.reset_index(drop=True)) for _, group in
-                             complete.groupby(group_cols, sort=False, dropna=False)])
-        if carry is not None and not carry.empty:
-            yield from emit([fn(carry.reset_index(drop=True))])
+            ids = pdf.groupby(group_cols, sort=False, dropna=False).ngroup().to_numpy()
+            bounds = [0, *(np.flatnonzero(np.diff(ids)) + 1).tolist()]
+            yield from emit([fn(group) for group in _groups(pdf, bounds, frames)])
+            carry = pdf.iloc[bounds[-1]:]
+        if carry is not None:
+            yield from emit([fn(group) for group in _groups(carry, [0, len(carry)], frames)])
     return run
 
 
 def apply_per_window(df: DataFrame, time_col: str, size: str,
-                     fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
-                     keys: Sequence[str] = ()) -> DataFrame:
+                     fn: Callable, schema: str, keys: Sequence[str] = (),
+                     frames: bool = True) -> DataFrame:
     """Group rows by ``keys`` and the tumbling window of ``time_col`` and call ``fn`` once
     per group with all its rows (plus ``window_start``/``window_end``) as a pandas
     DataFrame; whatever it returns (a DataFrame, one row as a dict, or a list of
-    dicts) is emitted.
+    dicts) is emitted. Without ``frames`` it gets a dict of one list per column instead:
+    for windows of a few rows, making a DataFrame takes far longer than most functions.
 
     Rows are hash-partitioned by group and sorted within partitions, then many
     small windows travel to Python in each Arrow batch. One group is one window of
@@ -58,4 +70,4 @@ def apply_per_window(df: DataFrame, time_col: str, size: str,
     group_cols = [*keys, "window_start", "window_end"]
     framed = df.withColumn("window_start", w.start).withColumn("window_end", w.end)
     ordered = framed.repartition(*keys, "window_start").sortWithinPartitions(*group_cols)
-    return ordered.mapInPandas(_per_group(fn, group_cols), schema)
+    return ordered.mapInPandas(_per_group(fn, group_cols, frames), schema)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlane.functions.json import parse_variant, student_columns
+from eventlane.functions.once import computed_once
 from eventlane.sources.tables import read_table
 
 RECORD_KEY = ["kafka_partition", "kafka_offset"]
@@ -17,7 +18,7 @@ def decode_students(records: DataFrame) -> DataFrame:
     distinct = records.dropDuplicates(RECORD_KEY)
     parsed = distinct.select("*", parse_variant("payload").alias("_parsed"))
     cols = student_columns("payload", F.col("_parsed"))
-    return parsed.select(*records.columns, *[c.alias(n) for n, c in cols.items()])
+    return computed_once(parsed.select(*records.columns, *[c.alias(n) for n, c in cols.items()]), list(cols))
 
 
 def _decoded(spark: SparkSession, base: str) -> DataFrame:

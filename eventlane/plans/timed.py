@@ -278,22 +278,20 @@ CUSTOM_WINDOW_SCHEMA = ("scope string, key string, window_start timestamp, windo
                         "rows long, summary string")
 
 
-def summarize_key_window(pdf):
+def summarize_key_window(window):
     """Example window function: the summary line of one key's 3 s window."""
-    times = pdf["event_time"]
+    key, times = window["key"][0], window["event_time"]
     fmt = "%Y-%m-%d %H:%M:%S.%f"
-    line = (f"({pdf['key'].iat[0]}),{len(pdf)},{times.min().strftime(fmt)[:-3]},"
-            f"{times.max().strftime(fmt)[:-3]}")
-    return {"scope": "timed_lines", "key": pdf["key"].iat[0],
-            "window_start": pdf["window_start"].iat[0], "window_end": pdf["window_end"].iat[0],
-            "rows": len(pdf), "summary": line}
+    line = f"({key}),{len(times)},{min(times).strftime(fmt)[:-3]},{max(times).strftime(fmt)[:-3]}"
+    return {"scope": "timed_lines", "key": key, "window_start": window["window_start"][0],
+            "window_end": window["window_end"][0], "rows": len(times), "summary": line}
 
 
-def summarize_student_window(pdf):
+def summarize_student_window(window):
     """Example window function: the record count and sorted names of one 5 s load window."""
-    names = sorted(n for n in pdf["name"] if n is not None)
-    return {"scope": "student_msgs", "key": None, "window_start": pdf["window_start"].iat[0],
-            "window_end": pdf["window_end"].iat[0], "rows": len(pdf), "summary": ",".join(names)}
+    names = sorted(n for n in window["name"] if n is not None)
+    return {"scope": "student_msgs", "key": None, "window_start": window["window_start"][0],
+            "window_end": window["window_end"][0], "rows": len(window["name"]), "summary": ",".join(names)}
 
 
 def custom_window_function(spark: SparkSession, base: str) -> DataFrame:
@@ -303,9 +301,9 @@ def custom_window_function(spark: SparkSession, base: str) -> DataFrame:
     from eventlane.plans.students import decode_students
 
     keyed = apply_per_window(accepted(spark, base).select("key", "event_time"), "event_time",
-                             "3 seconds", summarize_key_window, CUSTOM_WINDOW_SCHEMA, ["key"])
+                             "3 seconds", summarize_key_window, CUSTOM_WINDOW_SCHEMA, ["key"], frames=False)
     students = decode_students(read_table(
         spark, base, "student_msgs", ["kafka_partition", "kafka_offset", "broker_ts", "payload"]))
     unkeyed = apply_per_window(students.where("ok").select("broker_ts", "name"), "broker_ts",
-                               "5 seconds", summarize_student_window, CUSTOM_WINDOW_SCHEMA)
+                               "5 seconds", summarize_student_window, CUSTOM_WINDOW_SCHEMA, frames=False)
     return keyed.unionByName(unkeyed)

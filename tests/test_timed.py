@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same
+from eventlane.operators.custom import apply_per_window
 from eventlane.plans import students
 from eventlane.plans import timed as T
 
@@ -47,3 +48,22 @@ def _plan(df):
 def test_filters_on_parsed_lines_do_not_parse_them_again(spark, odd):
     late = T.parse_lines(T._lines(spark, odd)).where("ok and event_ms % 7 > event_ms % 3")
     assert _plan(late).count("regexp_replace(") == _plan(T.parse_lines(T._lines(spark, odd))).count("regexp_replace(")
+
+
+def test_filters_on_student_records_do_not_decode_them_again(spark, odd):
+    decoded = students._decoded(spark, odd)
+    assert _plan(decoded.where("ok and age > 3")).count("variant_get(") == _plan(decoded).count("variant_get(")
+
+
+def test_window_functions_get_lists_or_frames(spark):
+    df = spark.range(20).selectExpr("id % 2 as key", "timestamp_millis(id * 400) as t")
+    schema = "key long, start timestamp, n long"
+
+    def of_lists(window):
+        return {"key": window["key"][0], "start": window["window_start"][0], "n": len(window["t"])}
+
+    def of_frame(window):
+        return {"key": window["key"].iat[0], "start": window["window_start"].iat[0], "n": len(window)}
+
+    lists = apply_per_window(df, "t", "2 seconds", of_lists, schema, ["key"], frames=False)
+    assert sorted(lists.collect()) == sorted(apply_per_window(df, "t", "2 seconds", of_frame, schema, ["key"]).collect())
