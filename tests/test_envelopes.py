@@ -57,3 +57,11 @@ def test_approx_score_quantiles_rank_error(spark, sf001):
             lo = sum(1 for s in scores if s < v)
             hi = sum(1 for s in scores if s <= v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_filters_on_decoded_envelopes_do_not_decode_them_again(spark, odd):
+    from eventlane.operators.envelopes import decode_envelopes
+
+    decoded = decode_envelopes(spark.read.parquet(f"{odd}/envelope_msgs.parquet"))
+    plans = [d._jdf.queryExecution().optimizedPlan().toString() for d in (decoded, decoded.where("reason is not null"))]
+    assert plans[0].count("variant_get(") == plans[1].count("variant_get(")
