@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlane.functions.json import element_columns, parse_variant, text_field
 from eventlane.functions.lines import timed_line_columns
+from eventlane.functions.once import computed_once
 from eventlane.functions.text import space_tokens, whitespace_tokens
 from eventlane.operators import envelopes as env
 from eventlane.operators.joins import join_small
@@ -286,7 +287,7 @@ def clean_enrich_writer(lookup_source: RefreshingLookup, out: str, quarantine: s
     """
     def write(decoded: DataFrame, batch_id: int) -> None:
         enriched = env.enrich(decoded, lookup_source.get())
-        typed = env.flatten(enriched, keep=("element",))
+        typed = computed_once(env.flatten(enriched, keep=("element",)), ["type", "score", "level"])
         fields = F.try_variant_get("element", "$", "map<string,variant>")
         json_row = F.to_json(F.map_concat(
             F.map_filter(F.coalesce(fields, F.create_map().cast("map<string,variant>")),
