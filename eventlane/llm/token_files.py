@@ -76,8 +76,8 @@ def write_token_blocks(documents: DataFrame, path: str, vocabulary: str,
                 ["shard", "block", "bits", "n_ids", "doc_ids", "ends", "packed"])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                parts.append(model.encode(text.as_py()) + end)
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), model.encode_all(batch["text"])):
+                parts.append(ids + end)
                 doc_ids.append(doc_id)
                 ends.append(ends[-1] + len(parts[-1]) // 4)
                 if ends[-1] >= block_ids:
