@@ -81,13 +81,13 @@ def pack_documents(documents: DataFrame, vocabulary: str, capacity: int = LENGTH
     they come, repeated and null doc_ids included.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, bins = encoder(vocabulary).encode, BestFit(capacity, open_bins)
+        model, bins = encoder(vocabulary), BestFit(capacity, open_bins)
         first = TaskContext.get().partitionId() << 40
         end = END_ID.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py()) + end
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), model.encode_all(batch["text"])):
+                ids += end
                 for i, (start, size) in enumerate(cut(len(ids) // 4, capacity)):
                     number, offset = bins.place(size)
                     rows.append((doc_id, i, start, size, crc32(ids[4 * start : 4 * (start + size)]),
